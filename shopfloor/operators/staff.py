@@ -286,3 +286,196 @@ def restock_assignments(employees: DataFrame, aisles: DataFrame, reqs: DataFrame
         F.when(F.col("match") != "ok", F.col("match")).otherwise(F.lit("unknown_aisle"))
         .alias("reason"))
     return Assignments(pairs, unmatched)
+
+
+class AccountAssignment(NamedTuple):
+    statuses: DataFrame   # request_id, employee_id, username, status
+    employees: DataFrame  # employees with the usernames stored
+    accounts: DataFrame   # employee_id, username, role, profile
+
+
+def _name_segments(employees: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Who holds which username from when to when: ``employee_id, username,
+    start, end`` with ``start``/``end`` request positions (NULL = open).
+
+    An employee's initial username holds until their first accepted request;
+    each accepted request's name holds until their next one.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("employee_id").orderBy("pos")
+    timeline = accepted.select("employee_id", "username", "pos").withColumn(
+        "end", F.lead("pos").over(w))
+    first = accepted.groupBy("employee_id").agg(F.min("pos").alias("end"))
+    initial = (employees.filter(F.col("username").isNotNull())
+               .select(F.col("id").alias("employee_id"), "username")
+               .join(first, "employee_id", "left")
+               .select("employee_id", "username",
+                       F.lit(None).cast(accepted.schema["pos"].dataType).alias("start"), "end"))
+    return initial.unionByName(
+        timeline.select("employee_id", "username", F.col("pos").alias("start"), "end"),
+        allowMissingColumns=False)
+
+
+def assign_accounts(employees: DataFrame, job_titles: DataFrame, reqs: DataFrame,
+                    max_rounds: int = 50, materialize=None) -> AccountAssignment:
+    """Store requested usernames in request order, refusing a name held by
+    another employee at that moment; accounts get role and profile from the
+    job title.
+
+    Whether a request is accepted depends on earlier acceptances (a name is
+    freed when its holder takes another one). The decision is found as a
+    fixed point: assume every matched request is accepted, derive who holds
+    each name over time, refuse the requests that collide with another
+    holder, and repeat until nothing changes. A decision only depends on
+    earlier ones, so each round settles at least the earliest wrong one;
+    collisions are rare, so two or three rounds suffice. Each round is an
+    equi-join on the username with a range condition on time, so no task
+    holds more than one username's requests. ``materialize`` (a function
+    DataFrame -> DataFrame) cuts the lineage between rounds.
+    """
+    resolved = resolve_employees(reqs, employees)
+    pos = F.struct("requested_at", "request_id")
+    matched = (resolved.filter(F.col("match") == "ok")
+               .select("request_id", "employee_id", F.col("text_value").alias("username"),
+                       pos.alias("pos")))
+    accepted = matched
+    for _ in range(max_rounds):
+        seg = _name_segments(employees, accepted).select(
+            F.col("employee_id").alias("_holder"), F.col("username").alias("_u"),
+            F.col("start").alias("_s"), F.col("end").alias("_e"))
+        cond = ((F.col("username") == F.col("_u")) & (F.col("employee_id") != F.col("_holder"))
+                & (F.col("_s").isNull() | (F.col("_s") < F.col("pos")))
+                & (F.col("_e").isNull() | (F.col("pos") < F.col("_e"))))
+        clash = matched.join(seg, cond, "left_semi").select("request_id")
+        nxt = matched.join(clash, "request_id", "left_anti")
+        if materialize is not None:
+            nxt = materialize(nxt)
+        changed = (nxt.select("request_id").exceptAll(accepted.select("request_id"))
+                   .unionByName(accepted.select("request_id")
+                                .exceptAll(nxt.select("request_id"))))
+        accepted = nxt
+        if changed.isEmpty():
+            break
+    else:
+        raise RuntimeError("username assignment did not settle")
+    ok = accepted.select("request_id", F.lit("assigned").alias("_st"))
+    statuses = (resolved.select("request_id", "employee_id", F.col("text_value").alias("username"),
+                                "match")
+                .join(ok, "request_id", "left")
+                .select("request_id", "employee_id", "username",
+                        F.when(F.col("match") != "ok", F.col("match"))
+                        .otherwise(F.coalesce(F.col("_st"), F.lit("name_taken"))).alias("status")))
+    last = accepted.groupBy("employee_id").agg(F.max_by("username", "pos").alias("_new"),
+                                               F.max(F.lit(True)).alias("_hit"))
+    new_emp = (employees.join(last.withColumnRenamed("employee_id", "id"), "id", "left")
+               .withColumn("username", F.when(F.col("_hit"), F.col("_new"))
+                           .otherwise(F.col("username")))
+               .select(*employees.columns))
+    return AccountAssignment(statuses, new_emp, accounts(new_emp, job_titles))
+
+
+class Creation(NamedTuple):
+    statuses: DataFrame   # dni, status, id, role
+    employees: DataFrame  # employees with the created rows appended
+    accounts: DataFrame   # accounts of the created employees holding a username
+    refused: DataFrame    # refused batch rows with reason
+
+
+# Employee columns that must be filled for a row to be created.
+EMPLOYEE_REQUIRED = ["dni", "name", "surname1", "address", "postcode", "phone", "email",
+                     "job_title_id", "hired_at"]
+
+
+def create_employees(employees: DataFrame, job_titles: DataFrame, batch: DataFrame,
+                     order: str = "seq") -> Creation:
+    """Insert new employees without ids: refuse rows missing a mandatory
+    value or whose document equals (ignoring case) an existing one or an
+    earlier batch row's (by ``order``); accepted rows, sorted by document,
+    get consecutive ids after the largest id in use, and accounts by title.
+    """
+    from pyspark.sql import Window
+
+    from shopfloor.sources.ingest import assign_surrogate_keys, missing
+
+    incomplete = F.lit(False)
+    for c in EMPLOYEE_REQUIRED:
+        incomplete = incomplete | missing(batch, c)
+    existing = employees.select(upper_key("dni").alias("_k")).distinct() \
+        .withColumn("_exists", F.lit(True))
+    w = Window.partitionBy(upper_key("dni")).orderBy(order)
+    tagged = (batch.withColumn("_k", upper_key("dni"))
+              .withColumn("_rank", F.row_number().over(w))
+              .join(existing, "_k", "left"))
+    reason = (F.when(incomplete, F.lit("incomplete"))
+              .when(F.col("_exists"), F.lit("dni_exists"))
+              .when(F.col("_rank") > 1, F.lit("dni_repeated")))
+    tagged = tagged.withColumn("reason", reason)
+    cols = [c for c in EMPLOYEE_COLUMNS if c != "id"]
+    ok = tagged.filter(F.col("reason").isNull()).select(*cols)
+    created = assign_surrogate_keys(employees, ok, "id", [F.col("dni")]).select(*EMPLOYEE_COLUMNS)
+    accts = accounts(created, job_titles)
+    titles = broadcast_bounded(job_titles.select(
+        F.col("id").alias("job_title_id"), F.upper("name").alias("_title")))
+    roles = created.join(titles, "job_title_id", "left").select(
+        "dni", "id", title_role(F.col("_title")).alias("role"))
+    statuses = (tagged.select("dni", order, "reason")
+                .join(roles, "dni", "left")
+                .select("dni", F.when(F.col("reason").isNull(), F.lit("created"))
+                        .otherwise(F.lit("refused")).alias("status"),
+                        F.when(F.col("reason").isNull(), F.col("id")).alias("id"),
+                        F.when(F.col("reason").isNull(), F.col("role")).alias("role")))
+    refused = tagged.filter(F.col("reason").isNotNull()).select(*batch.columns, "reason")
+    return Creation(statuses, employees.unionByName(created), accts, refused)
+
+
+class Deletion(NamedTuple):
+    statuses: DataFrame   # employee_id, status
+    employees: DataFrame  # employees without the deleted ones
+    accounts: DataFrame   # accounts without those of deleted employees
+
+
+def delete_employees(employees: DataFrame, accts: DataFrame, children: list[DataFrame],
+                     requested: DataFrame) -> Deletion:
+    """Delete requested employees (``requested`` has ``employee_id``) unless a
+    child row (payslip, receipt, ...) refers to them: those are 'blocked' and
+    keep their account; unknown ids are 'not_found'.
+
+    Child tables are reduced to their distinct referencing ids before the
+    semi join, so their size never reaches the employee side.
+    """
+    asked = requested.select("employee_id").distinct()
+    refs = None
+    for child in children:
+        ids = child.select("employee_id").join(asked, "employee_id", "left_semi").distinct()
+        refs = ids if refs is None else refs.unionByName(ids)
+    refs = refs.distinct().withColumn("_ref", F.lit(True))
+    known = employees.select(F.col("id").alias("employee_id"), F.lit(True).alias("_known"))
+    statuses = (asked.join(known, "employee_id", "left").join(refs, "employee_id", "left")
+                .select("employee_id",
+                        F.when(F.col("_known").isNull(), F.lit("not_found"))
+                        .when(F.col("_ref"), F.lit("blocked"))
+                        .otherwise(F.lit("deleted")).alias("status")))
+    gone = statuses.filter(F.col("status") == "deleted").select("employee_id")
+    return Deletion(statuses,
+                    employees.join(gone.withColumnRenamed("employee_id", "id"), "id", "left_anti"),
+                    accts.join(gone, "employee_id", "left_anti"))
+
+
+def replace_employees(employees: DataFrame, rows: DataFrame) -> DataFrame:
+    """Upsert full rows by id: a matched id takes every new value but the
+    identity document, which stays as it was; other rows are inserted.
+    One full outer join on the id (rows with one id per side)."""
+    cols = [c for c in EMPLOYEE_COLUMNS if c != "id"]
+    old = employees.select("id", F.struct(*cols).alias("_o"))
+    new = rows.select("id", F.struct(*cols).alias("_n"))
+    merged = old.join(new, "id", "full_outer")
+    out = [F.col("id")]
+    for c in cols:
+        if c == "dni":
+            out.append(F.when(F.col("_o").isNotNull(), F.col("_o.dni"))
+                       .otherwise(F.col("_n.dni")).alias("dni"))
+        else:
+            out.append(F.when(F.col("_n").isNotNull(), F.col(f"_n.{c}"))
+                       .otherwise(F.col(f"_o.{c}")).alias(c))
+    return merged.select(*out).select(*EMPLOYEE_COLUMNS)

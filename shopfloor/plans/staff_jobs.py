@@ -191,3 +191,84 @@ SELECT request_id, employee_id,
        requested_at AS issued_at, amount AS gross_pay, net_amount AS net_pay
 FROM o
 """
+
+
+def _materializer(spark: SparkSession, folder: str):
+    """A function that writes a DataFrame under ``folder`` and reads it back,
+    cutting its lineage (one numbered subfolder per call)."""
+    from shopfloor.plans.outputs import write
+
+    count = [0]
+
+    def materialize(df: DataFrame) -> DataFrame:
+        count[0] += 1
+        path = f"{folder}/step-{count[0]:03d}"
+        write(df, path)
+        return spark.read.parquet(path)
+
+    return materialize
+
+
+def assign_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store requested usernames and derive each account's role and profile;
+    writes employees, accounts and the refused requests, and returns the
+    account table."""
+    s = Store(spark, data_dir)
+    folder = run_folder(spark, "assign_accounts", data_dir)
+    result = staff.assign_accounts(s.employees, s.job_titles,
+                                   requests_of(s.requests, "assign_account"),
+                                   materialize=_materializer(spark, f"{folder}/rounds"))
+    return write_outputs(spark, folder, {
+        "employees": result.employees,
+        "accounts": result.accounts,
+        "refused": result.statuses.filter("status <> 'assigned'"),
+    }, "accounts")
+
+
+def create_employees(spark: SparkSession, data_dir: str, batch: DataFrame,
+                     order: str = "seq") -> DataFrame:
+    """Insert a batch of new employees (without ids, ordered by ``order``);
+    writes the grown employee table, the new accounts and the refused rows,
+    and returns one status row per batch row."""
+    s = Store(spark, data_dir)
+    result = staff.create_employees(s.employees, s.job_titles, batch, order)
+    return write_outputs(spark, run_folder(spark, "create_employees", data_dir), {
+        "statuses": result.statuses, "employees": result.employees,
+        "accounts": result.accounts, "refused": result.refused,
+    }, "statuses")
+
+
+def delete_employees(spark: SparkSession, data_dir: str, requested: DataFrame) -> DataFrame:
+    """Delete the requested employee ids unless payslips or receipts refer
+    to them; writes employees and accounts, returns one status per id."""
+    s = Store(spark, data_dir)
+    result = staff.delete_employees(
+        s.employees, staff.accounts(s.employees, s.job_titles),
+        [s.payslips.select("employee_id"), s.receipts.select("employee_id")], requested)
+    return write_outputs(spark, run_folder(spark, "delete_employees", data_dir), {
+        "statuses": result.statuses, "employees": result.employees,
+        "accounts": result.accounts,
+    }, "statuses")
+
+
+def replace_employees(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    """Upsert full employee rows by id; writes and returns the merged table."""
+    s = Store(spark, data_dir)
+    return write_outputs(spark, run_folder(spark, "replace_employees", data_dir),
+                         {"employees": staff.replace_employees(s.employees, rows)},
+                         "employees")
+
+
+def audit_employee_changes(spark: SparkSession, data_dir: str, before: DataFrame,
+                           after: DataFrame, actor: str, as_of: str) -> DataFrame:
+    """Append one audit row per employee id inserted, updated or deleted
+    between two snapshots to the audit table; returns this run's rows."""
+    from shopfloor.operators import governance
+    from shopfloor.plans.outputs import shared_table, write
+
+    rows = governance.audit_changes(before, after, "id", actor, as_of)
+    folder = run_folder(spark, "audit_employee_changes", data_dir)
+    write(rows, f"{folder}/rows")
+    written = spark.read.parquet(f"{folder}/rows")
+    write(written, shared_table(spark, "employee_audit", data_dir), mode="append")
+    return written

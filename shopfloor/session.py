@@ -11,15 +11,19 @@ OUTPUT_CONF = "shopfloor.output.dir"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
-                  app: str = "shopfloor") -> SparkSession:
+                  app: str = "shopfloor", checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings the jobs assume.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at
     run time; the session time zone is UTC so that event-time arithmetic in
-    streams is stable; the web UI stays off.
+    streams is stable; the web UI stays off. ``checkpoint_dir`` sets
+    ``spark.checkpoint.dir`` (a static setting) for sessions that lack one.
     """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

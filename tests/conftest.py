@@ -21,9 +21,8 @@ def _data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shopfloor-ckpt-"))
+    session = local_session(cores=8, shuffle_partitions=8,
+                            checkpoint_dir=tempfile.mkdtemp(prefix="shopfloor-ckpt-"))
     scratch = tempfile.mkdtemp(prefix="shopfloor-out-")
     session.conf.set("shopfloor.output.dir", scratch)
     yield session
