@@ -7,6 +7,7 @@ current price lives on the product and is not in the history.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -140,3 +141,101 @@ def reprice_products(products: DataFrame, history: DataFrame, category_id: int,
                             F.col("history_valid_until").alias("valid_until"),
                             F.col("old_price").cast("decimal(12,2)").alias("price"))
     return changes, new_products, logged
+
+
+class Capture(NamedTuple):
+    statuses: DataFrame  # request_id, product_id, status, logged_until, logged_price
+    products: DataFrame  # products with the final prices
+    logged: DataFrame    # new price-history rows
+
+
+def capture_price_history(products: DataFrame, history: DataFrame, reqs: DataFrame,
+                          max_passes: int = 50, materialize=None) -> Capture:
+    """Apply price changes per product in ``(requested_at, request_id)``
+    order and log each superseded price, valid until one day before the
+    change.
+
+    ``reqs`` are distinct 'set_price' calls. A call for an unknown product is
+    'unknown_product'. The old price is the price the previous applied call
+    set (the current price for the first); when it is not NULL it is logged,
+    and a call whose history key is already in the history, or was logged
+    by an earlier call, is 'rejected' and changes nothing.
+
+    The old price is the previous applied call's new price: a lag over the
+    applied calls, done in two levels (per product and day, then a carry
+    across days) so a hot product spreads over many tasks. Whether a call is
+    applied depends on the calls before it only through key collisions,
+    which need two calls in the same instant; the applied set is found as a
+    fixed point that settles the earliest open collision each pass.
+    """
+    from pyspark.sql import Window
+
+    materialize = materialize or (lambda df: df)
+    known = products.select(F.col("barcode").alias("product_id"), "current_price",
+                            F.lit(True).alias("_known"))
+    calls = reqs.select("request_id", "requested_at", "product_id", "amount").join(
+        known, "product_id", "left")
+    taken = (history.select("product_id", F.col("valid_until").alias("until"))
+             .distinct().withColumn("_taken", F.lit(True)))
+    live = (calls.filter(F.col("_known"))
+            .withColumn("until", F.col("requested_at") - F.expr("INTERVAL 1 DAY"))
+            .join(taken, ["product_id", "until"], "left")
+            .withColumn("_taken", F.coalesce(F.col("_taken"), F.lit(False)))
+            .withColumn("pos", F.struct("requested_at", "request_id"))
+            .withColumn("day", F.date_trunc("day", "requested_at"))
+            .withColumn("_applied", F.lit(True)))
+    live = materialize(live)
+    cols = live.columns
+    in_day = Window.partitionBy("product_id", "day").orderBy("pos") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy("product_id").orderBy("day") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    same_instant = Window.partitionBy("product_id", "requested_at").orderBy("request_id") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    price_set = F.struct(F.col("amount").alias("p"))
+    for _ in range(max_passes):
+        last_in_day = F.last(F.when(F.col("_applied"), price_set), ignorenulls=True).over(in_day)
+        day_last = (live.filter("_applied").groupBy("product_id", "day")
+                    .agg(F.max_by(price_set, F.col("pos")).alias("_set")))
+        carry = day_last.select("product_id", "day",
+                                F.last("_set", ignorenulls=True).over(by_day).alias("_carry"))
+        prev = F.coalesce(F.col("_prev_in_day"), F.col("_carry"))
+        scored = (live.withColumn("_prev_in_day", last_in_day)
+                  .join(carry, ["product_id", "day"], "left")
+                  .withColumn("old", F.when(prev.isNotNull(), prev.getField("p"))
+                              .otherwise(F.col("current_price").cast("decimal(12,2)")))
+                  .withColumn("_logs", F.col("old").isNotNull()))
+        earlier_logged = F.max(F.when(F.col("_applied") & F.col("_logs"), F.lit(True))) \
+            .over(same_instant)
+        scored = materialize(
+            scored.withColumn("_next", ~(F.col("_logs") & (
+                F.col("_taken") | F.coalesce(earlier_logged, F.lit(False)))))
+            .drop("_prev_in_day", "_carry"))
+        if scored.filter(F.col("_next") != F.col("_applied")).isEmpty():
+            break
+        live = materialize(scored.withColumn("_applied", F.col("_next")).select(*cols))
+    else:
+        raise RuntimeError("price changes did not settle")
+    logs = F.col("_applied") & F.col("_logs")
+    done = scored.select(
+        "request_id", "product_id",
+        F.when(F.col("_applied"), F.lit("applied")).otherwise(F.lit("rejected")).alias("status"),
+        F.when(logs, F.col("until")).alias("logged_until"),
+        F.when(logs, F.col("old")).alias("logged_price"))
+    unknown = calls.filter(F.col("_known").isNull()).select(
+        "request_id", "product_id", F.lit("unknown_product").alias("status"),
+        F.lit(None).cast("timestamp_ntz").alias("logged_until"),
+        F.lit(None).cast("decimal(12,2)").alias("logged_price"))
+    final = (scored.filter("_applied").groupBy("product_id")
+             .agg(F.max_by(price_set, F.col("pos")).alias("_final")))
+    new_products = (products.join(final.withColumnRenamed("product_id", "barcode"), "barcode",
+                                  "left")
+                    .withColumn("current_price",
+                                F.when(F.col("_final").isNotNull(),
+                                       F.col("_final.p").cast(products.schema["current_price"]
+                                                              .dataType))
+                                .otherwise(F.col("current_price")))
+                    .select(*products.columns))
+    logged = scored.filter(logs).select("product_id", F.col("until").alias("valid_until"),
+                                        F.col("old").alias("price"))
+    return Capture(done.unionByName(unknown), new_products, logged)
