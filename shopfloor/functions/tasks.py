@@ -35,3 +35,54 @@ def stock_fold(batches):
         out = pdf[LINE_COLUMNS].copy()
         out["accepted"] = accepted
         yield out
+
+
+def price_change_state(key, frames, state):
+    """Apply one product's price changes of a micro-batch in request-id order
+    against its state ``(price, last_at, last_id, last_key)``.
+
+    A change older (by ``(requested_at, request_id)``) than the last applied
+    one is 'late'. Otherwise the old price is the state's price (the current
+    price when the product has no applied change yet); when it is not NULL
+    it is logged as valid until ``until``, unless that key is already taken
+    in the history or was logged last, in which case the change is
+    'rejected'.
+    """
+    import pandas as pd
+
+    rows = pd.concat(list(frames), ignore_index=True).sort_values("request_id")
+    if state.exists:
+        price, last_at, last_id, last_key = state.get
+    else:
+        price, last_at, last_id, last_key = None, None, None, None
+    last_at = None if last_at is None else pd.Timestamp(last_at)
+    last_key = None if last_key is None else pd.Timestamp(last_key)
+
+    def missing(v):
+        return v is None or (not isinstance(v, str) and pd.isna(v))
+
+    out = []
+    for r in rows.itertuples(index=False):
+        if not r.known:
+            out.append((r.request_id, r.product_id, "unknown_product", None, None))
+            continue
+        at = pd.Timestamp(r.requested_at)
+        if last_id is not None and (at, r.request_id) < (last_at, last_id):
+            out.append((r.request_id, r.product_id, "late", None, None))
+            continue
+        old = price if last_id is not None else r.current_price
+        logs = not missing(old)
+        until = pd.Timestamp(r.until)
+        if logs and (r.taken or (last_key is not None and until == last_key)):
+            out.append((r.request_id, r.product_id, "rejected", None, None))
+            continue
+        out.append((r.request_id, r.product_id, "applied",
+                    until if logs else None, old if logs else None))
+        price = None if missing(r.amount) else r.amount
+        last_at, last_id = at, r.request_id
+        if logs:
+            last_key = until
+    state.update((price, None if last_at is None else last_at.to_pydatetime(), last_id,
+                  None if last_key is None else last_key.to_pydatetime()))
+    yield pd.DataFrame(out, columns=["request_id", "product_id", "status", "logged_until",
+                                     "logged_price"])
