@@ -22,22 +22,19 @@ balance per product and never a whole group in memory.
 
 from __future__ import annotations
 
-from typing import Callable, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopfloor.functions.scans import running_sum
 from shopfloor.functions.tasks import stock_fold
+from shopfloor.functions.lineage import Materialize, checkpointed
 from shopfloor.operators.tax import LINE_KEY
 
 SALE_ORDER = ["ordered_at", "receipt_id", "line", "quantity"]
-Materialize = Callable[[DataFrame], DataFrame]
-
-
-def _identity(df: DataFrame) -> DataFrame:
-    return df
+STRICT_ROUNDS = 8
+LENIENT_ROUNDS = 3
 
 
 def sale_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
@@ -68,54 +65,96 @@ def _fold_rest(rest: DataFrame) -> DataFrame:
     return ordered.mapInPandas(stock_fold, schema).filter("accepted").select(*LINE_KEY)
 
 
-def admit(lines: DataFrame, lenient: bool, max_rounds: int = 8, bucket: str = "hour",
-          materialize: Materialize = _identity) -> DataFrame:
+def _round(rem: DataFrame, lenient: bool, materialize: Materialize):
+    """One round over the open lines of every active product.
+
+    ``rem`` holds the open lines with the product's stock ``left``. Bucket
+    totals give each bucket the sum of the candidates before it; every
+    bucket before the first one that could overflow (its carry plus its
+    positive quantities exceed the stock left) is taken whole, and only that
+    one bucket per product is scanned row by row. Returns the taken lines and
+    the products' next state (``left``, ``after``), or no row for a product
+    with nothing left to decide.
+    """
+    if lenient:
+        returns = rem.groupBy("product_id", "bucket").agg(
+            F.sum(F.when(F.col("quantity") < 0, -F.col("quantity")).otherwise(F.lit(0)))
+            .alias("_ret"))
+        upto = F.sum("_ret").over(Window.partitionBy("product_id").orderBy("bucket")
+                                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        room = returns.select("product_id", "bucket", upto.alias("_room"))
+        cand = rem.join(room, ["product_id", "bucket"]).filter(
+            F.col("quantity") <= F.col("left") + F.col("_room")).drop("_room")
+        cand = materialize(cand)
+    else:
+        cand = rem.filter(F.col("quantity") <= F.col("left"))
+    sums = cand.groupBy("product_id", "bucket", "left").agg(
+        F.sum("quantity").alias("_total"),
+        F.sum(F.greatest(F.col("quantity"), F.lit(0))).alias("_gain"),
+        F.max("pos").alias("_last"))
+    before = Window.partitionBy("product_id").orderBy("bucket") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.withColumn("_carry", F.coalesce(F.sum("_total").over(before), F.lit(0)))
+    risky = materialize(
+        carried.filter(F.col("_carry") + F.col("_gain") > F.col("left"))
+        .groupBy("product_id", "left")
+        .agg(F.min_by(F.struct("bucket", "_carry", "_total", "_last"), F.col("bucket"))
+             .alias("_r"))
+        .select("product_id", F.col("left").alias("_left"), F.col("_r.bucket").alias("_rb"),
+                F.col("_r._carry").alias("_rc"), F.col("_r._total").alias("_rt"),
+                F.col("_r._last").alias("_rl")))
+    marked = cand.join(risky.drop("_left"), "product_id", "left")
+    safe = marked.filter(F.col("_rb").isNull() | (F.col("bucket") < F.col("_rb")))
+    scan = marked.filter(F.col("bucket") == F.col("_rb")).withColumn(
+        "_csum", F.col("_rc") + F.sum("quantity").over(
+            Window.partitionBy("product_id").orderBy("pos")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    over = materialize(
+        scan.filter(F.col("_csum") > F.col("left"))
+        .groupBy("product_id")
+        .agg(F.min_by(F.struct(F.col("pos").alias("k"),
+                               (F.col("_csum") - F.col("quantity")).alias("used")),
+                      F.col("pos")).alias("_k")))
+    scanned = scan.join(over, "product_id", "left")
+    took = safe.select(*LINE_KEY).unionByName(
+        scanned.filter(F.col("_k").isNull() | (F.col("pos") < F.col("_k.k"))).select(*LINE_KEY))
+    # A product whose risky bucket fit after all goes on after that bucket.
+    nxt = (risky.join(over, "product_id", "left")
+           .select("product_id",
+                   F.when(F.col("_k").isNotNull(), F.col("_left") - F.col("_k.used"))
+                   .otherwise(F.col("_left") - F.col("_rc") - F.col("_rt")).alias("left"),
+                   F.coalesce(F.col("_k.k"), F.col("_rl")).alias("after")))
+    return took, nxt
+
+
+def admit(lines: DataFrame, lenient: bool, max_rounds: int | None = None, bucket: str = "hour",
+          materialize: Materialize = checkpointed) -> DataFrame:
     """Accepted lines (``LINE_KEY`` columns) of ``lines``, which carry
     ``LINE_KEY``, ``ordered_at`` and the product's starting ``shelf_stock``.
-    Strict callers pass no negative quantities."""
-    base = materialize(_with_order(lines, bucket).select(
-        *LINE_KEY, "ordered_at", "pos", "bucket", "shelf_stock"))
-    after_type = base.schema["pos"].dataType
-    state = base.select("product_id", F.col("shelf_stock").alias("left")).distinct() \
-        .withColumn("after", F.lit(None).cast(after_type))
-    rem = base.drop("shelf_stock").join(state, "product_id")
+    Strict callers pass no negative quantities.
+
+    ``max_rounds`` defaults to 8 for strict admission, where stock only falls
+    and rounds settle products quickly, and to 3 for lenient admission, where
+    returns refill the stock and a product that keeps running dry advances
+    one short line per round, so the exact fold takes over sooner."""
+    if max_rounds is None:
+        max_rounds = LENIENT_ROUNDS if lenient else STRICT_ROUNDS
+    base = _with_order(lines, bucket).select(
+        *LINE_KEY, "pos", "bucket", F.col("shelf_stock").alias("left"))
+    rem = base
     accepted_parts = []
     for _ in range(max_rounds):
-        if lenient:
-            returns = rem.groupBy("product_id", "bucket").agg(
-                F.sum(F.when(F.col("quantity") < 0, -F.col("quantity")).otherwise(F.lit(0)))
-                .alias("_ret"))
-            upto = F.sum("_ret").over(Window.partitionBy("product_id").orderBy("bucket")
-                                      .rowsBetween(Window.unboundedPreceding,
-                                                   Window.currentRow))
-            room = returns.select("product_id", "bucket", upto.alias("_room"))
-            cand = rem.join(room, ["product_id", "bucket"]).filter(
-                F.col("quantity") <= F.col("left") + F.col("_room")).drop("_room")
-        else:
-            cand = rem.filter(F.col("quantity") <= F.col("left"))
-        scanned = running_sum(cand, "product_id", "bucket", "pos", "quantity", "_csum")
-        first = materialize(
-            scanned.filter(F.col("_csum") > F.col("left"))
-            .groupBy("product_id", "left")
-            .agg(F.min_by(F.struct(F.col("pos").alias("k"),
-                                   (F.col("_csum") - F.col("quantity")).alias("used")),
-                          F.col("pos")).alias("_first"))
-            .select("product_id", F.col("_first.k").alias("k"),
-                    (F.col("left") - F.col("_first.used")).alias("left_next")))
-        # Candidates before the first line that does not fit are all taken.
-        accepted_parts.append(
-            cand.join(first, "product_id", "left")
-            .filter(F.col("k").isNull() | (F.col("pos") < F.col("k")))
-            .select(*LINE_KEY))
-        if first.isEmpty():
+        took, state = _round(rem, lenient, materialize)
+        accepted_parts.append(materialize(took))
+        if state.isEmpty():
             break
-        state = first.select("product_id", F.col("left_next").alias("left"),
-                             F.col("k").alias("after"))
-        rem = materialize(rem.drop("left", "after").join(state, "product_id")
-                          .filter(F.col("pos") > F.col("after")))
+        rem = rem.drop("left").join(state, "product_id").filter(F.col("pos") > F.col("after"))
+        if not lenient:
+            # Strict stock only falls: a line larger than the stock left never fits.
+            rem = rem.filter(F.col("quantity") <= F.col("left"))
+        rem = materialize(rem.drop("after"))
     else:
-        rest = rem if lenient else rem.filter(F.col("quantity") <= F.col("left"))
-        accepted_parts.append(materialize(_fold_rest(rest)))
+        accepted_parts.append(materialize(_fold_rest(rem)))
     out = accepted_parts[0]
     for part in accepted_parts[1:]:
         out = out.unionByName(part)
@@ -138,7 +177,8 @@ def _stock_after(products: DataFrame, taken: DataFrame) -> DataFrame:
 
 
 def admit_sale_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame,
-                     max_rounds: int = 8, materialize: Materialize = _identity) -> Admission:
+                     max_rounds: int | None = None,
+                     materialize: Materialize = checkpointed) -> Admission:
     """Strict admission: status per distinct line is 'unknown_receipt',
     'unknown_product', 'negative', 'accepted' or 'refused'; total stock is
     never touched."""
@@ -161,8 +201,8 @@ def admit_sale_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame,
 
 
 def admit_sale_lines_lenient(lines: DataFrame, receipts: DataFrame, products: DataFrame,
-                             max_rounds: int = 8,
-                             materialize: Materialize = _identity) -> Admission:
+                             max_rounds: int | None = None,
+                             materialize: Materialize = checkpointed) -> Admission:
     """Lenient admission: every distinct line of a known receipt and product
     is kept, ``short`` when it exceeded the stock left (stock unchanged);
     returns (negative lines) are taken and raise the stock."""

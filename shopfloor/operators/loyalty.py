@@ -19,19 +19,15 @@ rare and two or three passes suffice.
 
 from __future__ import annotations
 
-from typing import Callable, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopfloor.functions.lineage import Materialize, checkpointed
 from shopfloor.functions.scans import max_plus_scan
 from shopfloor.operators.checkout import requests_of
 
-Materialize = Callable[[DataFrame], DataFrame]
-
-
-def _identity(df: DataFrame) -> DataFrame:
-    return df
 
 
 def redemption_requests(requests: DataFrame, receipts: DataFrame,
@@ -60,7 +56,7 @@ def _scan(events: DataFrame) -> DataFrame:
 
 
 def settle(events: DataFrame, max_passes: int = 50,
-           materialize: Materialize = _identity) -> DataFrame:
+           materialize: Materialize = checkpointed) -> DataFrame:
     """Run the ledger over ``events`` (one row per event: request_id,
     member_no, pos, day, start, kind 'accrue' or 'redeem', earn for accruals,
     receipt_id and cents0 for redemptions) until shared receipts settle.
@@ -103,7 +99,7 @@ class Redemption(NamedTuple):
 
 
 def redeem_points(requests: DataFrame, receipts: DataFrame, members: DataFrame,
-                  materialize: Materialize = _identity) -> Redemption:
+                  materialize: Materialize = checkpointed) -> Redemption:
     """Redeem members' points against receipt totals in request order."""
     reqs = materialize(redemption_requests(requests, receipts, members))
     ledger = settle(_redemption_events(reqs), materialize=materialize)
@@ -150,7 +146,7 @@ def accrual_events(requests: DataFrame, totals: DataFrame, members: DataFrame) -
 
 
 def points_ledger(requests: DataFrame, receipts: DataFrame, totals: DataFrame,
-                  members: DataFrame, materialize: Materialize = _identity) -> DataFrame:
+                  members: DataFrame, materialize: Materialize = checkpointed) -> DataFrame:
     """Every applied accrual and redemption per member in time order with
     the balance it left: ``member_no, request_id, requested_at, action,
     points_change, balance_after``."""

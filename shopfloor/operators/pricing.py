@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.columns import parse_ts, ts_lit
 from shopfloor.functions.dims import attach_one_row
+from shopfloor.functions.lineage import checkpointed
 
 
 def _check_range(start, end) -> None:
@@ -170,7 +171,7 @@ def capture_price_history(products: DataFrame, history: DataFrame, reqs: DataFra
     """
     from pyspark.sql import Window
 
-    materialize = materialize or (lambda df: df)
+    materialize = materialize or checkpointed
     known = products.select(F.col("barcode").alias("product_id"), "current_price",
                             F.lit(True).alias("_known"))
     calls = reqs.select("request_id", "requested_at", "product_id", "amount").join(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.columns import in_year, title_profile, title_role, upper_key
 from shopfloor.functions.dims import broadcast_bounded
+from shopfloor.functions.lineage import checkpointed
 
 EMPLOYEE_COLUMNS = ["id", "dni", "name", "surname1", "surname2", "address", "postcode",
                     "phone", "email", "job_title_id", "hired_at", "username"]
@@ -348,9 +349,7 @@ def assign_accounts(employees: DataFrame, job_titles: DataFrame, reqs: DataFrame
                 & (F.col("_s").isNull() | (F.col("_s") < F.col("pos")))
                 & (F.col("_e").isNull() | (F.col("pos") < F.col("_e"))))
         clash = matched.join(seg, cond, "left_semi").select("request_id")
-        nxt = matched.join(clash, "request_id", "left_anti")
-        if materialize is not None:
-            nxt = materialize(nxt)
+        nxt = (materialize or checkpointed)(matched.join(clash, "request_id", "left_anti"))
         changed = (nxt.select("request_id").exceptAll(accepted.select("request_id"))
                    .unionByName(accepted.select("request_id")
                                 .exceptAll(nxt.select("request_id"))))

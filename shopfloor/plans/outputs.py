@@ -54,3 +54,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+def materializer(spark: SparkSession, folder: str):
+    """A function that writes a DataFrame under ``folder`` and reads it back,
+    cutting its lineage; each call takes the next numbered subfolder, so
+    iterative jobs keep every round they wrote."""
+    count = [0]
+
+    def materialize(df: DataFrame) -> DataFrame:
+        count[0] += 1
+        path = f"{folder}/step-{count[0]:03d}"
+        write(df, path)
+        return spark.read.parquet(path)
+
+    return materialize

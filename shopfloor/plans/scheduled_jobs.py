@@ -9,6 +9,7 @@ after a stop resumes where it left off and a repeated run adds nothing.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,54 +80,102 @@ def weekly_units(lines: DataFrame, receipts: DataFrame, runs: list[dt.datetime])
             .groupBy("run_at", "product_id").agg(F.sum("quantity").alias("units")))
 
 
+def weekly_picks(products: DataFrame, units_all: DataFrame, runs: list[dt.datetime]) -> DataFrame:
+    """Best and worst seller of every run: ``run_at, role, barcode``.
+
+    Picks depend on units and prices only, never on shelf metres, so every
+    week is picked in one job (one branch per run over the product table)
+    before any metres move.
+    """
+    from functools import reduce
+
+    parts = []
+    for t in runs:
+        week = units_all.filter(F.col("run_at") == ts_lit(t)).select(
+            F.col("product_id").alias("barcode"), "units")
+        units = (products.select("barcode", "current_price").join(week, "barcode", "left")
+                 .select("barcode", "current_price",
+                         F.coalesce(F.col("units"), F.lit(0).cast("decimal(22,3)"))
+                         .alias("units")))
+        parts.append(shelf.best_worst_seller(units).select(
+            ts_lit(t).alias("run_at"), "role", "barcode"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def replay_moves(picks: list, metres: dict, step: Decimal = Decimal(shelf.STEP_METRES)) -> list:
+    """Apply the weekly moves in run order to the metres of the picked
+    products: the worst gives ``step`` to the best when they differ and it
+    has strictly more than ``step``; a NULL on the receiver counts as 0.
+    ``picks`` holds one ``(run_at, best, worst)`` per run. Returns one
+    ``(run_at, best, worst, moved, donor_after, changes)`` per run, where
+    ``changes`` maps barcode to metres after that run."""
+    out = []
+    for run_at, best, worst in picks:
+        donor = metres.get(worst)
+        moved = best != worst and donor is not None and donor > step
+        changes = {}
+        if moved:
+            metres[worst] = donor - step
+            metres[best] = (metres.get(best) or Decimal(0)) + step
+            changes = {worst: metres[worst], best: metres[best]}
+        out.append((run_at, best, worst, moved, metres.get(worst), changes))
+    return out
+
+
 def weekly_shelf_moves(spark: SparkSession, data_dir: str, first: str = WEEKLY_FIRST,
                        last: str = WEEKLY_LAST, at: str = WEEKLY_AT) -> DataFrame:
     """Run the shelf move every Saturday at ``at``, in date order, each run
     over the past week's sales and the metres the previous run left.
 
-    Units for all weeks come from one aggregation written once; each week then
-    touches only the product table. Every run writes its product table and a
-    one-row report under its own folder; a finished run is read, not redone.
+    Units for all weeks come from one aggregation and the picks for all
+    weeks from one job. The only order-dependent part, whether each week's
+    donor can spare half a metre, touches at most two products a week, so it
+    is replayed over those products' metres (a handful of values, bounded by
+    the number of runs). Each run then writes its product table and a one-row
+    report under its own folder; a finished run is kept, not redone.
     """
     s = Store(spark, data_dir)
     runs = run_times(first, last, at, 7)
     table = shared_table(spark, "weekly_shelf_moves", data_dir)
-    units_path = f"{table}/units"
-    if not _done(spark, units_path):
-        write(weekly_units(s.receipt_lines, s.receipts, runs), units_path, partition_by=["run_at"])
-    units_all = spark.read.parquet(units_path)
-    products = s.products
-    reports = []
-    for t in runs:
-        folder = f"{table}/run={_stamp(t)}"
-        if not _done(spark, f"{folder}/report"):
-            week = units_all.filter(F.col("run_at") == ts_lit(t)).select(
-                F.col("product_id").alias("barcode"), "units")
-            units = (products.select("barcode", "current_price").join(week, "barcode", "left")
-                     .select("barcode", "current_price",
-                             F.coalesce(F.col("units"), F.lit(0).cast("decimal(22,3)"))
-                             .alias("units")))
-            picks = shelf.best_worst_seller(units)
-            write(picks, f"{folder}/picks")
-            picks = spark.read.parquet(f"{folder}/picks")
-            moves = shelf.shelf_moves(products, picks)
-            write(moves, f"{folder}/moves")
-            moves = spark.read.parquet(f"{folder}/moves")
-            write(shelf.apply_shelf_moves(products, moves), f"{folder}/products")
-            after = spark.read.parquet(f"{folder}/products")
-            role = F.broadcast(picks.groupBy().agg(
-                F.max(F.when(F.col("role") == "best", F.col("barcode"))).alias("best_barcode"),
-                F.max(F.when(F.col("role") == "worst", F.col("barcode"))).alias("worst_barcode")))
-            moved = moves.select(F.count(F.lit(1)) > 0).scalar()
-            report = (role.join(after.select(F.col("barcode").alias("worst_barcode"),
-                                             F.col("shelf_metres").alias("donor_metres_after")),
-                                "worst_barcode", "left")
-                      .select(ts_lit(t).alias("run_at"), "best_barcode", "worst_barcode",
-                              moved.alias("moved"), "donor_metres_after"))
-            write(report, f"{folder}/report")
-        products = spark.read.parquet(f"{folder}/products")
-        reports.append(f"{folder}/report")
-    return spark.read.parquet(*reports)
+    folder = {t: f"{table}/run={_stamp(t)}" for t in runs}
+    todo = [t for t in runs if not _done(spark, f"{folder[t]}/report")]
+    if todo:
+        units_path = f"{table}/units"
+        if not _done(spark, units_path):
+            write(weekly_units(s.receipt_lines, s.receipts, runs), units_path,
+                  partition_by=["run_at"])
+        picks_path = f"{table}/picks"
+        if not _done(spark, picks_path):
+            write(weekly_picks(s.products, spark.read.parquet(units_path), runs), picks_path)
+        picks = spark.read.parquet(picks_path)
+        rows = picks.groupBy("run_at").agg(
+            F.max(F.when(F.col("role") == "best", F.col("barcode"))).alias("best"),
+            F.max(F.when(F.col("role") == "worst", F.col("barcode"))).alias("worst"),
+        ).orderBy("run_at").collect()
+        picked = s.products.join(
+            F.broadcast(picks.select(F.col("barcode")).distinct()), "barcode", "left_semi")
+        metres = {r.barcode: r.shelf_metres for r in picked.select("barcode", "shelf_metres")
+                  .collect()}
+        replayed = replay_moves([(r.run_at, r.best, r.worst) for r in rows], metres)
+        cumulative: dict = {}
+        for run_at, best, worst, moved, donor_after, changes in replayed:
+            cumulative.update(changes)
+            if run_at not in todo:
+                continue
+            overrides = spark.createDataFrame(
+                [(b, m) for b, m in cumulative.items()],
+                "barcode long, _metres decimal(12,3)")
+            after = (s.products.join(F.broadcast(overrides), "barcode", "left")
+                     .withColumn("shelf_metres", F.coalesce(F.col("_metres"),
+                                                            F.col("shelf_metres")))
+                     .select(*s.products.columns))
+            write(after, f"{folder[run_at]}/products")
+            report = spark.createDataFrame(
+                [(run_at, best, worst, moved, donor_after)],
+                "run_at timestamp_ntz, best_barcode long, worst_barcode long, moved boolean, "
+                "donor_metres_after decimal(12,3)")
+            write(report.coalesce(1), f"{folder[run_at]}/report")
+    return spark.read.parquet(*[f"{folder[t]}/report" for t in runs])
 
 
 def _audit_sql(t: dt.datetime) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import staff
 from shopfloor.operators.checkout import requests_of
-from shopfloor.plans.outputs import run_folder, write_outputs
+from shopfloor.plans.outputs import materializer, run_folder, write_outputs
 from shopfloor.sources.tables import Store
 
 BONUS_YEAR = 2019
@@ -193,22 +193,6 @@ FROM o
 """
 
 
-def _materializer(spark: SparkSession, folder: str):
-    """A function that writes a DataFrame under ``folder`` and reads it back,
-    cutting its lineage (one numbered subfolder per call)."""
-    from shopfloor.plans.outputs import write
-
-    count = [0]
-
-    def materialize(df: DataFrame) -> DataFrame:
-        count[0] += 1
-        path = f"{folder}/step-{count[0]:03d}"
-        write(df, path)
-        return spark.read.parquet(path)
-
-    return materialize
-
-
 def assign_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store requested usernames and derive each account's role and profile;
     writes employees, accounts and the refused requests, and returns the
@@ -217,7 +201,7 @@ def assign_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "assign_accounts", data_dir)
     result = staff.assign_accounts(s.employees, s.job_titles,
                                    requests_of(s.requests, "assign_account"),
-                                   materialize=_materializer(spark, f"{folder}/rounds"))
+                                   materialize=materializer(spark, f"{folder}/rounds"))
     return write_outputs(spark, folder, {
         "employees": result.employees,
         "accounts": result.accounts,

@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from shopfloor.functions.tasks import price_change_state
 from shopfloor.operators import admission, tax
 from shopfloor.operators.tax import LINE_KEY
-from shopfloor.plans.outputs import path_exists
+from shopfloor.plans.outputs import materializer, path_exists
 from shopfloor.sources.tables import SCHEMAS, Store
 
 
@@ -191,7 +191,7 @@ class StreamAdmission:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str,
-                 lateness: dt.timedelta | None = None, max_rounds: int = 8):
+                 lateness: dt.timedelta | None = None, max_rounds: int | None = None):
         self.spark, self.root, self.lateness = spark, root.rstrip("/"), lateness
         self.store = Store(spark, data_dir)
         self.max_rounds = max_rounds
@@ -218,13 +218,7 @@ class StreamAdmission:
     def _admit(self, batch_id: int, due: DataFrame, stock: DataFrame) -> None:
         from shopfloor.plans.outputs import write
 
-        work = f"{self.root}/work/batch={batch_id}"
-        count = [0]
-
-        def materialize(df: DataFrame) -> DataFrame:
-            count[0] += 1
-            write(df, f"{work}/step-{count[0]:03d}")
-            return self.spark.read.parquet(f"{work}/step-{count[0]:03d}")
+        materialize = materializer(self.spark, f"{self.root}/work/batch={batch_id}")
 
         decided = read_batches(self.spark, f"{self.root}/status", STATUS_SCHEMA)
         fresh = materialize(due.select(*LINE_KEY).dropDuplicates(LINE_KEY).join(
