@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import checkout, tax
-from shopfloor.plans.outputs import shared_table, write
+from shopfloor.plans.outputs import run_folder, write
 from shopfloor.sources.ingest import (
     FILLED, distinct_flagged, read_declared, split_flagged, write_clustered,
 )
@@ -25,11 +25,12 @@ def ingest_store_tables(spark: SparkSession, data_dir: str,
     The de-duplicating aggregate runs once per table: its distinct rows,
     with copy counts and the quarantine flag, are staged and then split.
 
-    Outputs go to fixed locations for the input folder and are overwritten,
-    so a rerun on the same input writes the same tables. Returns one summary
-    row per table, read back from what was written.
+    Every run writes under its own fresh folder, so a rerun on the same
+    input writes the same tables again without touching earlier runs or
+    appending to them. Returns one summary row per table, read back from
+    what was written.
     """
-    root = shared_table(spark, "ingest", data_dir)
+    root = run_folder(spark, "ingest_store_tables", data_dir)
     summaries = []
     for name in tables or STORE_TABLES:
         staged = f"{root}/staged/{name}"
@@ -46,7 +47,7 @@ def write_clustered_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write products in folders per category, sorted by barcode within
     each, and return the table read back from that layout."""
     s = Store(spark, data_dir)
-    path = shared_table(spark, "products_by_category", data_dir)
+    path = run_folder(spark, "products_by_category", data_dir)
     write_clustered(s.products, path, ["category_id"], ["barcode"])
     schema = SCHEMAS["products"]
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -75,10 +76,10 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_locale_text(spark: SparkSession, data_dir: str, text_path: str) -> DataFrame:
     """Parse price history exported as Spanish-locale text at ``text_path``;
     writes the typed rows and the rejected raw lines, returns the rows."""
-    from shopfloor.plans.outputs import run_folder, write_outputs
-    from shopfloor.sources.ingest import read_price_history_text
+    from shopfloor.plans.outputs import write_outputs
+    from shopfloor.sources.ingest import read_locale_text
 
-    parsed = read_price_history_text(spark, text_path)
+    parsed = read_locale_text(spark, text_path, "price_history")
     return write_outputs(spark, run_folder(spark, "load_locale_text", data_dir),
                          {"rows": parsed.rows, "rejects": parsed.rejects}, "rows")
 
@@ -88,7 +89,7 @@ def append_receipts(spark: SparkSession, data_dir: str, target: DataFrame,
     """Append a receipt batch to a receipt table, refusing ids already there
     or repeated in the batch (batch order: ordered_at, then id); writes the
     grown table and the refused rows, returns one status per batch row."""
-    from shopfloor.plans.outputs import run_folder, write_outputs
+    from shopfloor.plans.outputs import write_outputs
     from shopfloor.sources.ingest import append_rows
 
     result = append_rows(target, batch, "id", ["ordered_at", "id"])

@@ -118,42 +118,56 @@ def _locale_timestamp(text: F.Column) -> F.Column:
 
 
 class ParsedText(NamedTuple):
-    rows: DataFrame     # product_id, valid_until, price
+    rows: DataFrame     # typed rows under the target schema
     rejects: DataFrame  # raw, reason
 
 
-def parse_price_history_text(lines: DataFrame, sep: str = ";") -> ParsedText:
-    """Type price-history lines exported as 'product_id;DD/MM/RR HH24:MI:SS;price'
-    with a decimal comma. A line whose non-empty fields do not all parse, or
-    that does not have three fields, is rejected with its raw text.
-
-    ``lines`` has one string column ``value`` (as ``spark.read.text`` gives).
+def _typed_field(text: F.Column, dtype: T.DataType) -> F.Column:
+    """One text field typed the Spanish-locale way: an empty field is NULL,
+    decimals use a decimal comma, times are 'DD/MM/RR HH24:MI:SS' (or a bare
+    'DD/MM/RR'), whole numbers are plain digits. NULL when it does not parse."""
+    if isinstance(dtype, T.StringType):
+        return text
+    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+        full = _locale_timestamp(text)
+        bare = _locale_timestamp(F.concat(text, F.lit(" 00:00:00")))
+        return F.coalesce(full, bare).cast(dtype)
+    if isinstance(dtype, T.DecimalType):
+        return F.regexp_replace(text, ",", ".").try_cast(dtype)
+    return text.try_cast(dtype)
+
+
+def parse_locale_text(lines: DataFrame, schema: T.StructType, sep: str = ";") -> ParsedText:
+    """Type delimited Spanish-locale text under ``schema``: one line per row,
+    fields in schema order. A line with another number of fields, or with a
+    non-empty field that does not parse, is rejected with its raw text.
+
+    ``lines`` has one string column ``value`` (as ``spark.read.text`` gives);
+    every step is a column expression, so parsing runs in the JVM.
     """
-    f = F.split(F.col("value"), sep, -1)
-    fields = lines.select(F.col("value").alias("raw"), f.alias("_f"))
-    pid_t, ts_t, price_t = (F.col("_f")[i] for i in range(3))
-    pid = F.when(pid_t == "", F.lit(None)).otherwise(pid_t.try_cast("long"))
-    ts = F.when(ts_t == "", F.lit(None)).otherwise(_locale_timestamp(ts_t))
-    price = F.when(price_t == "", F.lit(None)).otherwise(
-        F.regexp_replace(price_t, ",", ".").try_cast("decimal(12,2)"))
-    typed = fields.select(
-        "raw", F.size("_f").alias("_n"), pid_t.alias("_pt"), ts_t.alias("_tt"),
-        price_t.alias("_rt"), pid.alias("product_id"), ts.alias("valid_until"),
-        price.alias("price"))
-    bad_field = ((F.col("_pt") != "") & F.col("product_id").isNull()) \
-        | ((F.col("_tt") != "") & F.col("valid_until").isNull()) \
-        | ((F.col("_rt") != "") & F.col("price").isNull())
-    reason = (F.when(F.col("_n") != 3, F.lit("field_count"))
-              .when(bad_field, F.lit("unparsable")))
-    tagged = typed.withColumn("reason", reason)
-    rows = tagged.filter(F.col("reason").isNull()).select("product_id", "valid_until", "price")
+    n = len(schema.fields)
+    parts = F.split(F.col("value"), sep, -1)
+    fields = lines.select(F.col("value").alias("raw"), parts.alias("_f"))
+    raw_fields = [F.col("_f")[i] for i in range(n)]
+    typed = [F.when(r == "", F.lit(None).cast(f.dataType))
+             .otherwise(_typed_field(r, f.dataType)).alias(f.name)
+             for r, f in zip(raw_fields, schema.fields)]
+    bad = F.lit(False)
+    for r, f in zip(raw_fields, schema.fields):
+        bad = bad | ((r != "") & _typed_field(r, f.dataType).isNull())
+    staged = fields.select("raw", F.size("_f").alias("_n"), *typed, bad.alias("_bad"))
+    reason = (F.when(F.col("_n") != n, F.lit("field_count"))
+              .when(F.col("_bad"), F.lit("unparsable")))
+    tagged = staged.withColumn("reason", reason)
+    rows = tagged.filter(F.col("reason").isNull()).select(*schema.fieldNames())
     rejects = tagged.filter(F.col("reason").isNotNull()).select("raw", "reason")
     return ParsedText(rows, rejects)
 
 
-def read_price_history_text(spark: SparkSession, path: str) -> ParsedText:
-    """Read locale text files line by line (splittable, no schema inference)."""
-    return parse_price_history_text(spark.read.text(path))
+def read_locale_text(spark: SparkSession, path: str, table: str, sep: str = ";") -> ParsedText:
+    """Read locale text files of a store table line by line (splittable, no
+    schema inference) and type them under the table's declared schema."""
+    return parse_locale_text(spark.read.text(path), SCHEMAS[table], sep)
 
 
 # --- keyed append ------------------------------------------------------------

@@ -29,9 +29,9 @@ def _replay(data_dir: str) -> list[tuple]:
             SELECT p.barcode, p.current_price, coalesce(s.u, 0) AS u
             FROM products p LEFT JOIN s ON p.barcode = s.product_id"""
         best = con.sql(units + " ORDER BY u DESC, current_price DESC NULLS LAST, barcode "
-                               "LIMIT 1").fetchone()[0]
+                               "LIMIT 1").fetchall()[0][0]
         worst = con.sql(units + " ORDER BY u ASC, current_price ASC NULLS LAST, barcode "
-                                "LIMIT 1").fetchone()[0]
+                                "LIMIT 1").fetchall()[0][0]
         donor = metres[worst]
         moved = best != worst and donor is not None and donor > Decimal("0.5")
         if moved:

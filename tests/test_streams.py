@@ -26,7 +26,7 @@ def _arrivals(data_dir: str, table: str, parts: int, in_sale_order: bool = False
             SELECT l.* FROM read_parquet('{table_path(data_dir, table)}') l
             LEFT JOIN read_parquet('{table_path(data_dir, "receipts")}') r
               ON l.receipt_id = r.id
-            ORDER BY r.ordered_at NULLS FIRST, l.receipt_id""").arrow()
+            ORDER BY r.ordered_at NULLS FIRST, l.receipt_id""").arrow().read_all()
     else:
         t = pq.read_table(table_path(data_dir, table))
     n = t.num_rows
