@@ -132,7 +132,7 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per reference: child rows (repeats included) and distinct values that
+    """For each foreign key: child rows (repeats included) and distinct values that
     have no parent; a NULL child value passes."""
     parts = []
     for child, ccol, parent, pcol in FOREIGN_KEYS:

@@ -215,20 +215,32 @@ class StreamAdmission:
         mark = self.spark.createDataFrame([(seen, upto)], "seen timestamp_ntz, upto timestamp_ntz")
         write(mark.coalesce(1), f"{self.root}/mark/v={batch_id}")
 
-    def _admit(self, batch_id: int, due: DataFrame, stock: DataFrame) -> None:
+    def _admit(self, batch_id: int, due: DataFrame, unknown: DataFrame,
+               stock: DataFrame) -> None:
+        """Decide the due lines of known receipts against ``stock`` and tag
+        lines of unknown receipts (they use no stock), skipping lines already
+        decided; one status folder per batch."""
         from shopfloor.plans.outputs import write
 
         materialize = materializer(self.spark, f"{self.root}/work/batch={batch_id}")
-
-        decided = read_batches(self.spark, f"{self.root}/status", STATUS_SCHEMA)
-        fresh = materialize(due.select(*LINE_KEY).dropDuplicates(LINE_KEY).join(
-            decided.select(*LINE_KEY), LINE_KEY, "left_anti"))
-        if fresh.isEmpty():
-            return
-        result = admission.admit_sale_lines(fresh, self.store.receipts, stock,
-                                            max_rounds=self.max_rounds, materialize=materialize)
-        write(result.statuses, f"{self.root}/status/batch={batch_id}")
-        write(result.products, f"{self.root}/state/v={batch_id}")
+        decided = read_batches(self.spark, f"{self.root}/status", STATUS_SCHEMA).select(*LINE_KEY)
+        fresh = materialize(due.select(*LINE_KEY).dropDuplicates(LINE_KEY)
+                            .join(decided, LINE_KEY, "left_anti"))
+        orphans = materialize(unknown.select(*LINE_KEY).dropDuplicates(LINE_KEY)
+                              .join(decided, LINE_KEY, "left_anti"))
+        parts = []
+        if not fresh.isEmpty():
+            result = admission.admit_sale_lines(fresh, self.store.receipts, stock,
+                                                max_rounds=self.max_rounds,
+                                                materialize=materialize)
+            parts.append(result.statuses)
+            write(result.products, f"{self.root}/state/v={batch_id}")
+        if not orphans.isEmpty():
+            parts.append(orphans.select("receipt_id", "line", "product_id", "quantity",
+                                        F.lit("unknown_receipt").alias("status")))
+        if parts:
+            out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            write(out, f"{self.root}/status/batch={batch_id}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """One micro-batch: park known lines, then admit the lines now due."""
@@ -255,8 +267,7 @@ class StreamAdmission:
         late = this_batch.filter(F.lit(upto is not None) & (
             F.col("ordered_at") <= F.lit(upto).cast("timestamp_ntz")))
         unknown = arrived.filter(F.col("ordered_at").isNull())
-        due = due_known.unionByName(late).select(*LINE_KEY).unionByName(unknown.select(*LINE_KEY))
-        self._admit(batch_id, due, stock)
+        self._admit(batch_id, due_known.unionByName(late), unknown, stock)
         self._mark(batch_id, seen, new_upto)
 
     def finish(self) -> None:
@@ -268,7 +279,7 @@ class StreamAdmission:
         pending = read_batches(self.spark, f"{self.root}/pending", PENDING_SCHEMA)
         due = pending if upto is None else pending.filter(
             F.col("ordered_at") > F.lit(upto).cast("timestamp_ntz"))
-        self._admit(FINAL_BATCH, due.select(*LINE_KEY), stock)
+        self._admit(FINAL_BATCH, due.select(*LINE_KEY), due.limit(0).select(*LINE_KEY), stock)
         self._mark(FINAL_BATCH, seen, seen)
 
     def statuses(self) -> DataFrame:
