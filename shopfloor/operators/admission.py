@@ -109,12 +109,13 @@ def _round(rem: DataFrame, lenient: bool, materialize: Materialize):
         "_csum", F.col("_rc") + F.sum("quantity").over(
             Window.partitionBy("product_id").orderBy("pos")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    over = materialize(
-        scan.filter(F.col("_csum") > F.col("left"))
-        .groupBy("product_id")
-        .agg(F.min_by(F.struct(F.col("pos").alias("k"),
-                               (F.col("_csum") - F.col("quantity")).alias("used")),
-                      F.col("pos")).alias("_k")))
+    # Only the risky buckets are scanned row by row, so this stays lazy: it is
+    # cheap to recompute from the written open lines and decisions.
+    over = (scan.filter(F.col("_csum") > F.col("left"))
+            .groupBy("product_id")
+            .agg(F.min_by(F.struct(F.col("pos").alias("k"),
+                                   (F.col("_csum") - F.col("quantity")).alias("used")),
+                          F.col("pos")).alias("_k")))
     scanned = scan.join(over, "product_id", "left")
     took = safe.select(*LINE_KEY).unionByName(
         scanned.filter(F.col("_k").isNull() | (F.col("pos") < F.col("_k.k"))).select(*LINE_KEY))
@@ -145,7 +146,7 @@ def admit(lines: DataFrame, lenient: bool, max_rounds: int | None = None, bucket
     accepted_parts = []
     for _ in range(max_rounds):
         took, state = _round(rem, lenient, materialize)
-        accepted_parts.append(materialize(took))
+        accepted_parts.append(took)
         if state.isEmpty():
             break
         rem = rem.drop("left").join(state, "product_id").filter(F.col("pos") > F.col("after"))
