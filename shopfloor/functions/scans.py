@@ -77,3 +77,22 @@ def max_plus_scan(df: DataFrame, key: list[str] | str, bucket: str, order: Colum
     value_before = a_excl + F.greatest(F.col(start), m_excl)
     return (joined.withColumn(after, value_after).withColumn(before, value_before)
             .drop("_a", "_m", "_carry", "_mprev"))
+
+
+def previous_value(df: DataFrame, key: list[str] | str, bucket: str, order: Column | str,
+                   value: str, out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row of the same ``key`` in
+    ``order``, NULL for a key's first row. Within a bucket it is a plain
+    ``lag``; a bucket's first row takes the last value of the nearest earlier
+    bucket of its key, found from per-bucket summaries."""
+    key = _cols(key)
+    boxed = F.struct(F.col(value).alias("v"))
+    local = df.withColumn("_prev", F.lag(boxed).over(
+        Window.partitionBy(*key, bucket).orderBy(order)))
+    last = df.groupBy(*key, bucket).agg(F.max_by(boxed, order if isinstance(order, Column)
+                                                 else F.col(order)).alias("_last"))
+    carry = last.select(*key, bucket, F.lag("_last").over(
+        Window.partitionBy(*key).orderBy(bucket)).alias("_carry"))
+    return (local.join(carry, [*key, bucket])
+            .withColumn(out, F.coalesce(F.col("_prev"), F.col("_carry")).getField("v"))
+            .drop("_prev", "_carry"))

@@ -21,11 +21,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.lineage import Materialize, checkpointed
-from shopfloor.functions.scans import max_plus_scan
+from shopfloor.functions.scans import max_plus_scan, previous_value
 from shopfloor.operators.checkout import requests_of
 
 
@@ -66,7 +66,6 @@ def settle(events: DataFrame, max_passes: int = 50,
     """
     redeem = F.col("kind") == "redeem"
     base = materialize(events.withColumn("cents", F.col("cents0")))
-    by_receipt = Window.partitionBy("receipt_id", "kind").orderBy("pos")
     for _ in range(max_passes):
         steps = base.withColumn("add", F.when(redeem, -F.col("cents")).otherwise(F.col("earn"))) \
             .withColumn("floor", F.when(redeem, F.lit(0).cast("long")))
@@ -74,9 +73,11 @@ def settle(events: DataFrame, max_passes: int = 50,
             "cents_after",
             F.when(redeem, F.col("cents") - (F.col("balance_before") - F.col("balance_after"))))
         # A repeated receipt starts from what its previous redemption left.
-        prev_left = F.lag("cents_after").over(by_receipt)
-        redo = materialize(scanned.withColumn(
-            "_next", F.when(redeem, F.coalesce(prev_left, F.col("cents0")))))
+        chained = previous_value(scanned, ["receipt_id", "kind"], "day", "pos", "cents_after",
+                                 "_prev_left")
+        redo = materialize(chained.withColumn(
+            "_next", F.when(redeem, F.coalesce(F.col("_prev_left"), F.col("cents0"))))
+            .drop("_prev_left"))
         changed = redo.filter(redeem & ~F.col("_next").eqNullSafe(F.col("cents")))
         if changed.isEmpty():
             return redo.withColumnRenamed("cents", "cents_before").drop("_next", "add", "floor")

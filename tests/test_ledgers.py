@@ -244,3 +244,17 @@ def test_username_freed_then_taken(spark):
                    5: "unknown"}
     accts = {r.employee_id: (r.username, r.role) for r in result.accounts.collect()}
     assert accts == {1: ("bea", "R_DIRECTOR"), 3: ("ana", "R_CAJERO")}
+
+
+def test_previous_value_across_buckets(spark):
+    from shopfloor.functions.scans import previous_value
+
+    rng = random.Random(5)
+    rows = [(1 if rng.random() < 0.7 else 2, i, None if rng.random() < 0.2 else i * 10, i // 6)
+            for i in range(120)]
+    df = spark.createDataFrame(rows, "k long, pos long, v long, b long")
+    got = {r.pos: r.prev for r in previous_value(df, "k", "b", "pos", "v", "prev").collect()}
+    last = {}
+    for k, pos, v, _ in rows:
+        assert got[pos] == last.get(k), pos
+        last[k] = v
