@@ -176,7 +176,8 @@ STATUS_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 PENDING_SCHEMA = T.StructType([
-    *[f for f in SCHEMAS["receipt_lines"].fields], T.StructField("ordered_at", T.TimestampNTZType()),
+    *SCHEMAS["receipt_lines"].fields,
+    T.StructField("ordered_at", T.TimestampNTZType()),
 ])
 FINAL_BATCH = 1 << 40
 
