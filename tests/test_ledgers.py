@@ -258,3 +258,44 @@ def test_previous_value_across_buckets(spark):
     for k, pos, v, _ in rows:
         assert got[pos] == last.get(k), pos
         last[k] = v
+
+
+def _assign_model(data_dir):
+    con = duckdb.connect()
+    employees = con.sql(
+        f"SELECT id, dni, username FROM read_parquet('{data_dir}/employees.parquet')").fetchall()
+    calls = con.sql(f"""SELECT DISTINCT request_id, requested_at, dni, text_value
+                        FROM read_parquet('{data_dir}/requests.parquet')
+                        WHERE action = 'assign_account'
+                        ORDER BY requested_at, request_id""").fetchall()
+    by_key = {}
+    for eid, dni, _ in employees:
+        by_key.setdefault(dni.upper(), []).append(eid)
+    names = {eid: user for eid, _, user in employees}
+    out = {}
+    for rid, _, dni, user in calls:
+        ids = by_key.get(dni.upper()) if dni is not None else None
+        if not ids:
+            out[rid] = "unknown"
+        elif len(ids) > 1:
+            out[rid] = "ambiguous"
+        elif user is not None and any(n == user and e != ids[0] for e, n in names.items()):
+            out[rid] = "name_taken"
+        else:
+            names[ids[0]] = user
+            out[rid] = "assigned"
+    return out, {e: n for e, n in names.items() if n is not None}
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd_dir"])
+def test_assign_accounts_equals_sequential_model(spark, request, which):
+    from shopfloor.operators.checkout import requests_of
+    from shopfloor.sources.tables import Store
+
+    data_dir = request.getfixturevalue(which)
+    s = Store(spark, data_dir)
+    result = staff.assign_accounts(s.employees, s.job_titles,
+                                   requests_of(s.requests, "assign_account"))
+    statuses, holders = _assign_model(data_dir)
+    assert {r.request_id: r.status for r in result.statuses.collect()} == statuses
+    assert {r.employee_id: r.username for r in result.accounts.collect()} == holders
