@@ -132,7 +132,8 @@ def reprice_products(products: DataFrame, history: DataFrame, category_id: int,
                .filter((F.col("category_id") == category_id) & F.col("current_price").isNotNull())
                .join(taken, "barcode", "left_anti")
                .select("barcode", F.col("current_price").alias("old_price"),
-                       (F.col("current_price") * factor_col).cast("decimal(6,2)").alias("new_price"),
+                       (F.col("current_price") * factor_col).cast("decimal(6,2)")
+                       .alias("new_price"),
                        until.alias("history_valid_until")))
     new_products = (products.join(changes.select("barcode", "new_price"), "barcode", "left")
                     .withColumn("current_price",

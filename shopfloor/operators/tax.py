@@ -140,5 +140,6 @@ def vat_by_quarter_as_written(receipts: DataFrame, lines: DataFrame, products: D
     )
     return attach_one_row(periods, product_side).select(
         "year", "quarter",
-        (F.col("units").cast("decimal(21,3)") * F.col("price_code")).cast(VAT_TOTAL).alias("vat_total"),
+        (F.col("units").cast("decimal(21,3)") * F.col("price_code"))
+        .cast(VAT_TOTAL).alias("vat_total"),
     )

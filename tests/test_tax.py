@@ -68,5 +68,6 @@ def test_vat_by_quarter_as_written_small(spark):
 
 
 def test_no_cartesian_product_in_vat_plan(spark, sf001):
-    plan = jobs.vat_by_quarter_as_written(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    df = jobs.vat_by_quarter_as_written(spark, sf001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
