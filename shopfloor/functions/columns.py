@@ -30,10 +30,12 @@ def email_ok(col: Column | str) -> Column:
 
 
 def ts_lit(value: str | dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal from ``'YYYY-MM-DD HH:MM:SS'``."""
+    """A ``timestamp_ntz`` literal from ``'YYYY-MM-DD HH:MM:SS'`` or a naive
+    datetime. It is cast from text, so the session time zone never shifts
+    it (a datetime object would be read as an instant in that zone)."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def parse_ts(value: str | dt.datetime) -> dt.datetime:

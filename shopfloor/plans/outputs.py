@@ -8,6 +8,7 @@ jobs. Nothing a run did not create is ever removed.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,12 @@ from shopfloor.session import new_run_dir, output_root
 
 
 def data_tag(data_dir: str) -> str:
-    """Short name of an input folder, used to keep outputs of different
-    inputs apart."""
-    return os.path.basename(data_dir.rstrip("/")) or "data"
+    """Name of an input folder for output paths: its base name plus a short
+    hash of the whole path, so two inputs with the same base name never share
+    outputs or the resume state of recurring jobs."""
+    path = data_dir.rstrip("/")
+    digest = hashlib.sha1(path.encode("utf-8")).hexdigest()[:10]
+    return f"{os.path.basename(path) or 'data'}-{digest}"
 
 
 def run_folder(spark: SparkSession, job: str, data_dir: str) -> str:

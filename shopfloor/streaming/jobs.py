@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.functions.columns import ts_lit
 from shopfloor.functions.tasks import price_change_state
 from shopfloor.operators import admission, tax
 from shopfloor.operators.tax import LINE_KEY
@@ -259,14 +260,18 @@ class StreamAdmission:
         if self.lateness is not None and seen is not None:
             new_upto = max([t for t in (upto, seen - self.lateness) if t is not None])
         pending = read_batches(self.spark, f"{self.root}/pending", PENDING_SCHEMA)
-        due_known = pending.filter(F.lit(False) if new_upto is None else (
-            (F.col("ordered_at") <= F.lit(new_upto).cast("timestamp_ntz"))
-            & (F.lit(upto is None) | (F.col("ordered_at") > F.lit(upto).cast("timestamp_ntz")))))
+        if new_upto is None:
+            due_known = pending.limit(0)
+        elif upto is None:
+            due_known = pending.filter(F.col("ordered_at") <= ts_lit(new_upto))
+        else:
+            due_known = pending.filter((F.col("ordered_at") <= ts_lit(new_upto))
+                                       & (F.col("ordered_at") > ts_lit(upto)))
         this_batch = self.spark.read.parquet(f"{self.root}/pending/batch={batch_id}")
         # Lines that arrive behind the admitted-up-to time are taken in the next
         # admission, against the stock left then.
-        late = this_batch.filter(F.lit(upto is not None) & (
-            F.col("ordered_at") <= F.lit(upto).cast("timestamp_ntz")))
+        late = (this_batch.limit(0) if upto is None
+                else this_batch.filter(F.col("ordered_at") <= ts_lit(upto)))
         unknown = arrived.filter(F.col("ordered_at").isNull())
         self._admit(batch_id, due_known.unionByName(late), unknown, stock)
         self._mark(batch_id, seen, new_upto)
@@ -278,8 +283,7 @@ class StreamAdmission:
             return
         stock, seen, upto = self._previous(FINAL_BATCH)
         pending = read_batches(self.spark, f"{self.root}/pending", PENDING_SCHEMA)
-        due = pending if upto is None else pending.filter(
-            F.col("ordered_at") > F.lit(upto).cast("timestamp_ntz"))
+        due = pending if upto is None else pending.filter(F.col("ordered_at") > ts_lit(upto))
         self._admit(FINAL_BATCH, due.select(*LINE_KEY), due.limit(0).select(*LINE_KEY), stock)
         self._mark(FINAL_BATCH, seen, seen)
 

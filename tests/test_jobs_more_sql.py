@@ -51,3 +51,16 @@ def test_clustered_layout(spark, sf001):
         part = spark.read.parquet(f).select("barcode").collect()
         barcodes = [r.barcode for r in part]
         assert barcodes == sorted(barcodes), os.path.basename(f)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (sc.daily_cold_chain, sc.DAILY_COLD_CHAIN_SQL),
+    (co.capture_price_history, co.CAPTURE_PRICE_HISTORY_SQL),
+], ids=["daily_cold_chain", "capture_price_history"])
+def test_session_time_zone_does_not_shift_times(spark, sf001, job, sql):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_matches_sql(job(spark, sf001), duck(sf001), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
