@@ -140,11 +140,13 @@ def weekly_shelf_moves(spark: SparkSession, data_dir: str, first: str = WEEKLY_F
     folder = {t: f"{table}/run={_stamp(t)}" for t in runs}
     todo = [t for t in runs if not _done(spark, f"{folder[t]}/report")]
     if todo:
-        units_path = f"{table}/units"
+        # Units and picks depend on the run times, so they are kept per run range.
+        span = f"{_stamp(runs[0])}-{_stamp(runs[-1])}"
+        units_path = f"{table}/units-{span}"
         if not _done(spark, units_path):
             write(weekly_units(s.receipt_lines, s.receipts, runs), units_path,
                   partition_by=["run_at"])
-        picks_path = f"{table}/picks"
+        picks_path = f"{table}/picks-{span}"
         if not _done(spark, picks_path):
             write(weekly_picks(s.products, spark.read.parquet(units_path), runs), picks_path)
         picks = spark.read.parquet(picks_path)
