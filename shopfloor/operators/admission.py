@@ -10,14 +10,15 @@ was; its negative lines (returns) are taken and raise the stock.
 The fold is solved in rounds that each run over all products at once. In a
 round every active product starts from its stock left and its last short
 line. Lines that cannot fit whatever happens (larger than the stock left
-plus every return before them) are set aside; over the rest a running sum
-finds the first line that does not fit. Everything before it is accepted,
-it is short, and the product's next round starts after it with the stock
-left at that point. Strict stock only falls, so few rounds settle every
-product; the running sums are two-level scans, so a hot product is spread
-over many tasks. Lines still open after ``max_rounds`` are finished by an
-exact sequential fold per product over sorted Arrow batches, which holds one
-balance per product and never a whole group in memory.
+plus every return before them) are set aside. Over the rest, totals per
+(product, hour) find the first bucket that could overflow; every line before
+it is taken, and only that bucket is scanned line by line for the first line
+that does not fit. That line is short, and the product's next round starts
+after it with the stock left at that point. Strict stock only falls, so few
+rounds settle every product, and no task ever holds more than one hour of one
+product's lines. Lines still open after ``max_rounds`` are finished by an
+exact sequential fold per product over sorted Arrow batches, which carries
+one balance per product and never holds a whole group in memory.
 """
 
 from __future__ import annotations
