@@ -37,9 +37,10 @@ def stock_fold(batches):
         yield out
 
 
-def price_change_state(key, frames, state):
-    """Apply one product's price changes of a micro-batch in request-id order
-    against its state ``(price, last_at, last_id, last_key)``.
+def _apply_price_changes(rows, state):
+    """Apply one product's calls (``rows``, a DataFrame sorted by request id)
+    to ``state = (price, last_at, last_id, last_key)``; returns the status
+    rows and the new state.
 
     A change older (by ``(requested_at, request_id)``) than the last applied
     one is 'late'. Otherwise the old price is the state's price (the current
@@ -50,11 +51,7 @@ def price_change_state(key, frames, state):
     """
     import pandas as pd
 
-    rows = pd.concat(list(frames), ignore_index=True).sort_values("request_id")
-    if state.exists:
-        price, last_at, last_id, last_key = state.get
-    else:
-        price, last_at, last_id, last_key = None, None, None, None
+    price, last_at, last_id, last_key = state
     last_at = None if last_at is None else pd.Timestamp(last_at)
     last_key = None if last_key is None else pd.Timestamp(last_key)
 
@@ -82,7 +79,37 @@ def price_change_state(key, frames, state):
         last_at, last_id = at, r.request_id
         if logs:
             last_key = until
-    state.update((price, None if last_at is None else last_at.to_pydatetime(), last_id,
-                  None if last_key is None else last_key.to_pydatetime()))
-    yield pd.DataFrame(out, columns=["request_id", "product_id", "status", "logged_until",
-                                     "logged_price"])
+    new_state = (price, None if last_at is None else last_at.to_pydatetime(), last_id,
+                 None if last_key is None else last_key.to_pydatetime())
+    return out, new_state
+
+
+PRICE_STATUS_COLUMNS = ["request_id", "product_id", "status", "logged_until", "logged_price"]
+
+
+def price_change_state(key, frames, state):
+    """Streaming state function: one product's calls of a micro-batch, in
+    request-id order, against the product's state."""
+    import pandas as pd
+
+    rows = pd.concat(list(frames), ignore_index=True).sort_values("request_id")
+    start = state.get if state.exists else (None, None, None, None)
+    out, new_state = _apply_price_changes(rows, start)
+    state.update(new_state)
+    yield pd.DataFrame(out, columns=PRICE_STATUS_COLUMNS)
+
+
+def price_change_fold(batches):
+    """The same per-product logic over calls sorted by product and request
+    id, one product after another, carrying one state across Arrow batches."""
+    import pandas as pd
+
+    current, state = None, (None, None, None, None)
+    for pdf in batches:
+        out = []
+        for product_id, rows in pdf.groupby("product_id", sort=False, dropna=False):
+            if product_id != current:
+                current, state = product_id, (None, None, None, None)
+            done, state = _apply_price_changes(rows, state)
+            out.extend(done)
+        yield pd.DataFrame(out, columns=PRICE_STATUS_COLUMNS)

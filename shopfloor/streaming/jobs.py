@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions.columns import ts_lit
-from shopfloor.functions.tasks import price_change_state
+from shopfloor.functions.tasks import price_change_fold, price_change_state
 from shopfloor.operators import admission, tax
 from shopfloor.operators.tax import LINE_KEY
 from shopfloor.plans.outputs import materializer, path_exists
@@ -124,43 +124,87 @@ PRICE_STATE = T.StructType([
 ])
 
 
-def stream_price_history(spark: SparkSession, source_dir: str, data_dir: str,
-                         checkpoint: str, output: str, files_per_batch: int = 1) -> None:
-    """Apply 'set_price' calls arriving in ``source_dir`` with state per
-    product. Writes each batch's statuses to ``output/status/batch=<id>`` and
-    its logged rows to ``output/price_history/batch=<id>``."""
-    s = Store(spark, data_dir)
+def _price_calls(spark: SparkSession, source_dir: str, s: Store, files_per_batch: int):
+    """The 'set_price' calls of the request stream, each once, with the
+    product's current price and whether the history key is already taken."""
     known = s.products.select(F.col("barcode").alias("product_id"),
                               F.col("current_price").cast("decimal(12,2)").alias("current_price"),
                               F.lit(True).alias("known"))
     taken = (s.price_history.select("product_id", F.col("valid_until").alias("until"))
              .distinct().withColumn("taken", F.lit(True)))
-    calls = (read_stream(spark, source_dir, "requests", files_per_batch)
-             .filter(F.col("action") == "set_price")
-             .select("request_id", "requested_at", "product_id", "amount")
-             .dropDuplicates(["request_id"])
-             .withColumn("until", F.col("requested_at") - F.expr("INTERVAL 1 DAY"))
-             .join(known, "product_id", "left")
-             .join(taken, ["product_id", "until"], "left")
-             .select("request_id", "requested_at", "product_id", "amount", "until",
-                     "current_price", F.coalesce("known", F.lit(False)).alias("known"),
-                     F.coalesce("taken", F.lit(False)).alias("taken")))
+    return (read_stream(spark, source_dir, "requests", files_per_batch)
+            .filter(F.col("action") == "set_price")
+            .select("request_id", "requested_at", "product_id", "amount")
+            .dropDuplicates(["request_id"])
+            .withColumn("until", F.col("requested_at") - F.expr("INTERVAL 1 DAY"))
+            .join(known, "product_id", "left")
+            .join(taken, ["product_id", "until"], "left")
+            .select("request_id", "requested_at", "product_id", "amount", "until",
+                    "current_price", F.coalesce("known", F.lit(False)).alias("known"),
+                    F.coalesce("taken", F.lit(False)).alias("taken")))
+
+
+def _publish_prices(spark: SparkSession, output: str, statuses: DataFrame, batch_id: int) -> None:
+    path = f"{output}/status/batch={batch_id}"
+    statuses.write.mode("overwrite").parquet(path)
+    done = spark.read.parquet(path)
+    (done.filter(F.col("logged_until").isNotNull())
+     .select("product_id", F.col("logged_until").alias("valid_until"),
+             F.col("logged_price").alias("price"))
+     .write.mode("overwrite").parquet(f"{output}/price_history/batch={batch_id}"))
+
+
+def stream_price_history(spark: SparkSession, source_dir: str, data_dir: str,
+                         checkpoint: str, output: str, files_per_batch: int = 1,
+                         hold: bool = False) -> None:
+    """Apply 'set_price' calls arriving in ``source_dir`` with state per
+    product. Writes each batch's statuses to ``output/status/batch=<id>`` and
+    its logged rows to ``output/price_history/batch=<id>``.
+
+    A product's calls are applied in request-id order within each batch, so
+    the result equals "every call in request-id order" when calls arrive in
+    id order. With ``hold`` the calls are only parked
+    (``output/pending/batch=<id>``) and :func:`finish_price_history` applies
+    them all at the end of input, which is exact for any arrival order.
+    """
+    calls = _price_calls(spark, source_dir, Store(spark, data_dir), files_per_batch)
+    if hold:
+        def park(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(f"{output}/pending/batch={batch_id}")
+
+        run_available(calls.writeStream.foreachBatch(park)
+                      .option("checkpointLocation", checkpoint))
+        return
     results = calls.groupBy("product_id").applyInPandasWithState(
         price_change_state, PRICE_OUTPUT, PRICE_STATE, "append", "NoTimeout")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        path = f"{output}/status/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
-        done = spark.read.parquet(path)
-        (done.filter(F.col("logged_until").isNotNull())
-         .select("product_id", F.col("logged_until").alias("valid_until"),
-                 F.col("logged_price").alias("price"))
-         .write.mode("overwrite").parquet(f"{output}/price_history/batch={batch_id}"))
-
-    run_available(results.writeStream.outputMode("append").foreachBatch(publish)
+    run_available(results.writeStream.outputMode("append")
+                  .foreachBatch(lambda batch, batch_id: _publish_prices(spark, output, batch,
+                                                                        batch_id))
                   .option("checkpointLocation", checkpoint))
 
 
+def finish_price_history(spark: SparkSession, output: str) -> None:
+    """End of input for a held price stream: apply every parked call per
+    product in request-id order (calls parked twice count once). Done once;
+    a repeated call changes nothing.
+
+    The calls are sorted by product and request id and folded over Arrow
+    batches with one state per product, so a product's calls are streamed
+    through one task, never held together in memory.
+    """
+    if path_exists(spark, f"{output}/status/batch={FINAL_BATCH}/_SUCCESS"):
+        return
+    ids = _versions(spark, f"{output}/pending", "batch")
+    if not ids:
+        return
+    parked = (spark.read.parquet(*[f"{output}/pending/batch={i}" for i in ids])
+              .dropDuplicates(["request_id"]))
+    statuses = (parked.repartition("product_id")
+                .sortWithinPartitions("product_id", "request_id")
+                .mapInPandas(price_change_fold, PRICE_OUTPUT))
+    _publish_prices(spark, output, statuses, FINAL_BATCH)
+
+
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """All complete ``batch=<id>`` folders under ``folder`` as one table."""
     ids = _versions(spark, folder, "batch")

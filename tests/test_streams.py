@@ -74,3 +74,19 @@ def test_admission_stream_equals_batch(spark, sf001, lateness):
     job = jobs.stream_admit_sale_lines(spark, f"{root}/src", sf001, f"{root}/job", lateness)
     job.finish()
     assert_matches_sql(job.statuses(), duck(sf001), co.ADMIT_SALE_LINES_SQL)
+
+
+def test_held_price_stream_is_exact_for_shuffled_arrivals(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="price-hold-")
+    # The odd copy's requests are in no particular order.
+    chunks = _arrivals(odd_dir, "requests", 4)
+    _deliver(chunks[:2], f"{root}/src", 0)
+    jobs.stream_price_history(spark, f"{root}/src", odd_dir, f"{root}/ck", f"{root}/out",
+                              hold=True)
+    _deliver(chunks[2:], f"{root}/src", 2)
+    jobs.stream_price_history(spark, f"{root}/src", odd_dir, f"{root}/ck", f"{root}/out",
+                              hold=True)
+    jobs.finish_price_history(spark, f"{root}/out")
+    jobs.finish_price_history(spark, f"{root}/out")
+    got = jobs.read_batches(spark, f"{root}/out/status", jobs.PRICE_OUTPUT)
+    assert_matches_sql(got, duck(odd_dir), co.STREAM_PRICE_HISTORY_SQL)
