@@ -66,6 +66,20 @@ def _fold_rest(rest: DataFrame) -> DataFrame:
     return ordered.mapInPandas(stock_fold, schema).filter("accepted").select(*LINE_KEY)
 
 
+def _may_fit(rem: DataFrame) -> DataFrame:
+    """Open lines that could still fit in lenient admission: no larger than
+    the stock left plus every return of the product up to the line's hour.
+    The others are short whatever happens and leave the stock alone."""
+    returns = rem.groupBy("product_id", "bucket").agg(
+        F.sum(F.when(F.col("quantity") < 0, -F.col("quantity")).otherwise(F.lit(0)))
+        .alias("_ret"))
+    upto = F.sum("_ret").over(Window.partitionBy("product_id").orderBy("bucket")
+                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    room = returns.select("product_id", "bucket", upto.alias("_room"))
+    return rem.join(room, ["product_id", "bucket"]).filter(
+        F.col("quantity") <= F.col("left") + F.col("_room")).drop("_room")
+
+
 def _round(rem: DataFrame, lenient: bool, materialize: Materialize):
     """One round over the open lines of every active product.
 
@@ -78,15 +92,7 @@ def _round(rem: DataFrame, lenient: bool, materialize: Materialize):
     with nothing left to decide.
     """
     if lenient:
-        returns = rem.groupBy("product_id", "bucket").agg(
-            F.sum(F.when(F.col("quantity") < 0, -F.col("quantity")).otherwise(F.lit(0)))
-            .alias("_ret"))
-        upto = F.sum("_ret").over(Window.partitionBy("product_id").orderBy("bucket")
-                                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        room = returns.select("product_id", "bucket", upto.alias("_room"))
-        cand = rem.join(room, ["product_id", "bucket"]).filter(
-            F.col("quantity") <= F.col("left") + F.col("_room")).drop("_room")
-        cand = materialize(cand)
+        cand = materialize(_may_fit(rem))
     else:
         cand = rem.filter(F.col("quantity") <= F.col("left"))
     sums = cand.groupBy("product_id", "bucket", "left").agg(
@@ -156,7 +162,9 @@ def admit(lines: DataFrame, lenient: bool, max_rounds: int | None = None, bucket
             rem = rem.filter(F.col("quantity") <= F.col("left"))
         rem = materialize(rem.drop("after"))
     else:
-        accepted_parts.append(materialize(_fold_rest(rem)))
+        # Lines that can never fit stay short without passing through the fold.
+        rest = _may_fit(rem) if lenient else rem
+        accepted_parts.append(materialize(_fold_rest(rest)))
     out = accepted_parts[0]
     for part in accepted_parts[1:]:
         out = out.unionByName(part)
