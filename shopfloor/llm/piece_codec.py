@@ -3,17 +3,17 @@
 The encoder keeps an agenda of adjacent symbol pairs, best score first and then
 leftmost, and merges until no pair is a piece. Where no piece has a space after
 another character, merges never cross from one word into the next: words are
-encoded once and remembered. The sentencepiece library checks every Arrow batch
-and decodes it.
+encoded once and remembered. The sentencepiece library checks the new words of
+every Arrow batch and decodes its texts.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import sentencepiece as sp
 from pyspark import SparkFiles
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Words remembered by a task, and characters in the longest one remembered.
-REMEMBERED, LONGEST = 500_000, 64
+REMEMBERED, LONGEST = 800_000, 64
 
 
 class PieceEncoder(dict):
@@ -42,6 +42,9 @@ class PieceEncoder(dict):
             raise ValueError("the model needs byte pieces and unchanged white space, with a space put in front")
         crossing = any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.words = re.compile(r".+" if crossing else r" *[^ ]+| +", re.S)
+        #: characters that stand side by side in a piece; no merge joins others
+        self.joined = {p[i:i + 2].replace(SPACE, " ") for p in self.ids for i in range(len(p) - 1)}
+        self.unchecked: list[str] = []
 
     def encode_plain(self, text: str) -> list[int]:
         """Ids of a whole text through one agenda."""
@@ -80,7 +83,13 @@ class PieceEncoder(dict):
         return out
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.merge(word), "<u4").tobytes()
+        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.joined]
+        if cuts:
+            ids = b"".join([self[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)])])
+        else:
+            ids = array("I", self.merge(word)).tobytes()
+        if word[0] == " " and len(word) > 1:
+            self.unchecked.append(word)
         if len(word) <= LONGEST:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -89,7 +98,18 @@ class PieceEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` without begin and end, as bytes."""
-        return b"".join(map(self.__getitem__, self.words.findall(f" {text}"))) if text else b""
+        words = self.words.findall(f" {text}".replace(SPACE, " ")) if text else []
+        return b"".join(map(self.__getitem__, words))
+
+
+    def check(self) -> None:
+        """Compare the words encoded since the last check with the library,
+        which puts a space before each."""
+        words, self.unchecked = self.unchecked, []
+        for word, ids in zip(words, self.library.encode([w[1:] for w in words], num_threads=1)):
+            if array("I", ids).tobytes() != self[word]:
+                raise ValueError(f"the library encodes {word!r} differently")
+        self.unchecked = []
 
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -108,25 +128,20 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text",
 
     Returns ``doc`` (a struct of the columns ``keep``, by default all), ``ids``
     (little-endian unsigned 32-bit integers), ``n_tokens`` and ``decoded``. A null
-    or empty text is its begin and end. Each batch is encoded by the
-    sentencepiece library too; a difference is an error. The model file is read
-    on the driver and sent to the executors.
+    or empty text is its begin and end. A word that the sentencepiece library
+    encodes differently is an error. The model file is read on the driver and sent
+    to the executors.
     """
     docs.sparkSession.sparkContext.addFile(model_file)
     name = model_file.rsplit("/", 1)[-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name)
-        first, last = (np.array([i], "<u4").tobytes() for i in (encoder.library.bos_id(), encoder.library.eos_id()))
+        first, last = (array("I", [i]).tobytes() for i in (encoder.library.bos_id(), encoder.library.eos_id()))
         for batch in batches:
-            ids, decoded = [], []
-            for text in batch["text"]:
-                text = text.as_py() or ""
-                ids.append(first + encoder.encode(text) + last)
-                numbers = np.frombuffer(ids[-1], "<u4").tolist()
-                if numbers[1:-1] != encoder.library.encode(text):
-                    raise ValueError(f"the library encodes this text differently: {text[:200]!r}")
-                decoded.append(encoder.library.decode(numbers))
+            ids = [first + encoder.encode(text.as_py() or "") + last for text in batch["text"]]
+            encoder.check()
+            decoded = [encoder.library.decode(array("I", i).tolist()) for i in ids]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc"], pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64()),
                  pa.array(decoded, pa.string())], ["doc", "ids", "n_tokens", "decoded"])
