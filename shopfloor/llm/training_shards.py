@@ -1,9 +1,10 @@
 """Token ids on disk in training order.
 
 Documents become token sequences of one length. A keyed Feistel network permutes
-the numbers of all sequences, so each gets a slot in the training order without a
-global sort or shuffle table. Slots are split by range into shard files of fixed
-stride: a reader finds any slot by its offset and resumes where it stopped.
+the numbers of all sequences, so each knows its place in the training order as soon
+as it is made, and moves once. Ranges of places become shard files of fixed stride;
+a sequence's slot is its rank in the order. A reader finds any slot by file sizes
+and an offset, and resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -25,6 +26,11 @@ Encode = Callable[[str], list[int]]
 #: How a byte-level BPE vocabulary of this family cuts text before merging.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 ROUNDS = 6
+#: Tasks that can number sequences, and with it the numbers that are permuted.
+TASKS = 1_000_000
+NUMBERS = TASKS << 32
+#: Tokens that a task gathers before it cuts them into sequences.
+HELD = 1 << 20
 
 
 def rank_file_encoder(path: str) -> tuple[Callable[[], Encode], int]:
@@ -67,51 +73,57 @@ def permute(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
 
 
 def token_sequences(docs: DataFrame, make_encoder: Callable[[], Encode], end_id: int, length: int,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    key: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Texts of each partition, each closed by ``end_id``, cut into sequences of
     ``length`` tokens; the last one of a partition is filled up with ``end_id``.
 
-    Returns ``part``, ``number`` (from 0 in each part), ``n_tokens`` (without
-    the filling), ``doc_ids`` and ``tokens`` (little-endian, unsigned 16 bits).
+    Returns ``place`` (unique, less than ``NUMBERS``), ``n_tokens`` (without the
+    filling), ``doc_ids`` and ``tokens`` (little-endian, unsigned 16 bits).
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, number = make_encoder(), TaskContext.get().partitionId(), 0
+        encode, task, made = make_encoder(), TaskContext.get().partitionId(), 0
+        if task >= TASKS:
+            raise ValueError(f"more than {TASKS} partitions")
         held, owners = np.empty(0, "<u2"), []  # owners: id and end of each document in held
 
-        def cut(last: bool) -> pa.RecordBatch:
-            nonlocal held, owners, number
-            n = -(-len(held) // length) if last else len(held) // length
+        def cut(n: int) -> pa.RecordBatch:
+            """The first ``n`` sequences of what is held."""
+            nonlocal held, owners, made
             ends = np.array([e for _, e in owners], np.int64)
-            rows = []
-            for i in range(n):
-                first = np.searchsorted(ends, i * length, "right")
-                until = np.searchsorted(ends, (i + 1) * length, "left") + 1
-                tokens = held[i * length:(i + 1) * length]
-                filled = np.concatenate([tokens, np.full(length - len(tokens), end_id, "<u2")])
-                rows.append({"part": part, "number": number + i, "n_tokens": len(tokens),
-                             "doc_ids": [d for d, _ in owners[first:until]], "tokens": filled.tobytes()})
-            number += n
-            held = held[n * length:]
+            counts, ids, tokens = [], [], []
+            for at in range(0, n * length, length):
+                part = held[at:at + length]
+                first, until = np.searchsorted(ends, at, "right"), np.searchsorted(ends, at + length, "left") + 1
+                counts.append(len(part))
+                ids.append([d for d, _ in owners[first:until]])
+                tokens.append(part.tobytes() + end.tobytes() * (length - len(part)))
+            places = permute(np.arange(made, made + n) * TASKS + task, NUMBERS, key)
+            held, made = held[n * length:], made + n
             owners = [(d, e - n * length) for d, e in owners if e > n * length]
-            return pa.RecordBatch.from_pylist(rows, SEQUENCES)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(x, t) for x, t in zip((places, counts, ids, tokens), SEQUENCES.types)], schema=SEQUENCES)
 
+        end = np.array([end_id], "<u2")
+        pieces, at = [], 0
         for batch in batches:
-            pieces, at = [held], len(held)
             for doc, text in zip(batch["id"].to_pylist(), batch["text"]):
-                pieces.append(np.array([*encode(text.as_py() or ""), end_id], "<u2"))
-                at += len(pieces[-1])
+                pieces += [np.array(encode(text.as_py() or ""), "<u2"), end]
+                at += len(pieces[-2]) + 1
                 owners.append((doc, at))
-            held = np.concatenate(pieces)
-            yield cut(last=False)
-        yield cut(last=True)
+                if at >= HELD:
+                    held = np.concatenate([held, *pieces])
+                    yield cut(len(held) // length)
+                    pieces, at = [], len(held)
+        held = np.concatenate([held, *pieces])
+        yield cut(-(-len(held) // length))
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run, "part int, number long, n_tokens int, doc_ids array<long>, tokens binary")
+        run, "place long, n_tokens int, doc_ids array<long>, tokens binary")
 
 
-SEQUENCES = pa.schema([("part", pa.int32()), ("number", pa.int64()), ("n_tokens", pa.int32()),
-                       ("doc_ids", pa.list_(pa.int64())), ("tokens", pa.binary())])
+SEQUENCES = pa.schema([("place", pa.int64()), ("n_tokens", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+                       ("tokens", pa.binary())])
 
 
 def shard_name(shard: int) -> str:
@@ -119,83 +131,75 @@ def shard_name(shard: int) -> str:
 
 
 def write_training_shards(docs: DataFrame, folder: str, make_encoder: Callable[[], Encode],
-                          end_id: int, length: int = 1024, per_shard: int = 8192, key: int = 1,
+                          end_id: int, length: int = 1024, shard_bytes: int = 16 << 20, key: int = 1,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Tokenise ``docs`` and write them in permuted order under ``folder``,
-    which all executors share.
-
-    Shard file ``s`` holds slots ``s * per_shard`` and on, each ``2 * length``
-    bytes. Returns the index, also written under ``folder``: ``slot``, ``shard``,
-    ``byte_offset``, ``n_tokens`` and the ``doc_ids`` in the sequence. A null or
-    empty text is its end token alone; without documents there are no shards.
-    A file appears under its name when complete, so repeated tasks do no harm.
+    """Tokenise ``docs``, a table read from files, and write the sequences in
+    permuted order under ``folder``, which all executors share.
+
+    There is a shard file for each ``shard_bytes`` of text, with ``2 * length``
+    bytes for each sequence. Returns the index, also written under ``folder``:
+    ``slot``, ``shard``, ``byte_offset``, ``n_tokens`` and the ``doc_ids`` in the
+    sequence. A null or empty text is its end token alone; without documents
+    there are no shards. A file appears under its name when complete, so repeated
+    tasks do no harm.
     """
     if end_id >= 1 << 16:
         raise ValueError("token ids must fit 16 bits")
-    spark = docs.sparkSession
-    token_sequences(docs, make_encoder, end_id, length, id_col, text_col).write.option(
-        "compression", "zstd").parquet(f"{folder}/sequences")
-    sequences = spark.read.parquet(f"{folder}/sequences")
-    # one row for each task that wrote sequences
-    parts = sequences.groupBy("part").count()
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    first = parts.select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
-    n = sequences.count()
-
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slot = permute(batch["number"].to_numpy(), n, key)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(slot), pa.array((slot // per_shard).astype(np.int32)), *batch.columns[1:]],
-                ["slot", "shard", *batch.schema.names[1:]])
+    spark, stride = docs.sparkSession, 2 * length
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    shards = max(1, -(-size // shard_bytes))
+    width = -(-NUMBERS // shards)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
+        store.create_dir(root, recursive=True)
         own = f"{root}/.writing-{uuid.uuid4().hex}"
-        out, shard = None, 0
+        out, shard, at = None, 0, 0
         for batch in batches:
             if not batch.num_rows:
                 continue
             if out is None:
-                out, shard = store.open_output_stream(own), batch["shard"][0].as_py()
+                out, shard = store.open_output_stream(own), batch["place"][0].as_py() // width
             for tokens in batch["tokens"]:
                 out.write(tokens.as_buffer())
-            offset = pa.array(batch["slot"].to_numpy() % per_shard * 2 * length)
+            n = batch.num_rows
             yield pa.RecordBatch.from_arrays(
-                [batch["slot"], batch["shard"], offset, batch["n_tokens"], batch["doc_ids"]],
-                ["slot", "shard", "byte_offset", "n_tokens", "doc_ids"])
+                [pa.array(np.full(n, shard, np.int32)), pa.array(np.arange(at, at + n) * stride),
+                 batch["n_tokens"], batch["doc_ids"]], ["shard", "byte_offset", "n_tokens", "doc_ids"])
+            at += n
         if out is not None:
             out.close()
             store.move(own, f"{root}/{shard_name(shard)}")
 
-    numbered = sequences.join(first, "part").select(
-        (F.col("first") + F.col("number")).alias("number"), "n_tokens", "doc_ids", "tokens")
-    placed = numbered.mapInArrow(slots, "slot long, shard int, n_tokens int, doc_ids array<long>, tokens binary")
-    (placed.repartitionById(max(1, -(-n // per_shard)), F.col("shard")).sortWithinPartitions("slot")
-     .mapInArrow(write, "slot long, shard int, byte_offset long, n_tokens int, doc_ids array<long>")
+    (token_sequences(docs, make_encoder, end_id, length, key, id_col, text_col)
+     .repartitionById(shards, F.expr(f"cast(place div {width} as int)")).sortWithinPartitions("place")
+     .mapInArrow(write, "shard int, byte_offset long, n_tokens int, doc_ids array<long>")
      .write.parquet(f"{folder}/index"))
-    return spark.read.parquet(f"{folder}/index")
-
-
-def read_sequences(folder: str, start: int, count: int, length: int = 1024,
-                   per_shard: int = 8192) -> Iterator[np.ndarray]:
-    """Token sequences of slots ``start`` to ``start + count``, in order, as far
-    as there are any: what a training process reads, from any slot on."""
+    index = spark.read.parquet(f"{folder}/index")
+    # one row for each shard file
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    first = index.groupBy("shard").count().select(
+        "shard", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    return index.join(first, "shard").select(
+        (F.col("first") + F.expr(f"byte_offset div {stride}")).alias("slot"), "shard", "byte_offset", "n_tokens",
+        "doc_ids")
+
+
+def read_sequences(folder: str, start: int, length: int = 1024) -> Iterator[np.ndarray]:
+    """Token sequences from slot ``start`` on, in order: what a training process
+    reads, and how it resumes."""
     store, root = fs.FileSystem.from_uri(folder)
-    stride = 2 * length
-    slot, end = start, start + count
-    while slot < end:
-        name = f"{root}/{shard_name(slot // per_shard)}"
-        info = store.get_file_info(name)
-        if info.type == fs.FileType.NotFound or slot % per_shard * stride >= info.size:
-            return
-        with store.open_input_file(name) as shard:
-            shard.seek(slot % per_shard * stride)
-            while slot < end and (data := shard.read(stride)):
+    stride, skip = 2 * length, start
+    shards = [f for f in store.get_file_info(fs.FileSelector(root)) if f.base_name.startswith("shard-")]
+    for info in sorted(shards, key=lambda f: f.base_name):
+        if skip * stride >= info.size:
+            skip -= info.size // stride
+            continue
+        with store.open_input_file(info.path) as shard:
+            shard.seek(skip * stride)
+            while data := shard.read(stride):
                 yield np.frombuffer(data, "<u2")
-                slot += 1
-                if not slot % per_shard:
-                    break
+        skip = 0
 
 
 def tokenizer_file(name: str) -> str:
