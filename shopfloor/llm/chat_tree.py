@@ -44,8 +44,8 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 def formatted_turns(turns: DataFrame) -> DataFrame:
     """One row for each row of ``turns`` (``conv_id``, ``turn``, ``role``,
-    ``text``): its ``depth`` from 1, the formatted ``piece``, where in it the
-    learned text starts and ends, and ``node`` and ``parent``.
+    ``text``): its ``depth`` from 1, the formatted ``piece``, its ``length``, where in
+    it the learned text starts and ends, and ``node`` and ``parent``.
 
     Turns stand by number, null first, then by role and text; null roles and
     texts count as empty. A node is named by two hashes of all turns up to it.
@@ -64,6 +64,7 @@ def formatted_turns(turns: DataFrame) -> DataFrame:
             .withColumn("_head", head).withColumn("_body", body)
             .select("conv_id", "depth", "node", "parent",
                     F.concat("_head", "_body", F.lit(CLOSE)).alias("piece"),
+                    F.length(F.concat("_head", "_body", F.lit(CLOSE))).alias("length"),
                     F.when(learned, F.length("_head")).alias("learn_from"),
                     F.when(learned, F.length("_head") + F.length("_body")).alias("learn_to")))
 
@@ -80,8 +81,8 @@ def format_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     are equal throughout share all nodes. No turns give no rows.
     """
     rows = checkpointed(formatted_turns(turns))
-    nodes = rows.groupBy("node").agg(*(F.first(c).alias(c) for c in (
-        "parent", "depth", "piece", "learn_from", "learn_to")), F.length(F.first("piece")).alias("length"))
+    only = lambda *names: rows.groupBy("node").agg(*(F.first(c).alias(c) for c in names))
+    nodes = only("parent", "depth", "length")  # texts join when the layout is done
 
     # one branch for each distinct conversation, in the order of its path: that is depth-first
     path = F.transform(F.array_sort(F.collect_list(F.struct("depth", "node"))), lambda x: x["node"])
@@ -109,9 +110,8 @@ def format_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
             concat(done, array(struct(x.start as start, x.end as end)))))""")
     position = F.expr("aggregate(slice(_spans, 1, depth - 1), 0L, (n, x) -> n + x.end - x.start)")
     tree = starts.join(spans, "path").select(
-        "tree", "node", "parent", "depth", "piece", "start", position.alias("position"),
-        before.alias("attends"), "learn_from", "learn_to")
-    return tree, rows.select("conv_id", "depth", "node")
+        "tree", "node", "parent", "depth", "start", position.alias("position"), before.alias("attends"))
+    return tree.join(only("piece", "learn_from", "learn_to"), "node"), rows.select("conv_id", "depth", "node")
 
 
 def read_back(nodes: DataFrame, paths: DataFrame) -> DataFrame:
