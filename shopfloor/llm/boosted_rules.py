@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.llm.storage import carried, value_of
+
 SPACES, MARKS = b" \t\n\v\f\r", b"#*$%&|<>"
 CAPITALS = bytes(range(65, 91))
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
@@ -144,14 +146,13 @@ def document_counts(docs: DataFrame, text_col: str = "text", keep: list[str] | N
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = np.array([text_counts(t.as_py()) for t in batch["text"]],
+            counts = np.array([text_counts(t.as_py()) for t in value_of(batch, text_col).cast(pa.binary())],
                               np.int64).reshape(-1, len(COUNTS))
             scores = trees.scores(features(counts)) if trees else np.zeros(len(counts))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc"], *map(pa.array, counts.T.copy()), pa.array(scores)], ["doc", *COUNTS, "score"])
 
-    rows = docs.select(F.struct(*keep or docs.columns).alias("doc"),
-                       F.col(text_col).cast("binary").alias("text"))
+    rows = carried(docs, text_col, keep)
     numbers = ", ".join(f"{c} long" for c in COUNTS)
     return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, {numbers}, score double")
 

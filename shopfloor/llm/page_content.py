@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.llm.storage import carried, value_of
+
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset("""address article aside blockquote body button center dd details dialog div dl dt
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu
@@ -217,8 +219,8 @@ def extract(pages: DataFrame, model: TreeModel, html_col: str = "html",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(source.as_py(), model) for source in batch["html"]]
+            texts = [main_text(source.as_py(), model) for source in value_of(batch, html_col)]
             yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(texts, pa.string())], ["doc", "text"])
 
-    rows = pages.select(F.struct(*keep or pages.columns).alias("doc"), F.col(html_col).alias("html"))
+    rows = carried(pages, html_col, keep)
     return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, text string")

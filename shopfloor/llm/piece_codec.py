@@ -18,7 +18,8 @@ import pyarrow as pa
 import sentencepiece as sp
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from shopfloor.llm.storage import carried, value_of
 
 SPACE = "▁"
 #: Words remembered by a task, and characters in the longest one remembered.
@@ -139,13 +140,13 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text",
         encoder = _encoder(name)
         first, last = (array("I", [i]).tobytes() for i in (encoder.library.bos_id(), encoder.library.eos_id()))
         for batch in batches:
-            ids = [first + encoder.encode(text.as_py() or "") + last for text in batch["text"]]
+            ids = [first + encoder.encode(text.as_py() or "") + last for text in value_of(batch, text_col)]
             encoder.check()
             decoded = [encoder.library.decode(array("I", i).tolist()) for i in ids]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc"], pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64()),
                  pa.array(decoded, pa.string())], ["doc", "ids", "n_tokens", "decoded"])
 
-    rows = docs.select(F.struct(*keep or docs.columns).alias("doc"), F.col(text_col).alias("text"))
+    rows = carried(docs, text_col, keep)
     return rows.mapInArrow(
         run, f"doc {rows.schema['doc'].dataType.simpleString()}, ids binary, n_tokens long, decoded string")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopfloor.session import new_run_dir
 
@@ -23,3 +24,16 @@ def packed(data: bytes) -> bytes:
 def unpacked(data: bytes) -> bytes:
     size = int.from_bytes(data[:8], "little")
     return pa.decompress(data[8:], size, codec="zstd", asbytes=True) if size else b""
+
+
+def carried(docs: DataFrame, column: str, keep: list[str] | None = None) -> DataFrame:
+    """Rows for a function on Arrow batches that reads ``column`` and passes the
+    columns ``keep`` (by default all) on: as the struct ``doc``, and ``column``
+    beside it unless it is among them. ``value_of`` finds it either way."""
+    keep = keep or docs.columns
+    beside = [] if column in keep else [F.col(column)]
+    return docs.select(F.struct(*keep).alias("doc"), *beside)
+
+
+def value_of(batch: pa.RecordBatch, column: str) -> pa.Array:
+    return batch.column(1) if batch.num_columns > 1 else batch["doc"].field(column)
