@@ -23,7 +23,7 @@ LEAST_WEIGHT = 1e-6
 
 def letter_share(text: str) -> Column:
     """Quality weight of a text: the share of letters in its characters."""
-    return F.length(F.regexp_replace(text, r"[^\p{L}]+", "")) / F.length(text)
+    return F.try_divide(F.length(F.regexp_replace(text, r"[^\p{L}]+", "")), F.length(text))
 
 
 def source_targets(sizes: DataFrame, max_epochs: int = 3,
@@ -78,7 +78,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
              .withColumn("_bucket", F.floor(F.log("_key") * BUCKETS_PER_E))
              .join(targets.withColumnRenamed("source", "_name"), F.col("source").eqNullSafe(F.col("_name"))))
     summed = running_sum(keyed, "_source", "_bucket", F.struct("_key", "id", "size"), "size", "_upto")
-    epochs = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     fraction = F.col("target") - epochs * F.col("source_size")
     sampled = (F.col("_upto") - F.col("size") / 2 <= fraction) & (F.col("size") > 0)
     # a target that rounding leaves just above the limit must not add an epoch

@@ -45,7 +45,9 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Most pages that the potentials are counted on, chosen by a hash of their id.
 MAX_LABELLED = 5_000
-#: Share of each count that is spread evenly over all outcomes.
+#: Looks that tell where an article begins or ends; other nodes follow their parent.
+NAMED = frozenset(["article", "aside", "root"])
+#: Share of the looks' likelihood that is spread evenly over all looks.
 SPREAD = 0.01
 
 
@@ -135,18 +137,20 @@ def marked_content(page: Page) -> list[bool] | None:
 @dataclass(frozen=True)
 class TreeModel:
     """``looks[look]`` has the likelihoods of a look for (other, content) nodes,
-    ``steps[parent][child]`` the probability of a child's state."""
+    ``steps[named][parent][child]`` the probability of a child's state, by whether
+    its look is in ``NAMED``."""
 
     looks: dict[str, tuple[float, float]]
-    steps: tuple[tuple[float, float], tuple[float, float]]
+    steps: tuple[tuple[tuple[float, float], tuple[float, float]], ...]
 
     def marginals(self, page: Page) -> list[float]:
         """Probability of being content for every node, by exact inference."""
         n = len(page.looks)
         own = [self.looks.get(look, (1.0, 1.0)) for look in page.looks]
         up: list[tuple[float, float]] = [(1.0, 1.0)] * n
-        (oo, oc), (co, cc) = self.steps
+        steps = [self.steps[look in NAMED] for look in page.looks]
         for v in range(n - 1, -1, -1):
+            (oo, oc), (co, cc) = steps[v]
             o, c = own[v]
             to_o, to_c = oo * o + oc * c, co * o + cc * c
             up[v] = to_o, to_c
@@ -155,6 +159,7 @@ class TreeModel:
                 own[p] = o / (o + c), c / (o + c)
         found: list[tuple[float, float]] = []
         for v, p in enumerate(page.parents):
+            (oo, oc), (co, cc) = steps[v]
             if p < 0:
                 o, c = oo, oc
             else:  # the parent's belief without what this node told it
@@ -188,7 +193,7 @@ def fit(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", most:
     looks, steps, states = Counter(), Counter(), Counter()
     for r in rows:
         looks[r.look, r.content] += r.n
-        steps[r.above, r.content] += r.n
+        steps[r.look in NAMED, r.above, r.content] += r.n
         states[r.content] += r.n
     # without labelled pages, names alone decide
     looks.update({("aside", False): 1, ("article", True): 1})
@@ -196,13 +201,12 @@ def fit(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", most:
     names = {look for look, _ in looks}
     chance = lambda look, s: (1 - SPREAD) * looks[look, s] / states[s] + SPREAD / len(names)
 
-    def step(s: bool) -> tuple[float, float]:
-        total = steps[s, False] + steps[s, True]
-        same = steps[s, s] / total if total else 1.0
-        same = (1 - SPREAD) * same + SPREAD / 2
-        return (1 - same, same) if s else (same, 1 - same)
+    def step(named: bool, above: bool) -> tuple[float, float]:
+        other, content = (steps[named, above, s] + 1 for s in (False, True))
+        return other / (other + content), content / (other + content)
 
-    return TreeModel({k: (chance(k, False), chance(k, True)) for k in names}, (step(False), step(True)))
+    return TreeModel({k: (chance(k, False), chance(k, True)) for k in names},
+                     tuple((step(named, False), step(named, True)) for named in (False, True)))
 
 
 def main_text(source: str | None, model: TreeModel) -> str:

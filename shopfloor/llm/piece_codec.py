@@ -23,7 +23,7 @@ from shopfloor.llm.storage import carried, value_of
 
 SPACE = "▁"
 #: Words remembered by a task, and characters in the longest one remembered.
-REMEMBERED, LONGEST = 800_000, 64
+REMEMBERED, LONGEST = 400_000, 64
 
 
 class PieceEncoder(dict):
