@@ -1,31 +1,10 @@
-"""Join helpers that keep broadcasts behind a size check."""
+"""Joining results of one row."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is ever broadcast to every executor.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows``.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unhinted, so Spark plans a shuffled join for it (and adaptive execution
-    may still broadcast it if its runtime size turns out small).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def one_row(df: DataFrame) -> DataFrame:
-    """Broadcast a result that holds at most one row by construction
-    (a global aggregate or a ``limit(1)``)."""
-    return F.broadcast(df)
-
 
 def attach_one_row(df: DataFrame, one: DataFrame) -> DataFrame:
     """Append the columns of a result with at most one row to every row of

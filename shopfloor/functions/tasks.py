@@ -20,7 +20,7 @@ LINE_COLUMNS = ["product_id", "line", "quantity", "receipt_id"]
 def stock_fold(batches):
     """Sequential stock fold over lines sorted by product and sale position,
     with the product's starting stock in ``start``: a line is taken when it
-    fits the stock left, which then falls by it (a negative line raises it).
+    fits the stock left, which then falls by it; a negative line always raises it.
     One balance is carried across batches; nothing else is held."""
     current, left = None, None
     for pdf in batches:
@@ -28,7 +28,7 @@ def stock_fold(batches):
         for pid, start, q in zip(pdf["product_id"], pdf["start"], pdf["quantity"]):
             if pid != current:
                 current, left = pid, start
-            ok = q <= left
+            ok = q < 0 or q <= left
             if ok:
                 left = left - q
             accepted.append(ok)

@@ -16,13 +16,14 @@ it is taken, and only that bucket is scanned line by line for the first line
 that does not fit. That line is short, and the product's next round starts
 after it with the stock left at that point. Strict stock only falls, so few
 rounds settle every product, and no task ever holds more than one hour of one
-product's lines. Lines still open after ``max_rounds`` are finished by an
-exact sequential fold per product over sorted Arrow batches, which carries
+product's lines. In lenient admission, lines still open after a few rounds are
+finished by an exact sequential fold per product over sorted Arrow batches, which carries
 one balance per product and never holds a whole group in memory.
 """
 
 from __future__ import annotations
 
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -34,7 +35,6 @@ from shopfloor.functions.lineage import Materialize, checkpointed
 from shopfloor.operators.tax import LINE_KEY
 
 SALE_ORDER = ["ordered_at", "receipt_id", "line", "quantity"]
-STRICT_ROUNDS = 8
 LENIENT_ROUNDS = 3
 
 
@@ -77,7 +77,7 @@ def _may_fit(rem: DataFrame) -> DataFrame:
                               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     room = returns.select("product_id", "bucket", upto.alias("_room"))
     return rem.join(room, ["product_id", "bucket"]).filter(
-        F.col("quantity") <= F.col("left") + F.col("_room")).drop("_room")
+        (F.col("quantity") < 0) | (F.col("quantity") <= F.col("left") + F.col("_room"))).drop("_room")
 
 
 def _round(rem: DataFrame, lenient: bool, materialize: Materialize):
@@ -118,7 +118,7 @@ def _round(rem: DataFrame, lenient: bool, materialize: Materialize):
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     # Only the risky buckets are scanned row by row, so this stays lazy: it is
     # cheap to recompute from the written open lines and decisions.
-    over = (scan.filter(F.col("_csum") > F.col("left"))
+    over = (scan.filter((F.col("_csum") > F.col("left")) & (F.col("quantity") >= 0))
             .groupBy("product_id")
             .agg(F.min_by(F.struct(F.col("pos").alias("k"),
                                    (F.col("_csum") - F.col("quantity")).alias("used")),
@@ -141,17 +141,18 @@ def admit(lines: DataFrame, lenient: bool, max_rounds: int | None = None, bucket
     ``LINE_KEY``, ``ordered_at`` and the product's starting ``shelf_stock``.
     Strict callers pass no negative quantities.
 
-    ``max_rounds`` defaults to 8 for strict admission, where stock only falls
-    and rounds settle products quickly, and to 3 for lenient admission, where
-    returns refill the stock and a product that keeps running dry advances
-    one short line per round, so the exact fold takes over sooner."""
-    if max_rounds is None:
-        max_rounds = LENIENT_ROUNDS if lenient else STRICT_ROUNDS
+    Strict admission runs until every product is settled: stock only falls,
+    and each round rules out all lines of the refused size or more. Lenient
+    admission, where returns refill the stock and a product that keeps running
+    dry advances one short line per round, hands over to the exact fold after 3
+    rounds. ``max_rounds`` sets another limit for either."""
+    if max_rounds is None and lenient:
+        max_rounds = LENIENT_ROUNDS
     base = _with_order(lines, bucket).select(
         *LINE_KEY, "pos", "bucket", F.col("shelf_stock").alias("left"))
     rem = base
     accepted_parts = []
-    for _ in range(max_rounds):
+    for _ in count() if max_rounds is None else range(max_rounds):
         took, state = _round(rem, lenient, materialize)
         accepted_parts.append(took)
         if state.isEmpty():

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.columns import CHILLED_AISLE, FROZEN_AISLE, on_day, ts_lit
-from shopfloor.functions.dims import broadcast_bounded
 
 # Temperatures (degrees C) of chilled goods, both ends included; frozen goods are below 0.
 CHILLED_MIN = 0
@@ -18,8 +17,7 @@ CHILLED_MAX = 6
 def _placed(products: DataFrame, aisles: DataFrame) -> DataFrame:
     """Products with a temperature, joined to their (known) aisle's name in
     upper case, untrimmed. Aisles are a small fixed table and are broadcast."""
-    names = broadcast_bounded(
-        aisles.select(F.col("id").alias("aisle_id"), F.upper("description").alias("zone_name")))
+    names = aisles.select(F.col("id").alias("aisle_id"), F.upper("description").alias("zone_name"))
     return (products.select("barcode", "aisle_id", "temperature")
             .filter(F.col("temperature").isNotNull())
             .join(names, "aisle_id"))

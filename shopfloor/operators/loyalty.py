@@ -9,12 +9,12 @@ one max-plus scan (see :mod:`shopfloor.functions.scans`), spread over
 (member, day) tasks instead of one task per member.
 
 A receipt can be redeemed by more than one request; the later one sees the
-total the earlier one left. That couples members through shared receipts.
-It is solved as a fixed point: scan with the totals as stored, give each
-repeated receipt the total its previous redemption left, and scan again
-until no total changes. A redemption only depends on earlier ones, so each
-pass settles at least the earliest changed receipt; shared receipts are
-rare and two or three passes suffice.
+total the earlier one left, by the same rule with the sides exchanged: a
+redemption takes a total ``c`` to ``greatest(c - B, 0)``. So members and
+receipts are scanned in turn, each scan using what the other left before
+every event, until no total changes. An event only depends on earlier ones,
+so each pass settles at least the earliest one that is still wrong, and all
+redemptions of one receipt by different members in one pass.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.lineage import Materialize, checkpointed
-from shopfloor.functions.scans import max_plus_scan, previous_value
+from shopfloor.functions.scans import max_plus_scan
 from shopfloor.operators.checkout import requests_of
 
 
@@ -55,8 +55,7 @@ def _scan(events: DataFrame) -> DataFrame:
                          "balance_before", "balance_after")
 
 
-def settle(events: DataFrame, max_passes: int = 50,
-           materialize: Materialize = checkpointed) -> DataFrame:
+def settle(events: DataFrame, materialize: Materialize = checkpointed) -> DataFrame:
     """Run the ledger over ``events`` (one row per event: request_id,
     member_no, pos, day, start, kind 'accrue' or 'redeem', earn for accruals,
     receipt_id and cents0 for redemptions) until shared receipts settle.
@@ -66,23 +65,23 @@ def settle(events: DataFrame, max_passes: int = 50,
     """
     redeem = F.col("kind") == "redeem"
     base = materialize(events.withColumn("cents", F.col("cents0")))
-    for _ in range(max_passes):
+    while True:
         steps = base.withColumn("add", F.when(redeem, -F.col("cents")).otherwise(F.col("earn"))) \
             .withColumn("floor", F.when(redeem, F.lit(0).cast("long")))
         scanned = _scan(steps).withColumn(
             "cents_after",
             F.when(redeem, F.col("cents") - (F.col("balance_before") - F.col("balance_after"))))
-        # A repeated receipt starts from what its previous redemption left.
-        chained = previous_value(scanned, ["receipt_id", "kind"], "day", "pos", "cents_after",
-                                 "_prev_left")
-        redo = materialize(chained.withColumn(
-            "_next", F.when(redeem, F.coalesce(F.col("_prev_left"), F.col("cents0"))))
-            .drop("_prev_left"))
+        # The receipts' side: what each redemption finds, given the balances.
+        totals = max_plus_scan(
+            scanned.filter(redeem).withColumn("_less", -F.col("balance_before"))
+            .withColumn("_zero", F.lit(0).cast("long")),
+            "receipt_id", "day", "pos", "_less", "_zero", "cents0", "_next", "_left")
+        redo = materialize(totals.drop("_less", "_zero", "_left").unionByName(
+            scanned.filter(~redeem).withColumn("_next", F.lit(None).cast("long"))))
         changed = redo.filter(redeem & ~F.col("_next").eqNullSafe(F.col("cents")))
         if changed.isEmpty():
             return redo.withColumnRenamed("cents", "cents_before").drop("_next", "add", "floor")
-        base = materialize(redo.withColumn("cents", F.col("_next")).select(*base.columns))
-    raise RuntimeError("shared receipts did not settle")
+        base = redo.withColumn("cents", F.col("_next")).select(*base.columns)
 
 
 def _redemption_events(reqs: DataFrame) -> DataFrame:
@@ -112,21 +111,25 @@ def redeem_points(requests: DataFrame, receipts: DataFrame, members: DataFrame,
     statuses = (reqs.select("request_id", "reason").join(applied, "request_id", "left")
                 .select("request_id", F.coalesce("reason", "_st").alias("status"),
                         "total_after", "points_after"))
-    last_total = ledger.groupBy("receipt_id").agg(
-        F.max_by("cents_after", "pos").alias("_cents"))
-    new_receipts = (receipts.join(last_total.withColumnRenamed("receipt_id", "id"), "id", "left")
-                    .withColumn("total", F.when(F.col("_cents").isNotNull(),
-                                                (F.col("_cents").cast("decimal(16,0)")
-                                                 * F.lit("0.01").cast("decimal(2,2)"))
-                                                .cast("decimal(12,2)"))
-                                .otherwise(F.col("total")))
-                    .select(*receipts.columns))
-    last_points = ledger.groupBy("member_no").agg(
-        F.max_by("balance_after", "pos").alias("_points"))
-    new_members = (members.join(last_points, "member_no", "left")
-                   .withColumn("points", F.coalesce(F.col("_points"), F.col("points")))
-                   .select(*members.columns))
-    return Redemption(statuses, new_receipts, new_members)
+    return Redemption(statuses, receipts_left(receipts, ledger), members_left(members, ledger))
+
+
+def receipts_left(receipts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``receipts`` with the totals that the settled ``ledger`` leaves."""
+    last = (ledger.filter(F.col("kind") == "redeem").groupBy(F.col("receipt_id").alias("id"))
+            .agg(F.max_by("cents_after", "pos").alias("_cents")))
+    total = (F.col("_cents").cast("decimal(16,0)") * F.lit("0.01").cast("decimal(2,2)"))
+    return (receipts.join(last, "id", "left")
+            .withColumn("total", F.coalesce(total.cast("decimal(12,2)"), F.col("total")))
+            .select(*receipts.columns))
+
+
+def members_left(members: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``members`` with the points that the settled ``ledger`` leaves."""
+    last = ledger.groupBy("member_no").agg(F.max_by("balance_after", "pos").alias("_points"))
+    return (members.join(last, "member_no", "left")
+            .withColumn("points", F.coalesce(F.col("_points"), F.col("points")))
+            .select(*members.columns))
 
 
 def accrual_events(requests: DataFrame, totals: DataFrame, members: DataFrame) -> DataFrame:
@@ -146,14 +149,19 @@ def accrual_events(requests: DataFrame, totals: DataFrame, members: DataFrame) -
                     F.lit("accrue").alias("kind"), "earn"))
 
 
-def points_ledger(requests: DataFrame, receipts: DataFrame, totals: DataFrame,
-                  members: DataFrame, materialize: Materialize = checkpointed) -> DataFrame:
-    """Every applied accrual and redemption per member in time order with
-    the balance it left: ``member_no, request_id, requested_at, action,
-    points_change, balance_after``."""
+def settled_ledger(requests: DataFrame, receipts: DataFrame, totals: DataFrame,
+                   members: DataFrame, materialize: Materialize = checkpointed) -> DataFrame:
+    """Every applied accrual and redemption with what it found and left, as
+    :func:`settle` returns it."""
     reqs = redemption_requests(requests, receipts, members)
     events = _redemption_events(reqs).unionByName(accrual_events(requests, totals, members))
-    ledger = settle(materialize(events), materialize=materialize)
+    return settle(events, materialize=materialize)
+
+
+def points_ledger(ledger: DataFrame) -> DataFrame:
+    """Every event of the settled ``ledger`` with the balance it left:
+    ``member_no, request_id, requested_at, action, points_change,
+    balance_after``."""
     return ledger.select(
         "member_no", "request_id", F.col("pos.requested_at").alias("requested_at"),
         F.when(F.col("kind") == "redeem", F.lit("redeem_points"))

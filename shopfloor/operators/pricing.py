@@ -152,7 +152,7 @@ class Capture(NamedTuple):
 
 
 def capture_price_history(products: DataFrame, history: DataFrame, reqs: DataFrame,
-                          max_passes: int = 50, materialize=None) -> Capture:
+                          materialize=None) -> Capture:
     """Apply price changes per product in ``(requested_at, request_id)``
     order and log each superseded price, valid until one day before the
     change.
@@ -195,10 +195,11 @@ def capture_price_history(products: DataFrame, history: DataFrame, reqs: DataFra
     same_instant = Window.partitionBy("product_id", "requested_at").orderBy("request_id") \
         .rowsBetween(Window.unboundedPreceding, -1)
     price_set = F.struct(F.col("amount").alias("p"))
-    for _ in range(max_passes):
+    while True:
         last_in_day = F.last(F.when(F.col("_applied"), price_set), ignorenulls=True).over(in_day)
-        day_last = (live.filter("_applied").groupBy("product_id", "day")
-                    .agg(F.max_by(price_set, F.col("pos")).alias("_set")))
+        # a day without an applied call still carries the price of the days before
+        day_last = (live.groupBy("product_id", "day")
+                    .agg(F.max_by(price_set, F.when(F.col("_applied"), F.col("pos"))).alias("_set")))
         carry = day_last.select("product_id", "day",
                                 F.last("_set", ignorenulls=True).over(by_day).alias("_carry"))
         prev = F.coalesce(F.col("_prev_in_day"), F.col("_carry"))
@@ -216,8 +217,6 @@ def capture_price_history(products: DataFrame, history: DataFrame, reqs: DataFra
         if scored.filter(F.col("_next") != F.col("_applied")).isEmpty():
             break
         live = materialize(scored.withColumn("_applied", F.col("_next")).select(*cols))
-    else:
-        raise RuntimeError("price changes did not settle")
     logs = F.col("_applied") & F.col("_logs")
     done = scored.select(
         "request_id", "product_id",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,6 +131,15 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _orphans(tables: dict[str, DataFrame], child: str, ccol: str, parent: str,
+             pcol: str) -> DataFrame:
+    """Child values ``_v`` without a parent and their number of rows ``_n``.
+    Rows are counted per value first, so a hot value joins as one row."""
+    values = (tables[child].groupBy(F.col(ccol).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+              .filter(F.col("_v").isNotNull()))
+    return values.join(tables[parent].select(F.col(pcol).alias("_v")), "_v", "left_anti")
+
+
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """For each foreign key: child rows (repeats included) and distinct values that
     have no parent; a NULL child value passes."""
@@ -138,12 +147,9 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     for child, ccol, parent, pcol in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
-        values = tables[child].select(F.col(ccol).alias("_v")).filter(F.col("_v").isNotNull())
-        parents = tables[parent].select(F.col(pcol).alias("_v"))
-        orphans = values.join(parents, "_v", "left_anti")
-        parts.append(orphans.agg(
-            F.count(F.lit(1)).alias("orphan_rows"),
-            F.count_distinct("_v").alias("orphan_values"),
+        parts.append(_orphans(tables, child, ccol, parent, pcol).agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_rows"),
+            F.count(F.lit(1)).alias("orphan_values"),
         ).select(F.lit(f"{child}.{ccol}").alias("child"), "orphan_rows", "orphan_values"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -206,6 +212,44 @@ def check_type_bounds(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def quarantine(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every row that breaks a rule, once for each rule and reason:
+    ``table_name, rule, reason, row``."""
+    def listed(df: DataFrame, table: str, rule: str, reason) -> DataFrame:
+        return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                         reason.alias("reason"),
+                         F.to_json(F.struct(*tables[table].columns)).alias("row"))
+
+    def broken(table: str, rule: str, breaches: dict[str, Column]) -> DataFrame:
+        reasons = F.concat_ws(", ", *[F.when(bad, F.lit(why)) for why, bad in breaches.items()])
+        return listed(tables[table].withColumn("_why", reasons).filter("_why <> ''"), table, rule,
+                      F.col("_why"))
+
+    parts = [not_null_quarantine(t, df) for t, df in tables.items() if t in MANDATORY]
+    for table, keys in UNIQUE_KEYS.items():
+        for key in keys if table in tables else []:
+            shared = tables[table].dropna(subset=list(key)).groupBy(*key).count().filter("count > 1")
+            parts.append(listed(tables[table].join(shared, list(key), "left_semi"), table, "unique",
+                                F.lit(f"{','.join(key)} held by more than one row")))
+    for child, ccol, parent, pcol in FOREIGN_KEYS:
+        if child in tables and parent in tables:
+            lost = _orphans(tables, child, ccol, parent, pcol).select(F.col("_v").alias(ccol))
+            parts.append(listed(tables[child].join(lost, ccol, "left_semi"), child, "foreign_key",
+                                F.lit(f"{ccol} is not in {parent}")))
+    for table in dict.fromkeys(t for t, _ in NON_NEGATIVE if t in tables):
+        parts.append(broken(table, "non_negative", {
+            f"{c} below zero": F.col(c) < 0 for t, c in NON_NEGATIVE if t == table}))
+    for table in dict.fromkeys(t for t, *_ in TYPE_BOUNDS if t in tables):
+        parts.append(broken(table, "type_bounds", {
+            f"{c} over {n} {k}": _beyond(c, k, n) for t, c, k, n in TYPE_BOUNDS if t == table}))
+    parts.append(broken("payslips", "net_le_gross", {
+        "net pay above gross pay": F.col("net_pay") > F.col("gross_pay")}))
+    for table in ("employees", "members"):
+        parts.append(broken(table, "email", {"email fails the email rule": ~email_ok("email")}))
+    parts.append(broken("members", "points", {"negative points": F.col("points") < 0}))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """All rule families over all tables: ``table_name, rule, violations``,
     one row per table and family with a nonzero count."""

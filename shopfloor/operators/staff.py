@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.columns import in_year, title_profile, title_role, upper_key
-from shopfloor.functions.dims import broadcast_bounded
 from shopfloor.functions.lineage import checkpointed
 
 EMPLOYEE_COLUMNS = ["id", "dni", "name", "surname1", "surname2", "address", "postcode",
@@ -86,8 +85,8 @@ def apply_winner_bonus(payslips: DataFrame, winner: DataFrame, year: int,
 def accounts(employees: DataFrame, job_titles: DataFrame) -> DataFrame:
     """Accounts of employees holding a username, with the role and profile of
     their job title (NULL for titles without an account role)."""
-    titles = broadcast_bounded(job_titles.select(
-        F.col("id").alias("job_title_id"), F.upper("name").alias("_title")))
+    titles = job_titles.select(
+        F.col("id").alias("job_title_id"), F.upper("name").alias("_title"))
     return (employees.filter(F.col("username").isNotNull())
             .select(F.col("id").alias("employee_id"), "username", "job_title_id")
             .join(titles, "job_title_id", "left")
@@ -105,8 +104,8 @@ def set_all_locks(employees: DataFrame, job_titles: DataFrame, locked: bool = Tr
     has, and employees of unknown titles drop out of its inner join.
     """
     exempt_title = "DIRECTIVO" if as_written else "DIRECTOR"
-    titles = broadcast_bounded(job_titles.select(
-        F.col("id").alias("job_title_id"), F.upper("name").alias("_title")))
+    titles = job_titles.select(
+        F.col("id").alias("job_title_id"), F.upper("name").alias("_title"))
     accts = employees.filter(F.col("username").isNotNull()).select(
         F.col("id").alias("employee_id"), "job_title_id")
     joined = accts.join(titles, "job_title_id", "inner" if as_written else "left")
@@ -212,7 +211,7 @@ def patch_employees(employees: DataFrame, reqs: DataFrame) -> Patch:
 
 class Payroll(NamedTuple):
     statuses: DataFrame   # request_id, employee_id, status, issued_at, gross_pay, net_pay
-    payslips: DataFrame   # payslips with the paid rows appended
+    added: DataFrame      # the paid rows, to append to the payslips
 
 
 def pay_payroll(payslips: DataFrame, employees: DataFrame, reqs: DataFrame) -> Payroll:
@@ -248,7 +247,7 @@ def pay_payroll(payslips: DataFrame, employees: DataFrame, reqs: DataFrame) -> P
     paid = (statuses.filter(F.col("status") == "paid")
             .join(owners, "employee_id", "left")
             .select("issued_at", "net_pay", "employee_id", "gross_pay", "username"))
-    return Payroll(statuses, payslips.unionByName(paid.select(*payslips.columns)))
+    return Payroll(statuses, paid.select(*payslips.columns))
 
 
 class Assignments(NamedTuple):
@@ -319,7 +318,7 @@ def _name_segments(employees: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def assign_accounts(employees: DataFrame, job_titles: DataFrame, reqs: DataFrame,
-                    max_rounds: int = 50, materialize=None) -> AccountAssignment:
+                    materialize=None) -> AccountAssignment:
     """Store requested usernames in request order, refusing a name held by
     another employee at that moment; accounts get role and profile from the
     job title.
@@ -341,7 +340,7 @@ def assign_accounts(employees: DataFrame, job_titles: DataFrame, reqs: DataFrame
                .select("request_id", "employee_id", F.col("text_value").alias("username"),
                        pos.alias("pos")))
     accepted = matched
-    for _ in range(max_rounds):
+    while True:
         seg = _name_segments(employees, accepted).select(
             F.col("employee_id").alias("_holder"), F.col("username").alias("_u"),
             F.col("start").alias("_s"), F.col("end").alias("_e"))
@@ -356,8 +355,6 @@ def assign_accounts(employees: DataFrame, job_titles: DataFrame, reqs: DataFrame
         accepted = nxt
         if changed.isEmpty():
             break
-    else:
-        raise RuntimeError("username assignment did not settle")
     ok = accepted.select("request_id", F.lit("assigned").alias("_st"))
     statuses = (resolved.select("request_id", "employee_id", F.col("text_value").alias("username"),
                                 "match")
@@ -414,8 +411,8 @@ def create_employees(employees: DataFrame, job_titles: DataFrame, batch: DataFra
     ok = tagged.filter(F.col("reason").isNull()).select(*cols)
     created = assign_surrogate_keys(employees, ok, "id", [F.col("dni")]).select(*EMPLOYEE_COLUMNS)
     accts = accounts(created, job_titles)
-    titles = broadcast_bounded(job_titles.select(
-        F.col("id").alias("job_title_id"), F.upper("name").alias("_title")))
+    titles = job_titles.select(
+        F.col("id").alias("job_title_id"), F.upper("name").alias("_title"))
     roles = created.join(titles, "job_title_id", "left").select(
         "dni", "id", title_role(F.col("_title")).alias("role"))
     statuses = (tagged.select("dni", order, "reason")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.dims import attach_one_row, broadcast_bounded
+from shopfloor.functions.dims import attach_one_row
 
 LINE_KEY = ["product_id", "line", "quantity", "receipt_id"]
 
@@ -24,8 +24,8 @@ def product_vat(products: DataFrame, categories: DataFrame, vat_rates: DataFrame
     Categories and rates are small fixed tables, broadcast after a row-count
     check, so the product side is never shuffled.
     """
-    cats = broadcast_bounded(categories.select(F.col("id").alias("category_id"), "vat_code"))
-    rates = broadcast_bounded(vat_rates.select("vat_code", F.col("percentage").alias("vat_rate")))
+    cats = categories.select(F.col("id").alias("category_id"), "vat_code")
+    rates = vat_rates.select("vat_code", F.col("percentage").alias("vat_rate"))
     return (
         products.select("barcode", "category_id", "current_price")
         .join(cats, "category_id")
@@ -119,7 +119,7 @@ def vat_by_quarter_as_written(receipts: DataFrame, lines: DataFrame, products: D
     * The quarter is ``round(month / 3)``, mapping months 1..12 to
       0,1,1,1,2,2,2,3,3,3,4,4, i.e. ``(month + 1) div 3``.
     """
-    cats = broadcast_bounded(categories.select(F.col("id").alias("category_id"), "vat_code"))
+    cats = categories.select(F.col("id").alias("category_id"), "vat_code")
     product_side = (
         products.select("category_id", "current_price")
         .join(cats, "category_id")

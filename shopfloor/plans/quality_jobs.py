@@ -30,7 +30,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = reduce(DataFrame.unionByName,
                         [quality.not_null_quarantine(t, df) for t, df in tables.items()])
     return write_outputs(spark, run_folder(spark, "check_not_null", data_dir),
-                         {"counts": counts, "quarantine": quarantine}, "counts")
+                         {"counts": counts, "quarantine": quality.quarantine(tables)}, "counts")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,23 +66,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rule families in one run; writes the report and the violating
     rows (table, rule, reason, row) to quarantine."""
     tables = _tables(spark, data_dir)
-    s = Store(spark, data_dir)
-
-    def listed(df: DataFrame, table: str, rule: str, reason: str) -> DataFrame:
-        return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                         F.lit(reason).alias("reason"),
-                         F.to_json(F.struct(*df.columns)).alias("row"))
-
-    quarantine = reduce(DataFrame.unionByName, [
-        *[quality.not_null_quarantine(t, df) for t, df in tables.items()],
-        listed(quality.check_net_le_gross(s.payslips), "payslips", "net_le_gross",
-               "net pay above gross pay"),
-        listed(quality.check_email(s.employees, s.members), "employees_members", "email",
-               "email fails the email rule"),
-        listed(quality.check_points(s.members), "members", "points", "negative points"),
-    ])
     return write_outputs(spark, run_folder(spark, "quality_report", data_dir), {
-        "report": quality.quality_report(tables), "quarantine": quarantine}, "report")
+        "report": quality.quality_report(tables), "quarantine": quality.quarantine(tables)}, "report")
 
 
 def _is_text(table: str, col: str) -> bool:

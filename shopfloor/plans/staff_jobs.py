@@ -78,12 +78,12 @@ def patch_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pay_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record payslips from payroll requests; appends the paid rows to a new
-    payslip snapshot and returns every request's status."""
+    """Record payslips from payroll requests; writes the paid rows, to
+    append to the payslips, and returns every request's status."""
     s = Store(spark, data_dir)
     result = staff.pay_payroll(s.payslips, s.employees, requests_of(s.requests, "pay_payroll"))
     return write_outputs(spark, run_folder(spark, "pay_payroll", data_dir),
-                         {"statuses": result.statuses, "payslips": result.payslips},
+                         {"statuses": result.statuses, "payslips_added": result.added},
                          "statuses")
 
 

@@ -39,8 +39,8 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder that jobs write their result tables under.
 
     Taken from ``shopfloor.output.dir`` when set, else from the cluster's
-    ``spark.checkpoint.dir`` (a folder every executor can reach), else from
-    the SQL warehouse folder.
+    ``spark.checkpoint.dir`` (a folder every executor can reach). A local
+    session may have neither and takes the SQL warehouse folder.
     """
     root = spark.conf.get(OUTPUT_CONF, None)
     if not root:
@@ -48,6 +48,8 @@ def output_root(spark: SparkSession) -> str:
         if root:
             root = root.rstrip("/") + "/shopfloor"
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError(f"set {OUTPUT_CONF} or spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/shopfloor"
     return root.rstrip("/")
 

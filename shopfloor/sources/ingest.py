@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.functions.lineage import Materialize, checkpointed
 from shopfloor.sources.tables import SCHEMAS, check_schema, table_path
 
 # Columns each table must have filled before it is admitted by the ingest.
@@ -227,21 +228,24 @@ def read_evolving(spark: SparkSession, paths: list[str], schema: T.StructType) -
 # --- surrogate keys ---------------------------------------------------------
 
 def assign_surrogate_keys(existing: DataFrame, new: DataFrame, col: str,
-                          order: list[F.Column | str]) -> DataFrame:
+                          order: list[F.Column | str],
+                          materialize: Materialize = checkpointed) -> DataFrame:
     """Give ``new`` rows consecutive ids after the largest id in ``existing``,
     in ``order``.
 
     The global ordering uses ``zipWithIndex`` semantics without an
     unpartitioned window: rows are range-sorted, each partition is counted,
     and a partition's offset is the sum of the counts before it (one small
-    aggregate), so no single task ever holds all new rows.
+    aggregate), so no single task ever holds all new rows. The sorted rows are
+    written once with their partition number: sorting again, for other columns,
+    could cut the partitions elsewhere.
     """
     base = existing.agg(F.coalesce(F.max(col), F.lit(0)).alias("_base"))
-    sorted_new = new.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    sorted_new = sorted_new.withColumn(
+    parts = materialize(new.orderBy(*order).withColumn("_part", F.spark_partition_id()))
+    sorted_new = parts.withColumn(
         "_in_part", F.row_number().over(
             Window.partitionBy("_part").orderBy(*order)))
-    counts = sorted_new.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part", F.coalesce(F.sum("_n").over(
             Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),

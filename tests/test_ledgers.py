@@ -63,6 +63,14 @@ def test_lenient_returns_raise_stock(spark, rounds):
     assert result.products.first().shelf_stock == Decimal("2.000")
 
 
+def test_returns_raise_stock_that_is_below_zero(spark):
+    lines, receipts, products = _tables(spark, {1: "-5"}, [(1, "-3"), (1, "1"), (1, "-4"), (1, "2")])
+    result = admission.admit_sale_lines_lenient(lines, receipts, products)
+    shorts = [r.short for r in result.statuses.orderBy("receipt_id").collect()]
+    assert shorts == [False, True, False, False]
+    assert result.products.first().shelf_stock == Decimal("0.000")
+
+
 def _sequential_admission(data_dir, lenient):
     con = duckdb.connect()
     rows = con.sql(f"""

@@ -37,6 +37,8 @@ def _deliver(chunks, source: str, start: int) -> None:
     os.makedirs(source, exist_ok=True)
     for i, chunk in enumerate(chunks, start):
         pq.write_table(chunk, f"{source}/{i:04d}.parquet")
+        # files are taken by the time they were written, in milliseconds
+        os.utime(f"{source}/{i:04d}.parquet", (1.6e9 + i, 1.6e9 + i))
 
 
 def test_vat_stream_with_restart(spark, sf001):
