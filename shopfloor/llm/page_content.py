@@ -47,8 +47,9 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 MAX_LABELLED = 5_000
 #: Looks that tell where an article begins or ends; other nodes follow their parent.
 NAMED = frozenset(["article", "aside", "root"])
-#: Share of the looks' likelihood that is spread evenly over all looks.
-SPREAD = 0.01
+#: Share of the looks' likelihood that is spread evenly over all looks: what was never
+#: seen is unlikely, but other looks than the named ones must not outweigh a parent.
+SPREAD = {True: 0.01, False: 0.2}
 
 
 @dataclass
@@ -199,7 +200,10 @@ def fit(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", most:
     looks.update({("aside", False): 1, ("article", True): 1})
     states.update({False: 1, True: 1})
     names = {look for look, _ in looks}
-    chance = lambda look, s: (1 - SPREAD) * looks[look, s] / states[s] + SPREAD / len(names)
+
+    def chance(look: str, s: bool) -> float:
+        spread = SPREAD[look in NAMED]
+        return (1 - spread) * looks[look, s] / states[s] + spread / len(names)
 
     def step(named: bool, above: bool) -> tuple[float, float]:
         other, content = (steps[named, above, s] + 1 for s in (False, True))

@@ -24,6 +24,8 @@ from shopfloor.llm.storage import carried, value_of
 SPACE = "▁"
 #: Words remembered by a task, and characters in the longest one remembered.
 REMEMBERED, LONGEST = 400_000, 64
+#: New words that wait for the library at most.
+UNCHECKED = 20_000
 
 
 class PieceEncoder(dict):
@@ -45,7 +47,7 @@ class PieceEncoder(dict):
         self.words = re.compile(r".+" if crossing else r" *[^ ]+| +", re.S)
         #: characters that stand side by side in a piece; no merge joins others
         self.joined = {p[i:i + 2].replace(SPACE, " ") for p in self.ids for i in range(len(p) - 1)}
-        self.unchecked: list[str] = []
+        self.unchecked: list[tuple[str, bytes]] = []
 
     def encode_plain(self, text: str) -> list[int]:
         """Ids of a whole text through one agenda."""
@@ -90,10 +92,8 @@ class PieceEncoder(dict):
         else:
             ids = array("I", self.merge(word)).tobytes()
         if word[0] == " " and len(word) > 1:
-            self.unchecked.append(word)
-        if len(word) <= LONGEST:
-            if len(self) >= REMEMBERED:
-                self.clear()
+            self.unchecked.append((word, ids))
+        if len(word) <= LONGEST and len(self) < REMEMBERED:  # frequent words come early
             self[word] = ids
         return ids
 
@@ -106,9 +106,9 @@ class PieceEncoder(dict):
     def check(self) -> None:
         """Compare the words encoded since the last check with the library,
         which puts a space before each."""
-        words, self.unchecked = self.unchecked, []
-        for word, ids in zip(words, self.library.encode([w[1:] for w in words], num_threads=1)):
-            if array("I", ids).tobytes() != self[word]:
+        wanted = self.library.encode([word[1:] for word, _ in self.unchecked], num_threads=1)
+        for (word, ids), want in zip(self.unchecked, wanted):
+            if array("I", want).tobytes() != ids:
                 raise ValueError(f"the library encodes {word!r} differently")
         self.unchecked = []
 
@@ -140,9 +140,13 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text",
         encoder = _encoder(name)
         first, last = (array("I", [i]).tobytes() for i in (encoder.library.bos_id(), encoder.library.eos_id()))
         for batch in batches:
-            ids = [first + encoder.encode(text.as_py() or "") + last for text in value_of(batch, text_col)]
+            ids, decoded = [], []
+            for text in value_of(batch, text_col):
+                ids.append(first + encoder.encode(text.as_py() or "") + last)
+                decoded.append(encoder.library.decode(array("I", ids[-1]).tolist()))
+                if len(encoder.unchecked) >= UNCHECKED:
+                    encoder.check()
             encoder.check()
-            decoded = [encoder.library.decode(array("I", i).tolist()) for i in ids]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc"], pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64()),
                  pa.array(decoded, pa.string())], ["doc", "ids", "n_tokens", "decoded"])
