@@ -150,6 +150,7 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text",
             yield pa.RecordBatch.from_arrays(
                 [batch["doc"], pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64()),
                  pa.array(decoded, pa.string())], ["doc", "ids", "n_tokens", "decoded"])
+        encoder.clear()  # the worker may go on with other jobs
 
     rows = carried(docs, text_col, keep)
     return rows.mapInArrow(
