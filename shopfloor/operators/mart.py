@@ -28,8 +28,8 @@ def valued_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame, cat
     later = F.filter("_prices", lambda x: x["valid_until"] >= F.col("ordered_at"))
     price = F.coalesce(F.get(later, F.lit(0))["p"], F.col("current_price").cast("decimal(12,2)"))
     revenue = F.col("quantity") * F.col("price")
-    return (lines.select(*LINE_KEY).dropDuplicates(LINE_KEY)
-            .join(sold, "receipt_id").join(priced, "product_id")
+    return (lines.select(*LINE_KEY).join(sold, "receipt_id").dropDuplicates(LINE_KEY)
+            .join(priced, "product_id")
             .withColumn("price", price).drop("_prices", "current_price")
             .withColumn("revenue", revenue.cast("decimal(25,5)"))
             .withColumn("vat", (F.col("revenue") * F.col("percentage").cast("decimal(3,0)")

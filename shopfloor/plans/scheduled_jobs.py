@@ -75,8 +75,8 @@ def weekly_units(lines: DataFrame, receipts: DataFrame, runs: list[dt.datetime])
                            & (F.col("ordered_at") < ts_lit(runs[-1])))
            .select(F.col("id").alias("receipt_id"), run_of.alias("run_at"))
            .filter(F.col("run_at").isNotNull()))
-    return (lines.select(*LINE_KEY).dropDuplicates(LINE_KEY)
-            .join(rec, "receipt_id")
+    # lines of other dates leave before repeated ones are looked for
+    return (lines.select(*LINE_KEY).join(rec, "receipt_id").dropDuplicates(LINE_KEY)
             .groupBy("run_at", "product_id").agg(F.sum("quantity").alias("units")))
 
 
