@@ -61,13 +61,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, pointing the context at the
-    configured ``spark.checkpoint.dir`` when it has not been set yet."""
+    configured ``spark.checkpoint.dir`` when it has not been set yet, or to a
+    folder of the output location where that is unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        conf = f"{output_root(spark)}/checkpoints"
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir()
