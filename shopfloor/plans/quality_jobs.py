@@ -7,7 +7,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopfloor.functions.columns import EMAIL_PATTERN
 from shopfloor.operators import quality
