@@ -3,7 +3,10 @@
 Each block element of a page and each run of text is a node that is content or
 not. What a node looks like speaks for one or the other, and so does its parent:
 sum-product messages up and down the tree give every node's probability. Both
-kinds of potentials are counted on pages whose markup names the article.
+kinds of potentials are counted on pages whose markup names the article, by an
+element or by a class, id or role. They are counted a second time as if articles
+had no names: on pages that name none, the length of texts and their share of
+links decide.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,7 +36,7 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 ARTICLE = frozenset(["article", "main"])
 ASIDE = frozenset("aside button dialog footer form head header menu nav option search select".split())
 #: Words of class, id and role attributes that name the article, and what surrounds it.
-ARTICLE_WORDS = frozenset("article content entry post story".split())
+ARTICLE_WORDS = frozenset("article content entry main post story".split())
 ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies copyright disqus dialog footer form gdpr header legal masthead
     menu modal nav navbar navigation newsletter notice notices notification pagination popup privacy promo promoted
@@ -43,6 +46,9 @@ TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?>"[^"]*"|'[^']*'|[^>"'])*)>|<[/!?a-zA-Z][^>]*>""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Finds pages that may name an article, in Spark's regular expressions.
+NAMES_ARTICLE = (r"""(?i)<(article|main)[\s/>]|\s(class|id|role)\s*=\s*("[^">]*|'[^'>]*|[^\s"'>]*)"""
+                 rf"(?<![a-z0-9])({'|'.join(sorted(ARTICLE_WORDS))})(?![a-z0-9])")
 #: Most pages that the potentials are counted on, chosen by a hash of their id.
 MAX_LABELLED = 5_000
 #: Looks that tell where an article begins or ends; other nodes follow their parent.
@@ -50,6 +56,16 @@ NAMED = frozenset(["article", "aside", "root"])
 #: Share of the looks' likelihood that is spread evenly over all looks: what was never
 #: seen is unlikely, but other looks than the named ones must not outweigh a parent.
 SPREAD = {True: 0.01, False: 0.2}
+#: Nodes of ten typical pages by look, whether the parent is content, and whether they are.
+#: Counted beside the labelled pages, they stand in where there are none.
+TYPICAL = Counter({
+    ("root", False, False): 20, ("aside", False, False): 40, ("element", False, False): 100,
+    ("linked text 1", False, False): 80, ("linked text 2", False, False): 10,
+    ("plain text 1", False, False): 30, ("plain text 2", False, False): 10,
+    ("article", False, True): 10, ("element", True, True): 80, ("plain text 1", True, True): 10,
+    ("plain text 2", True, True): 40, ("plain text 3", True, True): 30})
+#: One page in so many without a named article has it in the body itself, among the rest.
+UNWRAPPED = 20
 
 
 @dataclass
@@ -63,6 +79,8 @@ class Page:
 
 
 def _element_look(tag: str, attributes: str) -> str:
+    if tag in ("html", "body"):  # their names describe the page, not a part of it
+        return "root"
     if tag in ASIDE:
         return "aside"
     words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[\W_]+", "".join(filter(None, m.groups())).lower())}
@@ -70,7 +88,7 @@ def _element_look(tag: str, attributes: str) -> str:
         return "aside"
     if tag in ARTICLE or words & ARTICLE_WORDS:
         return "article"
-    return "root" if tag in ("html", "body") else "element"
+    return "element"
 
 
 def parse(source: str | None) -> Page:
@@ -139,13 +157,16 @@ def marked_content(page: Page) -> list[bool] | None:
 class TreeModel:
     """``looks[look]`` has the likelihoods of a look for (other, content) nodes,
     ``steps[named][parent][child]`` the probability of a child's state, by whether
-    its look is in ``NAMED``."""
+    its look is in ``NAMED``. Pages without a named article go by ``unnamed``."""
 
     looks: dict[str, tuple[float, float]]
     steps: tuple[tuple[tuple[float, float], tuple[float, float]], ...]
+    unnamed: TreeModel | None = None
 
     def marginals(self, page: Page) -> list[float]:
         """Probability of being content for every node, by exact inference."""
+        if self.unnamed and "article" not in page.looks:
+            return self.unnamed.marginals(page)
         n = len(page.looks)
         own = [self.looks.get(look, (1.0, 1.0)) for look in page.looks]
         up: list[tuple[float, float]] = [(1.0, 1.0)] * n
@@ -172,7 +193,7 @@ class TreeModel:
 
 
 def fit(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", most: int = MAX_LABELLED) -> TreeModel:
-    """Count potentials on pages with an article element, at most ``most``."""
+    """Count potentials on pages that name their article, at most ``most``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,19 +207,26 @@ def fit(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", most:
                 [{"look": k, "above": a, "content": c, "n": n} for (k, a, c), n in seen.items()],
                 pa.schema([("look", pa.string()), ("above", pa.bool_()), ("content", pa.bool_()), ("n", pa.int64())]))
 
-    chosen = (pages.where(F.lower(html_col).rlike("<(article|main)[ >]")).select(id_col).distinct()
+    chosen = (pages.where(F.col(html_col).rlike(NAMES_ARTICLE)).select(id_col).distinct()
               .orderBy(F.xxhash64(id_col), id_col).limit(most))
     rows = (pages.join(F.broadcast(chosen), id_col, "left_semi").select(F.col(html_col).alias("html"))
             .mapInArrow(count, "look string, above boolean, content boolean, n long")
             .groupBy("look", "above", "content").agg(F.sum("n").alias("n")).collect())
+    seen = TYPICAL + Counter({(r.look, r.above, r.content): r.n for r in rows})
+    hidden: Counter[tuple[str, bool, bool]] = Counter()
+    for (look, above, content), n in seen.items():
+        hidden["element" if look == "article" else look, above, content] += n
+    return replace(_potentials(seen), unnamed=_potentials(
+        hidden + Counter({("root", False, True): -(-hidden["root", False, False] // UNWRAPPED)})))
+
+
+def _potentials(seen: Counter[tuple[str, bool, bool]]) -> TreeModel:
+    """The model of counted looks, by whether the parent and the node are content."""
     looks, steps, states = Counter(), Counter(), Counter()
-    for r in rows:
-        looks[r.look, r.content] += r.n
-        steps[r.look in NAMED, r.above, r.content] += r.n
-        states[r.content] += r.n
-    # without labelled pages, names alone decide
-    looks.update({("aside", False): 1, ("article", True): 1})
-    states.update({False: 1, True: 1})
+    for (look, above, content), n in seen.items():
+        looks[look, content] += n
+        steps[look in NAMED, above, content] += n
+        states[content] += n
     names = {look for look, _ in looks}
 
     def chance(look: str, s: bool) -> float:
@@ -223,7 +251,8 @@ def main_text(source: str | None, model: TreeModel) -> str:
 def extract(pages: DataFrame, model: TreeModel, html_col: str = "html",
             keep: list[str] | None = None) -> DataFrame:
     """``doc`` (a struct of the columns ``keep``, by default all) and the main
-    ``text`` of every row; null, empty and article-less pages have an empty one."""
+    ``text`` of every row; null and empty pages, and those without
+    anything like an article, have an empty one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

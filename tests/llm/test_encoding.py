@@ -160,3 +160,15 @@ def test_main_text(spark):
                           "Second line of the text, with a link, and more of it.")
     assert got[300] == got[301] == ""
 
+
+@pytest.mark.parametrize("wrapper", ["div", 'div class="content"', 'div id="main"', "div role=main"])
+def test_main_text_without_article_elements(spark, wrapper):
+    long = "<p>" + "This part of the text says more about cats and dogs than the others do. " * 5
+    pages = [PAGE.format(wrapper, i).replace("<p>Second", long + "<p>Second") for i in range(30)]
+    # a table of such pages alone, and one where other pages have the element
+    for others in [], [PAGE.format("article", i) for i in range(100)]:
+        table = spark.createDataFrame(list(enumerate(pages + others)), "page_id long, html string")
+        rows = page_content.extract(table, page_content.fit(table)).where("doc.page_id < 30").collect()
+        for r in rows:
+            lines = r.text.split("\n")
+            assert lines[0] == f"Cats & dogs {r.doc.page_id}" and len(lines) == 4 and lines[3].startswith("Second line")
