@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.lineage import checkpointed
 from shopfloor.functions.scans import running_sum
+from shopfloor.llm.storage import ROW, numbered
 from shopfloor.llm.words import word_count
 
 #: Key buckets for each factor e between keys: no bucket holds over a thousandth of a source.
@@ -64,35 +65,44 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     or non-positive weights count as the least weight. A null text has size 0;
     a null source is a source of its own; reruns take the same documents.
     """
+    return _copies(docs, F.monotonically_increasing_id(), id_col, source_col, text_col, quality, max_epochs,
+                   seed).drop("row")
+
+
+def _copies(docs: DataFrame, row: Column, id_col: str, source_col: str, text_col: str, quality: Column | None,
+            max_epochs: int = 3, seed: int = 7) -> DataFrame:
+    """``mix_sources`` with the number ``row`` of each row."""
     weight = F.greatest(F.coalesce(letter_share(text_col) if quality is None else quality, F.lit(0.0)),
                         F.lit(LEAST_WEIGHT))
     rows = checkpointed(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+        row.alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         word_count(text_col).alias("size"), weight.cast("double").alias("quality")))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes).withColumn(
         "_source", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())))
 
-    chance = (F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    # without an id, rows are drawn by their number
+    drawn = F.xxhash64(F.lit(seed), "id", F.when(F.col("id").isNull(), F.col("row")))
+    chance = (F.pmod(drawn, F.lit(1 << 52)) + 0.5) / float(1 << 52)
     keyed = (rows.withColumn("_key", -F.log(chance) / F.col("quality"))
              .withColumn("_bucket", F.floor(F.log("_key") * BUCKETS_PER_E))
              .join(targets.withColumnRenamed("source", "_name"), F.col("source").eqNullSafe(F.col("_name"))))
-    summed = running_sum(keyed, "_source", "_bucket", F.struct("_key", "id", "size"), "size", "_upto")
+    summed = running_sum(keyed, "_source", "_bucket", F.struct("_key", "id", "size", "row"), "size", "_upto")
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     fraction = F.col("target") - epochs * F.col("source_size")
     sampled = (F.col("_upto") - F.col("size") / 2 <= fraction) & (F.col("size") > 0)
     # a target that rounding leaves just above the limit must not add an epoch
     copies = F.least(epochs + sampled.cast("long"), F.lit(max_epochs))
     return (summed.withColumn("copies", copies.cast("long"))
-            .select("id", "source", "size", "source_size", "target", "copies",
+            .select("row", "id", "source", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
                     text_col: str = "text", quality: Column | None = None) -> DataFrame:
     """The mix itself: rows of ``docs`` as often as it takes them."""
-    copies = mix_sources(docs, id_col, source_col, text_col, quality).where("copies > 0").select(
-        F.col("id").alias("_mix_id"), "copies")
-    return (docs.join(copies, docs[id_col] == copies["_mix_id"])
-            .withColumn("_copy", F.explode(F.expr("sequence(1, copies)")))
-            .drop("_mix_id", "copies", "_copy"))
+    rows = numbered(docs)
+    copies = _copies(rows, F.col(ROW), id_col, source_col, text_col, quality).where("copies > 0").select(
+        F.col("row").alias(ROW), "copies")
+    return (rows.join(copies, ROW).withColumn("_copy", F.explode(F.expr("sequence(1, copies)")))
+            .select(*docs.columns))

@@ -16,11 +16,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.lineage import checkpointed
 from shopfloor.llm.components import connected_components
+from shopfloor.llm.storage import ROW, numbered
 from shopfloor.llm.words import lower_words
 
 HASH_SEED = 42
@@ -51,19 +52,21 @@ def fingerprint(text: bytes | None, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 shingle_words: int = 4) -> DataFrame:
-    """``id`` and ``simhash`` (the 64 bits as a signed long) of every document."""
+                 shingle_words: int = 4, row: Column | None = None) -> DataFrame:
+    """``row``, ``id`` and ``simhash`` (the 64 bits as a signed long) of every
+    document. Rows are numbered unless the column ``row`` does it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch["text"]),
                                 np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found.view(np.int64))],
-                                             ["id", "simhash"])
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["id"], pa.array(found.view(np.int64))],
+                                             ["row", "id", "simhash"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"),
+    return docs.select((F.monotonically_increasing_id() if row is None else row).alias("row"),
+                       F.col(id_col).cast("long").alias("id"),
                        F.col(text_col).cast("binary").alias("text")).mapInArrow(
-        run, "id long, simhash long")
+        run, "row long, id long, simhash long")
 
 
 def segments(max_distance: int) -> list[tuple[int, int]]:
@@ -142,30 +145,39 @@ def similar_fingerprints(classes: DataFrame, max_distance: int = 4) -> DataFrame
             .mapInArrow(run, "a long, b long"))
 
 
+def _grouped(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Add ``first`` to a saved table of fingerprints: the ``id`` and ``row`` of
+    the row that stands for the group, that of the smallest id. Null ids are last."""
+    classes = prints.groupBy("simhash").agg(
+        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")).withColumn(
+        "node", F.col("first.row"))
+    linked = connected_components(similar_fingerprints(classes, max_distance)).join(classes, "node")
+    groups = linked.groupBy("component").agg(F.min("first").alias("_first"))
+    named = classes.join(linked.join(groups, "component").select("simhash", "_first"), "simhash", "left").select(
+        "simhash", F.coalesce("_first", "first").alias("first"))
+    return prints.join(named, "simhash")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through
     others, by at most ``max_distance`` differing bits.
 
     Returns ``id``, ``simhash`` and ``component``, the smallest id of the group,
-    for every row. Texts that are null, empty or without words have the
-    fingerprint zero and are linked like any other; repeated ids keep a row
-    each; an empty table gives an empty result. Equal fingerprints are one
-    class, so copies never meet in pairs.
+    for every row; it is null where the whole group has no ids. Texts that are
+    null, empty or without words have the fingerprint zero and are linked like any
+    other; repeated ids keep a row each; an empty table gives an empty result.
+    Equal fingerprints are one class, so copies never meet in pairs.
     """
     prints = checkpointed(fingerprints(docs, id_col, text_col, shingle_words))
-    classes = prints.groupBy("simhash").agg(F.min("id").alias("node"))
-    found = connected_components(similar_fingerprints(classes, max_distance))
-    # a class is named by its smallest id, so the smallest class of a component is its smallest id
-    named = classes.join(found, "node", "left").select(
-        "simhash", F.coalesce("component", "node").alias("component"))
-    return prints.join(named, "simhash").select("id", "simhash", "component")
+    return _grouped(prints, max_distance).select("id", "simhash", F.col("first.id").alias("component"))
 
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, for each group of
+    """``docs`` with one row, of the smallest id, for each group of
     near-duplicates. Columns stay as they are."""
-    kept = near_duplicates(docs, id_col, text_col, shingle_words, max_distance).where(
-        "id = component").select(F.col("id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs[id_col] == kept["_kept_id"], "left_semi")
+    rows = numbered(docs)
+    prints = checkpointed(fingerprints(rows, id_col, text_col, shingle_words, F.col(ROW)))
+    kept = _grouped(prints, max_distance).where("row = first.row").select(F.col("row").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from shopfloor.session import new_run_dir
 
+#: Column of row numbers.
+ROW = "_row"
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as compressed Parquet to the session's shared folder and
@@ -17,6 +20,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(f"{path}/table")
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` written with a unique number ``ROW`` for every row, which tells
+    rows apart whose columns are all equal or null."""
+    return written(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered_rows")
+
+
 def packed(data: bytes) -> bytes:
     return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 

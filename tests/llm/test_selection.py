@@ -58,6 +58,22 @@ def test_simhash_groups_equal_brute_force(spark):
     assert 10 < len(kept) < len(texts) - 10
 
 
+def test_repeated_rows_and_null_ids_count_as_rows(spark):
+    rng = random.Random(8)
+    texts = [" ".join(_words(rng, 60)) for _ in range(12)]
+    rows = [(i, t, "en", "a", 0) for i, t in enumerate(texts[:6])] * 3  # whole rows, three times
+    rows += [(None, t, "en", "a", 0) for t in texts[6:]] + [(None, texts[6], "en", "a", 0), (None, texts[0], "en", "a", 0)]
+    rows += [(1, texts[11], "en", "a", 0)]  # another text under an id in use
+    docs = spark.createDataFrame(rows, DOCS)
+    assert simhash.near_duplicates(docs).count() == len(rows)
+    kept = simhash.keep_first(docs)
+    got = Counter((r.doc_id, r.text) for r in kept.collect())
+    assert got == Counter([*enumerate(texts[:6]), *((None, t) for t in texts[6:11]), (1, texts[11])])
+    # one source is taken once as a whole, repeated rows too
+    assert Counter(r.text for r in mixing.mixed_documents(kept).collect()) == Counter(texts)
+    assert Counter(r.text for r in mixing.mixed_documents(docs).collect()) == Counter(r[1] for r in rows)
+
+
 @pytest.mark.parametrize("distance", [0, 3, 4, 7])
 def test_close_fingerprints_share_a_signature(spark, distance):
     rng = random.Random(distance)
