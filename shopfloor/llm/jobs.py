@@ -85,21 +85,22 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
              " formatted_chars long")
 
 
-def _trusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ngram_quality.trusted_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+def _perplexity(spark: SparkSession, docs: DataFrame, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    return ngram_quality.classify(docs, _table(spark, data_dir, "documents"), keep=keep, good=good)
 
 
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of each document under a model of those labelled good, the
     threshold of its language, and whether it is kept."""
     docs = _table(spark, data_dir, "documents")
-    return ngram_quality.classify(docs, _trusted(spark, data_dir), keep=["doc_id", "lang"]).select(
+    return _perplexity(spark, docs, data_dir, ["doc_id", "lang"]).select(
         "doc.*", "n_chars", "perplexity", "threshold", "kept")
 
 
 def perplexity_filter(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Rows of ``docs`` that the perplexity classifier keeps."""
-    return ngram_quality.classify(docs, _trusted(spark, data_dir)).where("kept").select("doc.*")
+    return _perplexity(spark, docs, data_dir).where("kept").select("doc.*")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

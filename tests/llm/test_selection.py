@@ -154,6 +154,17 @@ def test_perplexity_tells_noise_from_text(spark):
     assert len(rows) == 382 and len(kept & set(range(300))) >= 295 and not kept & set(range(300, 382))
 
 
+def test_rare_languages_keep_their_clean_texts(spark):
+    rng = random.Random(9)
+    common = [" ".join(_words(rng, 60)) for _ in range(400)]
+    rare = [" ".join(_words(rng, 60, "etaoinshrdlucmfwypvbg")) for _ in range(120)]
+    langs = ["en"] * 400 + ["xx"] * 120
+    docs = _docs(spark, common + rare, langs=langs)
+    for n in (1, 2, 3, 5):  # trusted texts of the rare language
+        rows = ngram_quality.classify(docs, docs.where(f"doc_id < {400 + n}")).where("doc.lang = 'xx'").collect()
+        assert sum(r.kept for r in rows) >= 114
+
+
 def test_character_model_is_a_distribution(spark):
     model = ngram_quality.fit(_docs(spark, ["abcabcabd", "bca", None, ""]))
     p = np.exp(ngram_quality.log_probabilities(model)).reshape(-1, ngram_quality.SYMBOLS)
