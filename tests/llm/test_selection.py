@@ -165,6 +165,14 @@ def test_rare_languages_keep_their_clean_texts(spark):
         assert sum(r.kept for r in rows) >= 114
 
 
+def test_threshold_is_the_quantile(spark):
+    rng = random.Random(10)
+    texts = [" ".join(_words(rng, 40)) for _ in range(3000)]
+    docs = _docs(spark, texts)
+    rows = ngram_quality.classify(docs.where("doc_id >= 1500"), docs.where("doc_id < 1500"), quantile=0.9).collect()
+    assert 0.05 < sum(not r.kept for r in rows) / len(rows) < 0.16
+
+
 def test_character_model_is_a_distribution(spark):
     model = ngram_quality.fit(_docs(spark, ["abcabcabd", "bca", None, ""]))
     p = np.exp(ngram_quality.log_probabilities(model)).reshape(-1, ngram_quality.SYMBOLS)
