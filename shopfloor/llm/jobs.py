@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm import (
-    boosted_rules, chat_tree, maxent_lm, mixing, neighbours, ngram_quality, page_content,
-    piece_codec, simhash, training_shards,
+    boosted_rules, chat_tree, maxent_lm, mixing, neighbours, ngram_quality, page_content, periodic_runs,
+    piece_codec, simhash, toxic_passages, training_shards, turn_repair,
 )
 from shopfloor.plans.outputs import run_folder
 
@@ -132,3 +132,61 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages")
     return page_content.extract(pages, page_content.fit(pages), keep=["page_id", "url"]).select(
         "doc.*", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Probability that each document is toxic, with its toxic passages, learned from
+    three quarters of the labels."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    lexicon = toxic_passages.fit(docs, _table(spark, data_dir, "labels"), ~held_out)
+    return toxic_passages.score_texts(docs, lexicon, keep=["doc_id"]).select(
+        "doc.doc_id", "score", "passages").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "passages")
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired turns for each ``conv_id``
+    of ``conversations``, also those that have no ``turns``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conv, digest = None, None
+        for batch in batches:
+            done = []
+            for of, role, text in zip(*(batch[c].to_pylist() for c in ("conv_id", "role", "text"))):
+                if digest is None or of != conv:
+                    done += [(conv, digest.hexdigest())] if digest else []
+                    conv, digest = of, hashlib.sha256()
+                else:
+                    digest.update(b"\n")
+                digest.update(f"{role}:{text}".encode())
+            yield pa.RecordBatch.from_arrays([pa.array([d[0] for d in done], pa.int64()), pa.array([d[1] for d in done], pa.string())],
+                                             ["conv_id", "sha"])
+        if digest:
+            yield pa.RecordBatch.from_pylist([{"conv_id": conv, "sha": digest.hexdigest()}],
+                                             pa.schema({"conv_id": pa.int64(), "sha": pa.string()}.items()))
+
+    repaired = turn_repair.repair(turns)
+    digests = (repaired.turns.where("edit <> 'D'").repartition("conv_id")
+               .sortWithinPartitions("conv_id", "piece", "place", "step").select("conv_id", "role", "text")
+               .mapInArrow(run, "conv_id long, sha string"))
+    same = lambda other: F.col("conv_id").eqNullSafe(F.col(other))
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return (conversations.select("conv_id").distinct()
+            .join(repaired.conversations.withColumnRenamed("conv_id", "_found"), same("_found"), "left")
+            .join(digests.withColumnRenamed("conv_id", "_hashed"), same("_hashed"), "left")
+            .select("conv_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts), F.coalesce("audit", F.lit("")).alias("audit"),
+                    F.coalesce("sha", F.lit(hashlib.sha256().hexdigest())).alias("repaired_sha256")))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of runs, the longest run and digests of all runs and of the text
+    without its repetitions, for each of ``docs``."""
+    found = periodic_runs.find_runs(docs, keep=["doc_id"], digest=True)
+    longest = F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], b["length"] - a["length"]).when(
+        a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"]).cast("int"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("_longest", F.get(longest, F.lit(0))).select(
+        "doc.doc_id", F.size("runs").cast("long").alias("n_runs"), "_longest.start", "_longest.length", "_longest.period",
+        F.floor(1000 * F.col("_longest.length") / F.col("_longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.col("collapsed").alias("collapsed_sha256"))
