@@ -13,6 +13,8 @@ from shopfloor.sources.ingest import (
 )
 from shopfloor.sources.tables import SCHEMAS, STORE_TABLES, Store
 
+#: Fields of the exported product catalogue, in order.
+CATALOGUE = ["barcode", "description", "stock", "shelf_stock", "current_price"]
 VIEW_NAMES = ("v_vat_product", "v_sales", "v_vat_quarter", "v_max_discount")
 
 
@@ -84,6 +86,21 @@ def load_locale_text(spark: SparkSession, data_dir: str, text_path: str) -> Data
                          {"rows": parsed.rows, "rejects": parsed.rejects}, "rows")
 
 
+def load_product_catalogue(spark: SparkSession, data_dir: str, text_path: str) -> DataFrame:
+    """Load the product catalogue from the Spanish-locale text files at ``text_path``,
+    whose quoted descriptions may hold line breaks; writes the typed rows and the
+    rejected records, returns the rows."""
+    from pyspark.sql import types as T
+
+    from shopfloor.plans.outputs import write_outputs
+    from shopfloor.sources.quoted_text import cut_records, parse_records, read_lines
+
+    schema = T.StructType([SCHEMAS["products"][c] for c in CATALOGUE])
+    parsed = parse_records(cut_records(read_lines(spark, text_path)), schema)
+    return write_outputs(spark, run_folder(spark, "product_catalogue", data_dir),
+                         {"rows": parsed.rows, "rejects": parsed.rejects}, "rows")
+
+
 def append_receipts(spark: SparkSession, data_dir: str, target: DataFrame,
                     batch: DataFrame) -> DataFrame:
     """Append a receipt batch to a receipt table, refusing ids already there
