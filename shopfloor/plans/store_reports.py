@@ -9,8 +9,9 @@ SQL over the tables registered as views under their own names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopfloor.operators import coldchain, pricing, shelf, sketches, staff
+from shopfloor.operators import coldchain, price_ranges, pricing, shelf, sketches, staff
 from shopfloor.plans.outputs import run_folder, shared_table, write
 from shopfloor.sources.tables import Store
 
@@ -65,6 +66,27 @@ def price_stats(spark: SparkSession, data_dir: str, start: str = STATS_FROM,
     return pricing.price_stats(Store(spark, data_dir).price_history, start, end)
 
 
+def prices_before_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every requested price change, the range and mean of the product's prices in
+    the year before it, to tell slips from real changes."""
+    s = Store(spark, data_dir)
+    calls = s.requests.where("action = 'set_price'").dropDuplicates(["request_id"]).select(
+        "request_id", "product_id", (F.col("requested_at") - F.expr("INTERVAL 365 DAYS")).alias("start"),
+        F.col("requested_at").alias("end"))
+    return price_ranges.price_stats_of_requests(calls, s.price_history)
+
+
+PRICES_BEFORE_CHANGES_SQL = """
+WITH c AS (SELECT request_id, any_value(product_id) AS product_id, any_value(requested_at) AS asked_at
+           FROM requests WHERE action = 'set_price' GROUP BY request_id),
+h AS (SELECT DISTINCT product_id, valid_until, price FROM price_history)
+SELECT request_id, c.product_id, min(price) AS min_price, max(price) AS max_price,
+       CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) AS avg_price, count(price) AS prices
+FROM c LEFT JOIN h ON c.product_id = h.product_id AND valid_until BETWEEN asked_at - INTERVAL 365 DAY AND asked_at
+GROUP BY ALL
+"""
+
+
 def price_stats_as_written(spark: SparkSession, data_dir: str, start: str = STATS_FROM,
                            end: str = STATS_TO) -> DataFrame:
     return pricing.price_stats_as_written(Store(spark, data_dir).price_history, start, end)
