@@ -17,24 +17,69 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LINE_COLUMNS = ["product_id", "line", "quantity", "receipt_id"]
 
 
-def stock_fold(batches):
-    """Sequential stock fold over lines sorted by product and sale position,
-    with the product's starting stock in ``start``: a line is taken when it
-    fits the stock left, which then falls by it; a negative line always raises it.
-    One balance is carried across batches; nothing else is held."""
-    current, left = None, None
+#: Stands for "any amount"; stock is counted in thousandths.
+NO_LIMIT = 1 << 62
+
+
+def _folded(pdf, state):
+    """Fold stock over lines sorted by product, slice and sale position, going on from
+    ``state``: the slice in progress as product, slice, first stock, stock left, and
+    how far less or more first stock leaves all decisions as they are. Returns the
+    slices that ended, the new state and whether each line was taken."""
+    ended, taken = [], []
+    for product, part, start, units in zip(*(pdf[c].tolist() for c in ("product_id", "slice", "start", "units"))):
+        if state is None or (state[0], state[1]) != (product, part):
+            ended += [state] if state else []
+            state = [product, part, start, start, NO_LIMIT, NO_LIMIT]
+        left = state[3]
+        fits = units < 0 or units <= left
+        if not fits:
+            state[5] = min(state[5], units - left)
+        else:
+            state[3] = left - units
+            if units >= 0:
+                state[4] = min(state[4], left - units)
+        taken.append(fits)
+    return ended, state, taken
+
+
+def fold_slices(batches):
+    """Fold stock over each slice of a product's lines, from the stock in ``start``: a
+    line is taken when it fits the stock left, which then falls by it; a negative line
+    always raises it. One row for each slice: the stock it leaves (``end``), and by
+    how much ``start`` may be lower (``down``) or higher (less than ``up``) without
+    another decision."""
+    import pandas as pd
+
+    names = ["product_id", "slice", "start", "end", "down", "up"]
+    state = None
+    for pdf in batches:
+        ended, state, _ = _folded(pdf, state)
+        yield pd.DataFrame(ended, columns=names)
+    yield pd.DataFrame([state] if state else [], columns=names)
+
+
+def take_lines(batches):
+    """The lines that the same fold takes."""
+    state = None
     for pdf in batches:
-        accepted = []
-        for pid, start, q in zip(pdf["product_id"], pdf["start"], pdf["quantity"]):
-            if pid != current:
-                current, left = pid, start
-            ok = q < 0 or q <= left
-            if ok:
-                left = left - q
-            accepted.append(ok)
-        out = pdf[LINE_COLUMNS].copy()
-        out["accepted"] = accepted
-        yield out
+        _, state, taken = _folded(pdf, state)
+        yield pdf.loc[taken, LINE_COLUMNS]
+
+
+def carry_stock(pdf):
+    """Carry a product's stock through its slices in order. A slice that was folded
+    from another stock leaves as much more or less if its decisions stay the same;
+    otherwise it is ``stale`` and has to be folded again from the new ``start``."""
+    pdf = pdf.sort_values("slice")
+    starts, stale, left = [], [], int(pdf["stock"].iloc[0])
+    for start, end, down, up in zip(*(pdf[c].tolist() for c in ("start", "end", "down", "up"))):
+        more = left - start
+        same = -down <= more < up
+        starts.append(left)
+        stale.append(not same)
+        left = end + more if same else end
+    return pdf[["product_id", "slice"]].assign(start=starts, stale=stale)
 
 
 def _apply_price_changes(rows, state):

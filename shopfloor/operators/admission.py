@@ -17,8 +17,8 @@ that does not fit. That line is short, and the product's next round starts
 after it with the stock left at that point. Strict stock only falls, so few
 rounds settle every product, and no task ever holds more than one hour of one
 product's lines. In lenient admission, lines still open after a few rounds are
-finished by an exact sequential fold per product over sorted Arrow batches, which carries
-one balance per product and never holds a whole group in memory.
+finished by an exact fold over slices of each product's lines, which run at the
+same time from a guessed stock and are put right where the guess matters.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopfloor.functions.tasks import stock_fold
 from shopfloor.functions.lineage import Materialize, checkpointed
+from shopfloor.functions.tasks import carry_stock, fold_slices, take_lines
 from shopfloor.operators.tax import LINE_KEY
 
 SALE_ORDER = ["ordered_at", "receipt_id", "line", "quantity"]
@@ -55,15 +55,38 @@ def _with_order(df: DataFrame, bucket: str) -> DataFrame:
         "bucket", F.date_trunc(bucket, "ordered_at"))
 
 
-def _fold_rest(rest: DataFrame) -> DataFrame:
-    """Exact fold for the lines left after the rounds: one balance per
-    product carried across sorted Arrow batches (Decimal arithmetic)."""
-    schema = T.StructType([*[rest.schema[c] for c in LINE_KEY],
-                           T.StructField("accepted", T.BooleanType())])
-    ordered = (rest.repartition("product_id")
-               .sortWithinPartitions("product_id", "pos")
-               .select(*LINE_KEY, F.col("left").alias("start")))
-    return ordered.mapInPandas(stock_fold, schema).filter("accepted").select(*LINE_KEY)
+def _fold_rest(rest: DataFrame, materialize: Materialize) -> DataFrame:
+    """Exact fold for the lines left after the rounds, spread over tasks.
+
+    Lines are sorted into slices of equal size, so those of one product may fill
+    many. All slices are folded at once, the later ones of a product as if nothing was
+    left. The stock is then carried through them, and only slices in which it changes
+    a decision are folded again. Each pass settles at least one more slice of every
+    product; as a rule few passes settle all.
+    """
+    thousandths = lambda c: F.coalesce((F.col(c) * 1000).cast("long"), F.lit(0))
+    lines = materialize(
+        rest.select(*LINE_KEY, "pos", thousandths("quantity").alias("units"), thousandths("left").alias("stock"))
+        .repartitionByRange("product_id", "pos").withColumn("slice", F.spark_partition_id()))
+    slices = lines.groupBy("product_id", "slice").agg(F.max("stock").alias("stock"))
+    first = F.row_number().over(Window.partitionBy("product_id").orderBy("slice")) == 1
+    slices = materialize(slices.withColumn("start", F.when(first, F.col("stock")).otherwise(F.lit(0))))
+
+    def sorted_from(starts: DataFrame) -> DataFrame:
+        return (lines.join(starts.select("product_id", "slice", "start"), ["product_id", "slice"])
+                .repartition("product_id", "slice").sortWithinPartitions("product_id", "slice", "pos")
+                .select(*LINE_KEY, "slice", "units", "start"))
+
+    keys, todo, folded = ["product_id", "slice"], slices, None
+    while True:
+        again = sorted_from(todo).mapInPandas(
+            fold_slices, "product_id long, slice int, start long, end long, down long, up long")
+        folded = materialize(again if folded is None else folded.join(todo, keys, "left_anti").unionByName(again))
+        carried = materialize(folded.join(slices.select(*keys, "stock"), keys).groupBy("product_id").applyInPandas(
+            carry_stock, "product_id long, slice int, start long, stale boolean"))
+        todo = carried.filter("stale")
+        if todo.isEmpty():
+            return sorted_from(carried).mapInPandas(take_lines, T.StructType([rest.schema[c] for c in LINE_KEY]))
 
 
 def _may_fit(rem: DataFrame) -> DataFrame:
@@ -165,7 +188,7 @@ def admit(lines: DataFrame, lenient: bool, max_rounds: int | None = None, bucket
     else:
         # Lines that can never fit stay short without passing through the fold.
         rest = _may_fit(rem) if lenient else rem
-        accepted_parts.append(materialize(_fold_rest(rest)))
+        accepted_parts.append(materialize(_fold_rest(rest, materialize)))
     out = accepted_parts[0]
     for part in accepted_parts[1:]:
         out = out.unionByName(part)

@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shopfloor.functions.lineage import checkpointed
 from shopfloor.functions.scans import max_plus_scan, running_sum
 from shopfloor.operators import admission, loyalty, pricing, staff
 from shopfloor.sources.tables import SCHEMAS
@@ -111,6 +112,34 @@ def test_admission_equals_sequential_model(spark, odd_dir, lenient, rounds):
     assert got == _sequential_admission(odd_dir, lenient)
 
 
+def test_one_product_in_many_slices(spark):
+    """A product that keeps running dry is folded in several tasks with the result of
+    a sequential fold. Quantities are made up; fractions keep a remainder on the shelf."""
+    rng = random.Random(1)
+    quantities = [rng.choice(["0.137", "1.5", "2.25", "-3", "4", "-0.001"]) for _ in range(2000)]
+    lines, receipts, products = _tables(spark, {1: "20.5"}, [(1, q) for q in quantities])
+    slices = []
+
+    def materialize(df):
+        done = checkpointed(df)
+        if "slice" in done.columns and "pos" in done.columns:
+            slices.append(done.select("slice").distinct().count())
+        return done
+
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        result = admission.admit_sale_lines_lenient(lines, receipts, products, materialize=materialize)
+        shorts = [r.short for r in result.statuses.orderBy("receipt_id").collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    left, want = Decimal("20.5"), []
+    for q in map(Decimal, quantities):
+        want.append(not (q < 0 or q <= left))
+        left -= 0 if want[-1] else q
+    assert shorts == want and result.products.first().shelf_stock == left and slices == [8]
+
+
 def test_stock_never_negative_and_conserved(spark, sf001):
     s = {n: spark.read.schema(SCHEMAS[n]).parquet(f"{sf001}/{n}.parquet")
          for n in ("receipt_lines", "receipts", "products")}
