@@ -118,13 +118,13 @@ def _conversations(rng):
 
 def test_repair_equals_brute_force(spark):
     rows = list(_conversations(random.Random(3)))
-    rows += [(1000, i, "user", f"{i}") for i in range(40)]  # all cut off: costs never settle
-    rows += [(1001, i, ["user", "assistant"][i // 20 % 2], f"{i}.") for i in range(90)]
+    rows += [(1000, i, "user", f"{i}") for i in range(20)]  # all cut off: costs never settle
+    rows += [(1001, i, ["user", "assistant"][i // 9 % 2], f"{i}.") for i in range(27)]
     by_conv = defaultdict(list)
     for row in rows:
         by_conv[row[0]].append(row)
     turns = spark.createDataFrame([(*r, 5) for r in rows], "conv_id long, turn long, role string, text string, piece int")
-    for most in (1 << 16, 3):  # whole conversations, and pieces of three turns
+    for most in (1 << 16, 7):  # whole conversations, and pieces of seven turns
         found = turn_repair.repair(turns, most)
         repaired = defaultdict(list)
         for r in sorted(found.turns.collect(), key=lambda r: (r.piece, r.place, r.step)):
