@@ -30,6 +30,8 @@ BLOCKS = frozenset("""address article aside blockquote body button center dd det
 #: Elements without content, and those whose content is not page text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = "script|style|title|template|noscript|textarea|iframe|object|svg|math|canvas|audio|video"
+#: These hold nothing if their tag ends in a slash.
+EMPTY = r"""<(?:svg|math|object|canvas|audio|video)(?=[\s/])(?>"[^"]*"|'[^']*'|[^>"'])*(?<=/)>"""
 #: An open element of the second kind ends where one of the first begins.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "option": {"option"},
           "td": {"td", "th"}, "th": {"td", "th"}, "tbody": {"thead", "tr", "td", "th"}}
@@ -43,7 +45,7 @@ ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts alert banner brea
     promotion recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored
     subscribe toolbar widget widgets""".split())
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|{EMPTY}|<({HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?>"[^"]*"|'[^']*'|[^>"'])*)>|<[/!?a-zA-Z][^>]*>""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Finds pages that may name an article, in Spark's regular expressions.
@@ -139,9 +141,24 @@ def parse(source: str | None) -> Page:
             tags.append(tag)
     run.append(source[at:])
     end_run()
+    _set_cards_aside(page)
     return page
 
 
+def _set_cards_aside(page: Page) -> None:
+    """Articles in sidebars and reader comments are no articles. Since a form or
+    the like may also hold the whole page, those with the fewest such nodes above
+    them stay."""
+    above: list[int] = []
+    for parent in page.parents:
+        above.append(above[parent] + (page.looks[parent] == "aside") if parent >= 0 else 0)
+    articles = [v for v, look in enumerate(page.looks) if look == "article"]
+    least = min((above[v] for v in articles), default=0)
+    for v in articles:
+        if above[v] > least:
+            page.looks[v] = "aside"
+
+
 def marked_content(page: Page) -> list[bool] | None:
     """Which nodes lie in an article by the page's own markup; ``None`` if it
     has no article."""
