@@ -52,6 +52,8 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
             k: int) -> list[tuple[int, int, float]]:
     """``(query, id, cosine)`` of the ``k`` nearest rows found for each query,
     besides the query's own; equal cosines go to smaller ids."""
+    # powers of two change no cosine, but keep squares from vanishing or overflowing
+    vectors, queries = (np.ldexp(v, -np.frexp(np.abs(v).max(axis=1, keepdims=True))[1]) for v in (vectors, queries))
     length = lambda v: np.sqrt((v * v).sum(axis=1))
     norms, query_norms = length(vectors), length(queries)
     directions = np.random.default_rng(0).standard_normal((vectors.shape[1], PROJECTIONS))
@@ -73,7 +75,8 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
             rows = rows[ids[rows] != own]
             cosines = (vectors[rows] * query).sum(axis=1) / (norms[rows] * norm)
             best_ids, best = np.concatenate([best_ids, ids[rows]]), np.concatenate([best, cosines])
-            first = np.lexsort((best_ids, -best))[:k]
+            first = np.lexsort((best_ids, -best))
+            first = first[np.sort(np.unique(best_ids[first], return_index=True)[1])[:k]]  # an id counts once
             best_ids, best = best_ids[first], best[first]
         found += zip([int(own)] * len(best), best_ids.tolist(), best.tolist())
     return found
@@ -86,7 +89,8 @@ def search(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vecto
     Returns ``query``, ``rank`` from 1, ``id`` and ``score``, the cosine in
     double precision. Rows with the query's own id don't count. Null and zero
     vectors and those with null or infinite components take no part; vectors
-    meet only those of their own length. Blocks of vectors are searched by
+    meet only those of their own length. Rows that share an id count once, with the
+    larger cosine. Blocks of vectors are searched by
     blocks of queries, so no task holds more than one of each; copies spread over
     blocks. The best of each block are merged.
     """
@@ -117,5 +121,5 @@ def search(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vecto
     found = left.groupBy("d", "b", "q").cogroup(right.groupBy("d", "b", "q")).applyInArrow(
         compare, "query long, id long, score double")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (found.groupBy("query", "id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query", "rank", "id", "score"))
