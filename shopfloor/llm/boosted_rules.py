@@ -162,7 +162,7 @@ def fit(docs: DataFrame, labels: DataFrame, text_col: str = "text", most: int =
     table of their counts, at most ``most`` rows of numbers, comes to the driver."""
     known = (labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    counts = document_counts(docs.join(F.broadcast(known), "doc_id"), text_col, ["doc_id", "quality"])
+    counts = document_counts(docs.select("doc_id", text_col).join(F.broadcast(known), "doc_id"), text_col, ["doc_id", "quality"])
     rows = counts.select("doc.doc_id", "doc.quality", *COUNTS).toPandas().sort_values(["doc_id", *COUNTS])
     return fit_trees(features(rows[list(COUNTS)].to_numpy()), rows["quality"].to_numpy(float))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.lineage import checkpointed
 from shopfloor.functions.scans import running_sum
-from shopfloor.llm.storage import ROW, numbered
+from shopfloor.llm.storage import free_name, numbered
 from shopfloor.llm.words import word_count
 
 #: Key buckets for each factor e between keys: no bucket holds over a thousandth of a source.
@@ -101,8 +101,8 @@ def _copies(docs: DataFrame, row: Column, id_col: str, source_col: str, text_col
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
                     text_col: str = "text", quality: Column | None = None) -> DataFrame:
     """The mix itself: rows of ``docs`` as often as it takes them."""
-    rows = numbered(docs)
-    copies = _copies(rows, F.col(ROW), id_col, source_col, text_col, quality).where("copies > 0").select(
-        F.col("row").alias(ROW), "copies")
-    return (rows.join(copies, ROW).withColumn("_copy", F.explode(F.expr("sequence(1, copies)")))
-            .select(*docs.columns))
+    row = free_name(docs)
+    rows = numbered(docs, row)
+    copies = _copies(rows, F.col(row), id_col, source_col, text_col, quality).where("copies > 0").select(
+        F.col("row").alias(row), F.explode(F.expr("sequence(1, copies)"))).select(row)
+    return rows.join(copies, row).select(*docs.columns)

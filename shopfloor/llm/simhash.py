@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.lineage import checkpointed
 from shopfloor.llm.components import connected_components
-from shopfloor.llm.storage import ROW, numbered
+from shopfloor.llm.storage import free_name, numbered
 from shopfloor.llm.words import lower_words
 
 HASH_SEED = 42
@@ -177,7 +177,8 @@ def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """``docs`` with one row, of the smallest id, for each group of
     near-duplicates. Columns stay as they are."""
-    rows = numbered(docs)
-    prints = checkpointed(fingerprints(rows, id_col, text_col, shingle_words, F.col(ROW)))
-    kept = _grouped(prints, max_distance).where("row = first.row").select(F.col("row").alias(ROW))
-    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
+    row = free_name(docs)
+    rows = numbered(docs, row)
+    prints = checkpointed(fingerprints(rows, id_col, text_col, shingle_words, F.col(row)))
+    kept = _grouped(prints, max_distance).where("row = first.row").select(F.col("row").alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)

@@ -20,10 +20,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(f"{path}/table")
 
 
-def numbered(df: DataFrame) -> DataFrame:
-    """``df`` written with a unique number ``ROW`` for every row, which tells
+def free_name(df: DataFrame, name: str = ROW) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def numbered(df: DataFrame, row: str = ROW) -> DataFrame:
+    """``df`` written with a unique number ``row`` for every row, which tells
     rows apart whose columns are all equal or null."""
-    return written(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered_rows")
+    return written(df.withColumn(row, F.monotonically_increasing_id()), "numbered_rows")
 
 
 def packed(data: bytes) -> bytes:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from shopfloor.llm import chat_tree, jobs, maxent_lm, neighbours, page_content, piece_codec, training_shards
@@ -80,6 +81,37 @@ def test_text_scores(spark):
     assert sum(r.score for r in out) > 0.7 * sum(r.base_score for r in out)
 
 
+def test_gradient_steps_equal_plain_loops():
+    rng = np.random.default_rng(3)
+    rows, target = rng.integers(0, 4, (3, 50)).astype(np.uint16), rng.integers(0, maxent_lm.CLASSES, 50)
+    base = rng.standard_normal(maxent_lm.CLASSES).astype(np.float32)
+    weights, seen = np.zeros((3, 4, maxent_lm.CLASSES), np.float32), np.zeros((3, 4), np.float32)
+    slow = np.zeros(weights.shape)
+    for epoch in (1, 2):
+        maxent_lm.learn(weights, seen, base, rows, target)
+        slope = np.zeros(slow.shape)
+        for t in range(50):
+            x = np.exp(base + sum(slow[f, rows[f, t]] for f in range(3)))
+            for f in range(3):
+                slope[f, rows[f, t]] += x / x.sum() - np.eye(maxent_lm.CLASSES)[target[t]]
+        times = np.stack([np.bincount(r, minlength=4) for r in rows]) * epoch
+        slow -= maxent_lm.RATE * slope / np.sqrt(np.maximum(times, 1))[:, :, None]
+        assert np.allclose(weights, slow, atol=1e-4)
+
+
+def test_slices_hold_every_token_once(spark):
+    texts = [" ".join(f"w{i * j % 50}" for j in range(i)) for i in range(60)]
+    blocks = maxent_lm.token_blocks(_table(spark, texts), F.col("doc_id") % 7 == 2)
+    totals = maxent_lm.word_entries(blocks).groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
+    classes = maxent_lm.word_classes(totals)
+    found = maxent_lm.contexts(blocks, classes, 5, most=20).collect()
+    assert len({r.slice for r in found}) == 5 and max(r.parts for r in found) > 1
+    assert sum(len(r.rows) for r in found) == 6 * sum(len(t.split()) + 1 for t in texts)
+    end = xxhash.xxh64_intdigest(maxent_lm.END)
+    _, rows = maxent_lm.context_rows(np.array([5, 6, end, 5, 6, end], np.uint64), np.array([3, 3]), 4)
+    assert (rows[:, :3] == rows[:, 3:]).all()  # equal texts choose equal rows
+
+
 def test_scores_without_texts_to_learn_from(spark):
     rows = maxent_lm.score_texts(_table(spark, ["a b"]), F.lit(True)).collect()
     assert [(r.n_tokens, r.n_known, r.train_tokens) for r in rows] == [(3, 0, 0)]
@@ -141,6 +173,14 @@ def test_nearest_vectors(spark):
     assert neighbours.search(few, few.limit(1)).count() == 2
 
 
+def test_repeated_and_tiny_vectors(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [3e-170, 4e-170]), (1, [3e-170, 4e-170]), (2, [1e200, 0.0]), (3, [0.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.search(table, table.where("vec_id = 0"), k=3).orderBy("rank").collect()
+    assert [(r.id, r.score) for r in got] == [(2, 1.0), (1, pytest.approx(0.6)), (3, 0.0)]
+    assert neighbours.search(table.where("false"), table).isEmpty()
+
+
 PAGE = """<!doctype html><title>T</title><style>p{{}}</style><script>x="</p>"</script><nav><a href=/>Home</a></nav>
 <div class="ad">Buy this now</div><{0}><h1>Cats &amp; dogs {1}</h1><p>One   <b>long</b> line,<br>that goes on for a while &eacute; and on.
 <p>Second line of the text, with <a href=x>a link</a>, and more of it.</{0}><footer>&copy; someone</footer>"""
@@ -161,6 +201,19 @@ def test_main_text(spark):
     assert got[300] == got[301] == ""
 
 
+@pytest.mark.parametrize("extra", [
+    "<svg/>", '<svg class="a>b" />', "<video src=x />", "<aside><article><h2>Other news</h2><p>A card about something else.</article></aside>",
+    "<section id=comments><article><p>What a nice text, I read it twice and liked it.</article></section>"])
+def test_main_text_beside_cards_and_empty_elements(spark, extra):
+    pages = [PAGE.format("article", i) for i in range(20)]
+    pages += [p.replace("<p>Second", extra + "<p>Second") for p in pages] + [p.replace("<footer>", extra + "<footer>") for p in pages]
+    pages += [f"<form action=/>{p}</form>" for p in pages]
+    table = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    for r in page_content.extract(table, page_content.fit(table)).collect():
+        assert r.text == (f"Cats & dogs {r.doc.page_id % 20}\nOne long line, that goes on for a while é and on.\n"
+                          "Second line of the text, with a link, and more of it.")
+
+
 @pytest.mark.parametrize("wrapper", ["div", 'div class="content"', 'div id="main"', "div role=main"])
 def test_main_text_without_article_elements(spark, wrapper):
     long = "<p>" + "This part of the text says more about cats and dogs than the others do. " * 5

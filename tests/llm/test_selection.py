@@ -173,13 +173,78 @@ def test_threshold_is_the_quantile(spark):
     assert 0.05 < sum(not r.kept for r in rows) / len(rows) < 0.16
 
 
-def test_character_model_is_a_distribution(spark):
-    model = ngram_quality.fit(_docs(spark, ["abcabcabd", "bca", None, ""]))
-    p = np.exp(ngram_quality.log_probabilities(model)).reshape(-1, ngram_quality.SYMBOLS)
-    assert np.allclose(p.sum(axis=1), 1, atol=1e-4)
-    at = {c: i for i, c in enumerate(model.alphabet)}
-    context = (at["c"] * ngram_quality.SYMBOLS + at["a"]) * ngram_quality.SYMBOLS + at["b"]
-    assert p[context].argmax() == at["c"]
+def _slow_character_model(texts):
+    """P(character | three before it), with counts in dictionaries."""
+    counts = [Counter(("\n\n\n" + t)[i:i + 4] for t in texts for i in range(len(t)))]
+    for _ in range(3):
+        counts.append(Counter(gram[1:] for gram in counts[-1]))
+    cuts = []
+    for table in counts:
+        n = [max(1, sum(c == i for c in table.values())) for i in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        cuts.append([min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.01), most) for i, most in ((1, 0.95), (2, 1.9), (3, 2.85))])
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(counts[3]) + 1)
+        table, cut = counts[4 - len(gram)], cuts[4 - len(gram)]
+        after = [c for g, c in table.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        n = table[gram]
+        rest = sum(cut[min(c, 3) - 1] for c in after)
+        return (n - (cut[min(n, 3) - 1] if n else 0) + rest * chance(gram[1:])) / sum(after)
+
+    return chance
+
+
+def test_character_model_equals_slow_version(spark):
+    texts = ["abcabcabd", "bca", "привет, мир", "今天天气很好 😀", "aaaa"]
+    model, slow = ngram_quality.fit(_docs(spark, [*texts, None, ""])), _slow_character_model(texts)
+    chars = sorted({c for t in texts for c in t})
+    for context in ("abc", "\n\n\n", "\n\na", "xyz", "xab", "天天气", "ри?"):
+        grams = [context + c for c in [*chars, "Z"]]
+        got = np.exp([model.score(ngram_quality.ngram_codes(ngram_quality.symbols(g)))[0] for g in grams])
+        assert np.allclose(got, [slow(g) for g in grams], rtol=1e-4)
+        assert got.sum() == pytest.approx(1, abs=1e-4)
+    scored = ngram_quality.log_likelihood(_docs(spark, ["abd", "", None, "好Z"]), model).orderBy("doc.doc_id").collect()
+    want = [sum(np.log(slow(("\n\n\n" + t)[i:i + 4])) for i in range(len(t))) for t in ("abd", "", "", "好Z")]
+    assert [r.log_p for r in scored] == pytest.approx(want, rel=1e-4)
+
+
+@pytest.mark.parametrize("letters", ["абвгдежзиклмнопрст", "的一是不了人我在有他这中大来上国"])
+def test_all_scripts_are_judged(spark, letters):
+    rng = random.Random(12)
+    order = {c: rng.sample(letters, 4) for c in letters}
+
+    def text():
+        chars = [rng.choice(letters)]
+        while len(chars) < 300:
+            chars.append(rng.choice(order[chars[-1]]))
+        return "".join(chars)
+
+    good = [text() for _ in range(200)]
+    noise = ["".join(rng.sample(t, len(t))) for t in good[:40]]  # the same characters, out of order
+    english = [" ".join(_words(rng, 60)) for _ in range(200)]
+    docs = _docs(spark, good + english + noise, langs=["xx"] * 200 + ["en"] * 200 + ["xx"] * 40)
+    kept = {r.doc.doc_id for r in ngram_quality.classify(docs, docs.where("doc_id % 2 = 0 and doc_id < 400")).where("kept").collect()}
+    assert len(kept & set(range(400))) >= 390 and not kept & set(range(400, 440))
+
+
+def test_columns_with_names_used_inside(spark):
+    rng = random.Random(13)
+    docs = _docs(spark, [" ".join(_words(rng, 80)) for _ in range(60)] + [None, ""])
+    for name in ("copies", "quality", "_row", "_ROW_", "_copy", "_lang", "doc", "n", "row", "size", "key", "score", "kept", "n_words"):
+        docs = docs.withColumn(name, F.lit(f"own {name}"))
+    docs = docs.union(docs.limit(3))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    kept = [ngram_quality.classify(docs, docs).where("kept").select("doc.*"),
+            boosted_rules.judge(docs, boosted_rules.fit(docs, labels)).select("doc.*"),
+            simhash.keep_first(docs), mixing.mixed_documents(docs)]
+    for table in kept:
+        assert table.columns == docs.columns
+        row = table.first()
+        assert row["_row"] == "own _row" and row["copies"] == "own copies" and row["_lang"] == "own _lang"
 
 
 def _slow_counts(text):
