@@ -13,22 +13,19 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Columns identifying one receipt line.
-LINE_COLUMNS = ["product_id", "line", "quantity", "receipt_id"]
-
-
 #: Stands for "any amount"; stock is counted in thousandths.
 NO_LIMIT = 1 << 62
 
 
-def _folded(pdf, state):
-    """Fold stock over lines sorted by product, slice and sale position, going on from
-    ``state``: the slice in progress as product, slice, first stock, stock left, and
-    how far less or more first stock leaves all decisions as they are. Returns the
-    slices that ended, the new state and whether each line was taken."""
+def _folded(lines, state):
+    """Fold stock over ``lines`` (product, slice, first stock, units) sorted by product,
+    slice and sale position, going on from ``state``: the slice in progress as product,
+    slice, first stock, stock left, and how far less or more first stock leaves all
+    decisions as they are. Returns the slices that ended, the new state and whether
+    each line was taken."""
     ended, taken = [], []
-    for product, part, start, units in zip(*(pdf[c].tolist() for c in ("product_id", "slice", "start", "units"))):
-        if state is None or (state[0], state[1]) != (product, part):
+    for product, part, start, units in lines:
+        if state is None or state[0] != product or state[1] != part:
             ended += [state] if state else []
             state = [product, part, start, start, NO_LIMIT, NO_LIMIT]
         left = state[3]
@@ -43,6 +40,9 @@ def _folded(pdf, state):
     return ended, state, taken
 
 
+FOLDED_COLUMNS = ["product_id", "slice", "start", "units"]
+
+
 def fold_slices(batches):
     """Fold stock over each slice of a product's lines, from the stock in ``start``: a
     line is taken when it fits the stock left, which then falls by it; a negative line
@@ -54,17 +54,19 @@ def fold_slices(batches):
     names = ["product_id", "slice", "start", "end", "down", "up"]
     state = None
     for pdf in batches:
-        ended, state, _ = _folded(pdf, state)
+        ended, state, _ = _folded(zip(*(pdf[c].tolist() for c in FOLDED_COLUMNS)), state)
         yield pd.DataFrame(ended, columns=names)
     yield pd.DataFrame([state] if state else [], columns=names)
 
 
 def take_lines(batches):
-    """The lines that the same fold takes."""
+    """The lines with ``taken``, whether the same fold takes them."""
+    import pyarrow as pa
+
     state = None
-    for pdf in batches:
-        _, state, taken = _folded(pdf, state)
-        yield pdf.loc[taken, LINE_COLUMNS]
+    for batch in batches:
+        _, state, taken = _folded(zip(*(batch[c].to_numpy(zero_copy_only=False).tolist() for c in FOLDED_COLUMNS)), state)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(taken, pa.bool_())], [*batch.schema.names, "taken"])
 
 
 def carry_stock(pdf):

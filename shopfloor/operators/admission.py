@@ -7,23 +7,24 @@ running sum (stock 5 and lines 3, 4, 2 give accept, refuse, accept).
 Lenient admission keeps a short line with a warning and leaves stock as it
 was; its negative lines (returns) are taken and raise the stock.
 
-The fold is solved in rounds that each run over all products at once. In a
+All lines are sorted by product and sale order into slices of equal size, and every
+slice is folded as it is sorted. Only products that lie in several slices need more:
+their slices are folded again, at the same time, from a guessed stock, and put right
+where the guess matters. So no task holds all lines of a product that sells a lot.
+
+Lines can also be settled in rounds first, which run over all products at once. In a
 round every active product starts from its stock left and its last short
 line. Lines that cannot fit whatever happens (larger than the stock left
 plus every return before them) are set aside. Over the rest, totals per
 (product, hour) find the first bucket that could overflow; every line before
 it is taken, and only that bucket is scanned line by line for the first line
 that does not fit. That line is short, and the product's next round starts
-after it with the stock left at that point. Strict stock only falls, so few
-rounds settle every product, and no task ever holds more than one hour of one
-product's lines. In lenient admission, lines still open after a few rounds are
-finished by an exact fold over slices of each product's lines, which run at the
-same time from a guessed stock and are put right where the guess matters.
+after it with the stock left at that point.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -31,11 +32,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions.lineage import Materialize, checkpointed
-from shopfloor.functions.tasks import carry_stock, fold_slices, take_lines
+from shopfloor.functions.tasks import NO_LIMIT, carry_stock, fold_slices, take_lines
 from shopfloor.operators.tax import LINE_KEY
 
 SALE_ORDER = ["ordered_at", "receipt_id", "line", "quantity"]
-LENIENT_ROUNDS = 3
 
 
 def sale_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
@@ -45,8 +45,7 @@ def sale_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame) -> Da
                           F.lit(True).alias("_receipt"))
     prod = products.select(F.col("barcode").alias("product_id"), "shelf_stock",
                            F.lit(True).alias("_product"))
-    return (lines.select(*LINE_KEY).dropDuplicates(LINE_KEY)
-            .join(rec, "receipt_id", "left")
+    return (lines.select(*LINE_KEY).join(rec, "receipt_id", "left").dropDuplicates(LINE_KEY)
             .join(prod, "product_id", "left"))
 
 
@@ -55,38 +54,50 @@ def _with_order(df: DataFrame, bucket: str) -> DataFrame:
         "bucket", F.date_trunc(bucket, "ordered_at"))
 
 
-def _fold_rest(rest: DataFrame, materialize: Materialize) -> DataFrame:
-    """Exact fold for the lines left after the rounds, spread over tasks.
+def _fold(open_lines: DataFrame, materialize: Materialize) -> DataFrame:
+    """Exact fold over ``open_lines``: each line with ``taken``.
 
-    Lines are sorted into slices of equal size, so those of one product may fill
-    many. All slices are folded at once, the later ones of a product as if nothing was
-    left. The stock is then carried through them, and only slices in which it changes
-    a decision are folded again. Each pass settles at least one more slice of every
-    product; as a rule few passes settle all.
+    Products within one slice are settled by the first pass. For the others all slices
+    are folded at once, the later ones of a product as if nothing was left. The stock is
+    then carried through them, and only slices in which it changes a decision are folded
+    again. Each pass settles at least one more slice of every product; as a rule few
+    passes settle all.
     """
-    thousandths = lambda c: F.coalesce((F.col(c) * 1000).cast("long"), F.lit(0))
-    lines = materialize(
-        rest.select(*LINE_KEY, "pos", thousandths("quantity").alias("units"), thousandths("left").alias("stock"))
-        .repartitionByRange("product_id", "pos").withColumn("slice", F.spark_partition_id()))
-    slices = lines.groupBy("product_id", "slice").agg(F.max("stock").alias("stock"))
-    first = F.row_number().over(Window.partitionBy("product_id").orderBy("slice")) == 1
-    slices = materialize(slices.withColumn("start", F.when(first, F.col("stock")).otherwise(F.lit(0))))
+    thousandths = lambda c: (F.col(c) * 1000).cast("long")
+    # a line without all its values never fits
+    units = F.when(F.expr(" and ".join(f"{c} is not null" for c in [*LINE_KEY, "left"])), thousandths("quantity"))
+    sliced = (open_lines.select("product_id", "pos", F.coalesce(units, F.lit(NO_LIMIT)).alias("units"),
+                                F.coalesce(thousandths("left"), F.lit(0)).alias("start"))
+              .repartitionByRange("product_id", "pos").sortWithinPartitions("product_id", "pos")
+              .withColumn("slice", F.spark_partition_id()))
+    lines = materialize(sliced.mapInArrow(take_lines, T.StructType([*sliced.schema, T.StructField("taken", T.BooleanType())])))
+    keys = ["product_id", "slice"]
+    several = materialize(lines.groupBy("product_id").agg(F.min("slice").alias("first"), F.max("slice").alias("last"))
+                          .where("first < last"))
+    whole = lambda df: df.select("product_id", "pos.line", "pos.quantity", "pos.receipt_id", "taken")
+    if several.isEmpty():
+        return whole(lines)
+    settled = lines.join(F.broadcast(several), "product_id", "left_anti")
+    lines = lines.join(F.broadcast(several), "product_id")
+    slices = materialize(lines.groupBy(*keys).agg(
+        F.max("start").alias("stock"), F.max(F.when(F.col("slice") == F.col("first"), F.col("start")).otherwise(0)).alias("start")))
 
     def sorted_from(starts: DataFrame) -> DataFrame:
-        return (lines.join(starts.select("product_id", "slice", "start"), ["product_id", "slice"])
-                .repartition("product_id", "slice").sortWithinPartitions("product_id", "slice", "pos")
-                .select(*LINE_KEY, "slice", "units", "start"))
+        return (lines.select(*keys, "pos", "units").join(F.broadcast(starts.select(*keys, "start")), keys)
+                .repartition(*keys).sortWithinPartitions(*keys, "pos"))
 
-    keys, todo, folded = ["product_id", "slice"], slices, None
+    todo, folded = slices, None
     while True:
-        again = sorted_from(todo).mapInPandas(
+        again = sorted_from(todo).select(*keys, "units", "start").mapInPandas(
             fold_slices, "product_id long, slice int, start long, end long, down long, up long")
         folded = materialize(again if folded is None else folded.join(todo, keys, "left_anti").unionByName(again))
         carried = materialize(folded.join(slices.select(*keys, "stock"), keys).groupBy("product_id").applyInPandas(
             carry_stock, "product_id long, slice int, start long, stale boolean"))
         todo = carried.filter("stale")
         if todo.isEmpty():
-            return sorted_from(carried).mapInPandas(take_lines, T.StructType([rest.schema[c] for c in LINE_KEY]))
+            last = sorted_from(carried)
+            return whole(settled).unionByName(whole(last.mapInArrow(
+                take_lines, T.StructType([*last.schema, T.StructField("taken", T.BooleanType())]))))
 
 
 def _may_fit(rem: DataFrame) -> DataFrame:
@@ -160,22 +171,18 @@ def _round(rem: DataFrame, lenient: bool, materialize: Materialize):
 
 def admit(lines: DataFrame, lenient: bool, max_rounds: int | None = None, bucket: str = "hour",
           materialize: Materialize = checkpointed) -> DataFrame:
-    """Accepted lines (``LINE_KEY`` columns) of ``lines``, which carry
+    """``LINE_KEY`` and ``taken`` for each of ``lines``, which carry
     ``LINE_KEY``, ``ordered_at`` and the product's starting ``shelf_stock``.
     Strict callers pass no negative quantities.
 
-    Strict admission runs until every product is settled: stock only falls,
-    and each round rules out all lines of the refused size or more. Lenient
-    admission, where returns refill the stock and a product that keeps running
-    dry advances one short line per round, hands over to the exact fold after 3
-    rounds. ``max_rounds`` sets another limit for either."""
-    if max_rounds is None and lenient:
-        max_rounds = LENIENT_ROUNDS
+    With ``max_rounds``, so many rounds settle what they can before the fold."""
     base = _with_order(lines, bucket).select(
         *LINE_KEY, "pos", "bucket", F.col("shelf_stock").alias("left"))
+    if not max_rounds:
+        return _fold(base, materialize)
     rem = base
     accepted_parts = []
-    for _ in count() if max_rounds is None else range(max_rounds):
+    for _ in range(max_rounds):
         took, state = _round(rem, lenient, materialize)
         accepted_parts.append(took)
         if state.isEmpty():
@@ -187,12 +194,10 @@ def admit(lines: DataFrame, lenient: bool, max_rounds: int | None = None, bucket
         rem = materialize(rem.drop("after"))
     else:
         # Lines that can never fit stay short without passing through the fold.
-        rest = _may_fit(rem) if lenient else rem
-        accepted_parts.append(materialize(_fold_rest(rest, materialize)))
-    out = accepted_parts[0]
-    for part in accepted_parts[1:]:
-        out = out.unionByName(part)
-    return out
+        rest = _fold(_may_fit(rem) if lenient else rem, materialize)
+        accepted_parts.append(materialize(rest.where("taken").select(*LINE_KEY)))
+    out = reduce(DataFrame.unionByName, accepted_parts)
+    return base.select(*LINE_KEY).join(out.withColumn("taken", F.lit(True)), LINE_KEY, "left").fillna(False, "taken")
 
 
 class Admission(NamedTuple):
@@ -221,14 +226,12 @@ def admit_sale_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame,
             .when(F.col("_product").isNull(), F.lit("unknown_product"))
             .when(F.col("quantity") < 0, F.lit("negative")))
     tagged = all_lines.withColumn("_base", base)
-    taken = admit(tagged.filter(F.col("_base").isNull()), lenient=False,
-                  max_rounds=max_rounds, materialize=materialize)
-    statuses = (tagged.join(taken.withColumn("_ok", F.lit(True)), LINE_KEY, "left")
-                .select("receipt_id", "line", "product_id", "quantity",
-                        F.coalesce(F.col("_base"),
-                                   F.when(F.col("_ok"), F.lit("accepted"))
-                                   .otherwise(F.lit("refused"))).alias("status")))
-    statuses = materialize(statuses)
+    decided = admit(tagged.filter(F.col("_base").isNull()), lenient=False,
+                    max_rounds=max_rounds, materialize=materialize)
+    columns = ["receipt_id", "line", "product_id", "quantity"]
+    statuses = materialize(
+        decided.select(*columns, F.when(F.col("taken"), "accepted").otherwise("refused").alias("status"))
+        .unionByName(tagged.where("_base is not null").select(*columns, F.col("_base").alias("status"))))
     refused = statuses.filter(F.col("status") != "accepted").withColumnRenamed("status", "reason")
     taken_lines = statuses.filter(F.col("status") == "accepted")
     return Admission(statuses, _stock_after(products, taken_lines), refused)
@@ -242,10 +245,7 @@ def admit_sale_lines_lenient(lines: DataFrame, receipts: DataFrame, products: Da
     returns (negative lines) are taken and raise the stock."""
     all_lines = materialize(sale_lines(lines, receipts, products))
     known = all_lines.filter(F.col("_receipt") & F.col("_product"))
-    taken = admit(known, lenient=True, max_rounds=max_rounds, materialize=materialize)
-    statuses = materialize(
-        known.join(taken.withColumn("_ok", F.lit(True)), LINE_KEY, "left")
-        .select("receipt_id", "line", "product_id", "quantity",
-                F.col("_ok").isNull().alias("short")))
+    decided = admit(known, lenient=True, max_rounds=max_rounds, materialize=materialize)
+    statuses = materialize(decided.select("receipt_id", "line", "product_id", "quantity", (~F.col("taken")).alias("short")))
     refused = statuses.filter("short").select(*LINE_KEY, F.lit("short").alias("reason"))
     return Admission(statuses, _stock_after(products, statuses.filter(~F.col("short"))), refused)

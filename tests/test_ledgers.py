@@ -140,6 +140,21 @@ def test_one_product_in_many_slices(spark):
     assert shorts == want and result.products.first().shelf_stock == left and slices == [8]
 
 
+@pytest.mark.parametrize("job", [admission.admit_sale_lines, admission.admit_sale_lines_lenient])
+def test_refusals_cost_no_further_passes(spark, job):
+    """A product that refuses line after line, each smaller than the one before. The
+    quantities are made up."""
+    lines, receipts, products = _tables(spark, {1: "1"}, [(1, str(q)) for q in range(12, 0, -1)])
+    passes = []
+
+    def materialize(df):
+        passes.append(df)
+        return checkpointed(df)
+
+    result = job(lines, receipts, products, materialize=materialize)
+    assert result.products.first().shelf_stock == 0 and len(passes) <= 8
+
+
 def test_stock_never_negative_and_conserved(spark, sf001):
     s = {n: spark.read.schema(SCHEMAS[n]).parquet(f"{sf001}/{n}.parquet")
          for n in ("receipt_lines", "receipts", "products")}
