@@ -6,11 +6,11 @@ into folders named by batch id. Spark's checkpoint keeps the source
 progress; because a batch always rewrites its own folders, a batch that is
 run again after a stop leaves the same data, so nothing is counted or
 admitted twice. ``run_available`` processes everything that has arrived and
-stops, so the same call resumes a stopped job.
+stops, so the same call resumes a stopped job. As every batch also reads the
+static tables, all files that wait make one batch unless a limit is given.
 
-* ``stream_vat_by_quarter``: exact repeats are dropped by streaming
-  de-duplication on the line key and the quarterly sums are a streaming
-  aggregation; every batch writes the whole (small) report as a new version.
+* ``stream_vat_by_quarter``: every batch keeps its lines that no earlier batch
+  had and adds their VAT to the last report, which it writes as a new version.
 * ``stream_price_history``: per-product state (last price, last applied
   change) in ``applyInPandasWithState``; each batch's changes of a product
   are applied in request-id order and a change older than the last applied
@@ -40,10 +40,12 @@ from shopfloor.sources.tables import SCHEMAS, Store
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str,
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int | None = None) -> DataFrame:
     """A store table arriving as Parquet files in ``source_dir``."""
-    return (spark.readStream.schema(SCHEMAS[table])
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def run_available(writer) -> None:
@@ -75,29 +77,29 @@ def _versions(spark: SparkSession, folder: str, prefix: str) -> list[int]:
 # --- quarterly VAT --------------------------------------------------------------
 
 def stream_vat_by_quarter(spark: SparkSession, source_dir: str, data_dir: str,
-                          checkpoint: str, output: str, files_per_batch: int = 1) -> None:
+                          checkpoint: str, output: str, files_per_batch: int | None = None) -> None:
     """Keep the quarterly VAT report current as receipt lines arrive in
     ``source_dir``; static tables come from ``data_dir``. Each batch writes
-    the full report as ``output/v=<batch id>``."""
+    its new lines as ``output/lines/batch=<batch id>`` and the full report as
+    ``output/v=<batch id>``."""
     s = Store(spark, data_dir)
-    pv = tax.product_vat(s.products, s.categories, s.vat_rates).select(
-        F.col("barcode").alias("product_id"),
-        tax._line_factor(F.col("current_price"), F.col("vat_rate")).alias("factor"))
-    rec = s.receipts.select(F.col("id").alias("receipt_id"), "ordered_at")
-    lines = read_stream(spark, source_dir, "receipt_lines", files_per_batch)
-    report = (lines.select(*LINE_KEY).dropDuplicates(LINE_KEY)
-              .join(rec, "receipt_id")
-              .join(pv, "product_id")
-              .groupBy(F.year("ordered_at").alias("year"), F.quarter("ordered_at").alias("quarter"))
-              .agg(F.sum(F.col("quantity").cast("decimal(21,3)") * F.col("factor"))
-                   .alias("vat_total"))
-              .select("year", "quarter", F.col("vat_total").cast(tax.VAT_TOTAL)))
+    vat = tax.product_vat(s.products, s.categories, s.vat_rates)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{output}/v={batch_id}")
+        session = batch.sparkSession
+        new, kept = batch.select(*LINE_KEY), f"{output}/lines/batch={batch_id}"
+        earlier = [i for i in _versions(session, f"{output}/lines", "batch") if i < batch_id]
+        if earlier:
+            new = new.join(session.read.parquet(*[f"{output}/lines/batch={i}" for i in earlier]), LINE_KEY, "left_anti")
+        new.write.mode("overwrite").parquet(kept)
+        report = tax.vat_by_quarter(s.receipts, session.read.schema(new.schema).parquet(kept), vat)
+        if reports := [i for i in _versions(session, output, "v") if i < batch_id]:
+            report = (report.unionByName(session.read.parquet(f"{output}/v={reports[-1]}")).groupBy("year", "quarter")
+                      .agg(F.sum("vat_total").cast(tax.VAT_TOTAL).alias("vat_total")))
+        report.coalesce(1).write.mode("overwrite").parquet(f"{output}/v={batch_id}")
 
-    run_available(report.writeStream.outputMode("complete").foreachBatch(publish)
-                  .option("checkpointLocation", checkpoint))
+    lines = read_stream(spark, source_dir, "receipt_lines", files_per_batch)
+    run_available(lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint))
 
 
 def latest_report(spark: SparkSession, output: str) -> DataFrame:
@@ -124,18 +126,15 @@ PRICE_STATE = T.StructType([
 ])
 
 
-def _price_calls(spark: SparkSession, source_dir: str, s: Store, files_per_batch: int):
-    """The 'set_price' calls of the request stream, each once, with the
-    product's current price and whether the history key is already taken."""
+def _price_calls(requests: DataFrame, s: Store) -> DataFrame:
+    """The 'set_price' calls among ``requests`` with the product's current price and whether the history key is already taken."""
     known = s.products.select(F.col("barcode").alias("product_id"),
                               F.col("current_price").cast("decimal(12,2)").alias("current_price"),
                               F.lit(True).alias("known"))
     taken = (s.price_history.select("product_id", F.col("valid_until").alias("until"))
              .distinct().withColumn("taken", F.lit(True)))
-    return (read_stream(spark, source_dir, "requests", files_per_batch)
-            .filter(F.col("action") == "set_price")
+    return (requests.filter(F.col("action") == "set_price")
             .select("request_id", "requested_at", "product_id", "amount")
-            .dropDuplicates(["request_id"])
             .withColumn("until", F.col("requested_at") - F.expr("INTERVAL 1 DAY"))
             .join(known, "product_id", "left")
             .join(taken, ["product_id", "until"], "left")
@@ -155,7 +154,7 @@ def _publish_prices(spark: SparkSession, output: str, statuses: DataFrame, batch
 
 
 def stream_price_history(spark: SparkSession, source_dir: str, data_dir: str,
-                         checkpoint: str, output: str, files_per_batch: int = 1,
+                         checkpoint: str, output: str, files_per_batch: int | None = None,
                          hold: bool = False) -> None:
     """Apply 'set_price' calls arriving in ``source_dir`` with state per
     product. Writes each batch's statuses to ``output/status/batch=<id>`` and
@@ -167,15 +166,16 @@ def stream_price_history(spark: SparkSession, source_dir: str, data_dir: str,
     (``output/pending/batch=<id>``) and :func:`finish_price_history` applies
     them all at the end of input, which is exact for any arrival order.
     """
-    calls = _price_calls(spark, source_dir, Store(spark, data_dir), files_per_batch)
+    s = Store(spark, data_dir)
+    requests = read_stream(spark, source_dir, "requests", files_per_batch)
     if hold:
         def park(batch: DataFrame, batch_id: int) -> None:
             batch.write.mode("overwrite").parquet(f"{output}/pending/batch={batch_id}")
 
-        run_available(calls.writeStream.foreachBatch(park)
+        run_available(_price_calls(requests, s).writeStream.foreachBatch(park)
                       .option("checkpointLocation", checkpoint))
         return
-    results = calls.groupBy("product_id").applyInPandasWithState(
+    results = _price_calls(requests.filter("action = 'set_price'").dropDuplicates(["request_id"]), s).groupBy("product_id").applyInPandasWithState(
         price_change_state, PRICE_OUTPUT, PRICE_STATE, "append", "NoTimeout")
     run_available(results.writeStream.outputMode("append")
                   .foreachBatch(lambda batch, batch_id: _publish_prices(spark, output, batch,
@@ -270,7 +270,7 @@ class StreamAdmission:
 
         materialize = materializer(self.spark, f"{self.root}/work/batch={batch_id}")
         decided = read_batches(self.spark, f"{self.root}/status", STATUS_SCHEMA).select(*LINE_KEY)
-        fresh = materialize(due.select(*LINE_KEY).dropDuplicates(LINE_KEY)
+        fresh = materialize(due.select(*LINE_KEY)
                             .join(decided, LINE_KEY, "left_anti"))
         orphans = materialize(unknown.select(*LINE_KEY).dropDuplicates(LINE_KEY)
                               .join(decided, LINE_KEY, "left_anti"))
@@ -336,7 +336,7 @@ class StreamAdmission:
 
 
 def stream_admit_sale_lines(spark: SparkSession, source_dir: str, data_dir: str, root: str,
-                            lateness: dt.timedelta | None = None, files_per_batch: int = 1,
+                            lateness: dt.timedelta | None = None, files_per_batch: int | None = None,
                             finish: bool = True) -> StreamAdmission:
     """Admit receipt lines arriving in ``source_dir`` against shelf stock in
     sale order. With ``lateness`` set, lines older than the latest sale seen

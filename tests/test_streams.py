@@ -52,6 +52,15 @@ def test_vat_stream_with_restart(spark, sf001):
                        tr.VAT_BY_QUARTER_SQL)
 
 
+def test_waiting_files_make_one_batch_and_repeats_count_once(spark, odd_dir, scratch_dir):
+    chunks = _arrivals(odd_dir, "receipt_lines", 4)
+    for start, some in ((0, chunks[:3]), (3, chunks[1:])):  # two files come twice
+        _deliver(some, f"{scratch_dir}/src", start)
+        jobs.stream_vat_by_quarter(spark, f"{scratch_dir}/src", odd_dir, f"{scratch_dir}/ck", f"{scratch_dir}/out")
+    assert jobs._versions(spark, f"{scratch_dir}/out", "v") == [0, 1]
+    assert_matches_sql(jobs.latest_report(spark, f"{scratch_dir}/out"), duck(odd_dir), tr.VAT_BY_QUARTER_SQL)
+
+
 def test_price_stream_with_restart(spark, sf001):
     root = tempfile.mkdtemp(prefix="price-stream-")
     chunks = _arrivals(sf001, "requests", 5)
