@@ -25,8 +25,8 @@ from shopfloor.llm.storage import carried, value_of
 
 #: Characters in the longest n-grams. Each takes 16 bits of their 64-bit codes.
 ORDER = 4
-#: About the most trusted documents that the model is fitted on, chosen by a hash of their id or text.
-MAX_FITTED = 16_000
+#: Share of the trusted documents that the model is fitted on, chosen by a hash of their id or text.
+FITTED = 0.8
 #: Trusted texts kept from the model that tell what is usual in a language.
 FEW = 20
 #: Characters at the average surprise that every text is taken to have besides its own.
@@ -94,7 +94,7 @@ def fit(trusted: DataFrame, text_col: str = "text") -> CharModel:
 
     The highest order uses counts, lower ones the number of different characters
     seen before; each order's three discounts come from its counts of one to four.
-    Only n-grams of the trusted texts, which ``classify`` bounds, reach the driver.
+    Only different n-grams reach the driver; they grow far less than the texts.
     Without trusted text all characters are equally likely.
     """
 
@@ -189,15 +189,14 @@ def surprise(mean: Column) -> Column:
 
 
 def classify(docs: DataFrame, trusted: DataFrame, text_col: str = "text", lang_col: str = "lang",
-             keep: list[str] | None = None, quantile: float = 0.999, most: int = MAX_FITTED,
-             good: DataFrame | None = None) -> DataFrame:
+             keep: list[str] | None = None, quantile: float = 0.999, good: DataFrame | None = None) -> DataFrame:
     """Judge every row of ``docs`` by a model of the texts of ``trusted``; if a
     table ``good`` of distinct ``doc_id`` is given, of those with these ids.
 
     Returns ``doc`` (a struct of the columns ``keep``, by default all; the
     language must be among them),
     ``n_chars``, ``perplexity``, ``threshold`` and ``kept``. The model is fitted
-    on four in five trusted texts, or about ``most`` if that is less; all others
+    on four in five trusted texts; all others
     set the thresholds. A language's threshold is the quantile ``quantile`` of its
     texts. Where these are too few to have one, it lies as far above what is usual
     in the language as the quantile of all texts does: above their mean, or the
@@ -211,12 +210,11 @@ def classify(docs: DataFrame, trusted: DataFrame, text_col: str = "text", lang_c
         key.alias("key"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     if good:
         good = good.select(F.col("doc_id").alias("key"))
-    share = min(0.8, most / max(1, (good or trusted).count()))
-    fitted = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < int(share * (1 << 30))
-    sample, rest = trusted.where(fitted), trusted.where(~fitted)
-    if good:  # about ``most`` ids at most
-        sample = sample.join(F.broadcast(good.where(fitted)), "key", "left_semi")
-    model = fit(checkpointed(sample.select("text")))
+    fitted = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < int(FITTED * (1 << 30))
+    learned, rest = trusted.where(fitted), trusted.where(~fitted)
+    if good:  # ids go to the texts, so that no text moves
+        learned = learned.join(F.broadcast(good.where(fitted)), "key", "left_semi")
+    model = fit(learned.select("text"))
     if good:  # scores meet the ids, so that no text moves
         known = log_likelihood(rest, model, keep=["key", "lang"]).select("doc.*", "n_chars", "log_p").join(
             good, "key", "left_semi")

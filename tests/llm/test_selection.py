@@ -278,3 +278,18 @@ def test_trees_learn_and_only_fall(spark):
         more = x.copy()
         more[:, i] += 0.3
         assert not falling or (trees.scores(more) <= trees.scores(x) + 1e-9).all()
+
+
+def test_perplexity_model_learns_from_every_text_not_held_out(spark, monkeypatch):
+    """However many trusted texts there are. The texts are made up."""
+    fit, sizes = ngram_quality.fit, []
+
+    def counted(trusted):
+        sizes.append(trusted.count())
+        return fit(trusted)
+
+    monkeypatch.setattr(ngram_quality, "fit", counted)
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "'en' AS lang")
+    ngram_quality.classify(docs.limit(5), docs, good=docs.select("doc_id"))
+    ngram_quality.classify(docs.limit(5), docs)
+    assert all(23_500 < n < 24_500 for n in sizes) and len(sizes) == 2
