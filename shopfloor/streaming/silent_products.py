@@ -39,7 +39,7 @@ def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def stream_silent_products(spark: SparkSession, source_dir: str, data_dir: str, output: str,
-                           files_per_batch: int = 1) -> None:
+                           files_per_batch: int | None = None) -> None:
     """Follow receipt lines that arrive as files in ``source_dir``, with receipts and
     products from ``data_dir``. Writes ``output/spells/batch=<id>`` (the state) and
     ``output/changes/batch=<id>`` (alerts raised, resumed or withdrawn by the batch).
