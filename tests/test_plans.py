@@ -3,6 +3,7 @@ row-at-a-time Python, and time filters pushed into the Parquet scans."""
 
 from __future__ import annotations
 
+from shopfloor import session
 from shopfloor.operators import admission, checkout, loyalty, pricing, shelf, staff, tax
 from shopfloor.operators.checkout import requests_of
 from shopfloor.sources.tables import Store
@@ -58,3 +59,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
         in plan
     plan = _plan(staff.employee_of_year(s.receipts, 2019))
     assert "ReadSchema: struct<ordered_at:timestamp_ntz,employee_id:bigint>" in plan
+
+
+def test_shuffles_of_large_tables_are_cut_finely(spark, sf001):
+    """Few pieces would let the memory of a task grow with the tables."""
+    s = Store(spark, sf001)
+    assert f", {session.SHUFFLE_PIECES})" in _plan(s.receipt_lines.dropDuplicates())
