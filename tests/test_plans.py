@@ -65,3 +65,9 @@ def test_shuffles_of_large_tables_are_cut_finely(spark, sf001):
     """Few pieces would let the memory of a task grow with the tables."""
     s = Store(spark, sf001)
     assert f", {session.SHUFFLE_PIECES})" in _plan(s.receipt_lines.dropDuplicates())
+
+
+def test_receipts_without_a_member_stay_out_of_the_join(spark, sf001):
+    s = Store(spark, sf001)
+    plan = _plan(checkout.erase_members(s.members, s.receipts, s.requests).receipts)
+    assert "IsNotNull(member_dni)" in plan and "IsNull(member_dni)" in plan
