@@ -67,6 +67,14 @@ def test_shuffles_of_large_tables_are_cut_finely(spark, sf001):
     assert f", {session.SHUFFLE_PIECES})" in _plan(s.receipt_lines.dropDuplicates())
 
 
+def test_tasks_take_small_parts_unless_the_session_says_otherwise(spark, sf001):
+    reads, parts = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    own = spark.newSession()
+    own.conf.set(reads, "64m")
+    Store(own, sf001)
+    assert (own.conf.get(reads), own.conf.get(parts)) == ("64m", session.TASK_SIZES[parts])
+
+
 def test_receipts_without_a_member_stay_out_of_the_join(spark, sf001):
     s = Store(spark, sf001)
     plan = _plan(checkout.erase_members(s.members, s.receipts, s.requests).receipts)
