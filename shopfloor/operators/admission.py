@@ -43,10 +43,14 @@ def sale_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame) -> Da
     product exist, and the product's shelf stock."""
     rec = receipts.select(F.col("id").alias("receipt_id"), "ordered_at",
                           F.lit(True).alias("_receipt"))
+    return with_stock(lines.select(*LINE_KEY).join(rec, "receipt_id", "left").dropDuplicates(LINE_KEY), products)
+
+
+def with_stock(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines with the shelf stock of their product and whether it exists."""
     prod = products.select(F.col("barcode").alias("product_id"), "shelf_stock",
                            F.lit(True).alias("_product"))
-    return (lines.select(*LINE_KEY).join(rec, "receipt_id", "left").dropDuplicates(LINE_KEY)
-            .join(prod, "product_id", "left"))
+    return lines.join(prod, "product_id", "left")
 
 
 def _with_order(df: DataFrame, bucket: str) -> DataFrame:
@@ -217,11 +221,18 @@ def _stock_after(products: DataFrame, taken: DataFrame) -> DataFrame:
 
 def admit_sale_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame,
                      max_rounds: int | None = None,
-                     materialize: Materialize = checkpointed) -> Admission:
+                     materialize: Materialize = checkpointed, keep: Materialize | None = None) -> Admission:
     """Strict admission: status per distinct line is 'unknown_receipt',
     'unknown_product', 'negative', 'accepted' or 'refused'; total stock is
-    never touched."""
-    all_lines = materialize(sale_lines(lines, receipts, products))
+    never touched. ``keep`` stores the statuses and reads them back, if they
+    belong elsewhere than other steps."""
+    return decide_sale_lines(sale_lines(lines, receipts, products), products, max_rounds, materialize, keep)
+
+
+def decide_sale_lines(lines: DataFrame, products: DataFrame, max_rounds: int | None = None,
+                      materialize: Materialize = checkpointed, keep: Materialize | None = None) -> Admission:
+    """Strict admission of distinct lines that are matched as in :func:`sale_lines`."""
+    all_lines = materialize(lines)
     base = (F.when(F.col("_receipt").isNull(), F.lit("unknown_receipt"))
             .when(F.col("_product").isNull(), F.lit("unknown_product"))
             .when(F.col("quantity") < 0, F.lit("negative")))
@@ -229,7 +240,7 @@ def admit_sale_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame,
     decided = admit(tagged.filter(F.col("_base").isNull()), lenient=False,
                     max_rounds=max_rounds, materialize=materialize)
     columns = ["receipt_id", "line", "product_id", "quantity"]
-    statuses = materialize(
+    statuses = (keep or materialize)(
         decided.select(*columns, F.when(F.col("taken"), "accepted").otherwise("refused").alias("status"))
         .unionByName(tagged.where("_base is not null").select(*columns, F.col("_base").alias("status"))))
     refused = statuses.filter(F.col("status") != "accepted").withColumnRenamed("status", "reason")
@@ -239,13 +250,13 @@ def admit_sale_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame,
 
 def admit_sale_lines_lenient(lines: DataFrame, receipts: DataFrame, products: DataFrame,
                              max_rounds: int | None = None,
-                             materialize: Materialize = checkpointed) -> Admission:
+                             materialize: Materialize = checkpointed, keep: Materialize | None = None) -> Admission:
     """Lenient admission: every distinct line of a known receipt and product
     is kept, ``short`` when it exceeded the stock left (stock unchanged);
     returns (negative lines) are taken and raise the stock."""
     all_lines = materialize(sale_lines(lines, receipts, products))
     known = all_lines.filter(F.col("_receipt") & F.col("_product"))
     decided = admit(known, lenient=True, max_rounds=max_rounds, materialize=materialize)
-    statuses = materialize(decided.select("receipt_id", "line", "product_id", "quantity", (~F.col("taken")).alias("short")))
+    statuses = (keep or materialize)(decided.select("receipt_id", "line", "product_id", "quantity", (~F.col("taken")).alias("short")))
     refused = statuses.filter("short").select(*LINE_KEY, F.lit("short").alias("reason"))
     return Admission(statuses, _stock_after(products, statuses.filter(~F.col("short"))), refused)

@@ -46,6 +46,19 @@ def test_refused_line_uses_no_stock(spark, rounds):
     assert result.products.first().shelf_stock == Decimal("0.000")
 
 
+@pytest.mark.parametrize("job", [admission.admit_sale_lines, admission.admit_sale_lines_lenient])
+def test_statuses_are_stored_only_where_they_are_kept(spark, job):
+    lines, receipts, products = _tables(spark, {1: "5"}, [(1, "3"), (1, "4"), (1, "2")])
+    steps, kept = [], []
+
+    def store(into):
+        return lambda df: into.append(df.columns) or admission.checkpointed(df)
+
+    result = job(lines, receipts, products, materialize=store(steps), keep=store(kept))
+    assert kept == [result.statuses.columns] and result.statuses.columns not in steps
+    assert result.statuses.count() == 3
+
+
 def test_exact_fit_negative_and_unknown(spark):
     lines, receipts, products = _tables(
         spark, {1: "2", 2: "1"}, [(1, "2"), (1, "-1"), (1, "0"), (3, "1"), (2, "1.5")])
