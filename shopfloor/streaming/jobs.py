@@ -232,7 +232,8 @@ class StreamAdmission:
 
     ``state/v=<id>``  stock per product after batch ``id`` (products table);
     ``mark/v=<id>``   one row: latest sale time seen, admitted-up-to time;
-    ``pending/batch=<id>`` known lines that arrived in batch ``id``;
+    ``pending/batch=<id>`` lines that arrived in batch ``id``, those of unknown
+    receipts without a sale time;
     ``status/batch=<id>``  statuses decided in batch ``id``.
     """
 
@@ -265,40 +266,43 @@ class StreamAdmission:
                stock: DataFrame) -> None:
         """Decide the due lines of known receipts against ``stock`` and tag
         lines of unknown receipts (they use no stock), skipping lines already
-        decided; one status folder per batch."""
+        decided in earlier batches; one status folder per batch."""
         from shopfloor.plans.outputs import write
 
-        materialize = materializer(self.spark, f"{self.root}/work/batch={batch_id}")
-        decided = read_batches(self.spark, f"{self.root}/status", STATUS_SCHEMA).select(*LINE_KEY)
-        fresh = materialize(due.select(*LINE_KEY)
-                            .join(decided, LINE_KEY, "left_anti"))
-        orphans = materialize(unknown.select(*LINE_KEY).dropDuplicates(LINE_KEY)
-                              .join(decided, LINE_KEY, "left_anti"))
-        parts = []
-        if not fresh.isEmpty():
-            result = admission.admit_sale_lines(fresh, self.store.receipts, stock,
-                                                max_rounds=self.max_rounds,
-                                                materialize=materialize)
-            parts.append(result.statuses)
+        earlier = [i for i in _versions(self.spark, f"{self.root}/status", "batch") if i < batch_id]
+
+        def fresh(lines: DataFrame) -> DataFrame:
+            if earlier:
+                decided = self.spark.read.schema(STATUS_SCHEMA).parquet(*[f"{self.root}/status/batch={i}" for i in earlier])
+                lines = lines.join(decided.select(*LINE_KEY), LINE_KEY, "left_anti")
+            return lines.dropDuplicates(LINE_KEY)
+
+        orphans = fresh(unknown.select(*LINE_KEY)).select(
+            "receipt_id", "line", "product_id", "quantity", F.lit("unknown_receipt").alias("status"))
+
+        def keep(statuses: DataFrame) -> DataFrame:
+            return self.spark.read.parquet(write(statuses, f"{self.root}/status/batch={batch_id}"))
+
+        if not due.isEmpty():
+            lines = admission.with_stock(fresh(due.select(*LINE_KEY, "ordered_at")).withColumn("_receipt", F.lit(True)), stock)
+            result = admission.decide_sale_lines(
+                lines, stock, max_rounds=self.max_rounds,
+                materialize=materializer(self.spark, f"{self.root}/work/batch={batch_id}"),
+                keep=lambda df: keep(df.unionByName(orphans)))
             write(result.products, f"{self.root}/state/v={batch_id}")
-        if not orphans.isEmpty():
-            parts.append(orphans.select("receipt_id", "line", "product_id", "quantity",
-                                        F.lit("unknown_receipt").alias("status")))
-        if parts:
-            out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-            write(out, f"{self.root}/status/batch={batch_id}")
+        elif not unknown.isEmpty():
+            keep(orphans)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """One micro-batch: park known lines, then admit the lines now due."""
+        """One micro-batch: park its lines, then admit the lines now due."""
         from shopfloor.plans.outputs import write
 
         stock, seen, upto = self._previous(batch_id)
         rec = self.store.receipts.select(F.col("id").alias("receipt_id"), "ordered_at")
         arrived = batch.select(*LINE_KEY).join(rec, "receipt_id", "left")
-        write(arrived.filter(F.col("ordered_at").isNotNull()),
-              f"{self.root}/pending/batch={batch_id}")
-        newest = self.spark.read.parquet(f"{self.root}/pending/batch={batch_id}").agg(
-            F.max("ordered_at")).first()[0]
+        this_batch = self.spark.read.schema(PENDING_SCHEMA).parquet(
+            write(arrived, f"{self.root}/pending/batch={batch_id}"))
+        newest = this_batch.agg(F.max("ordered_at")).first()[0]
         seen = max([t for t in (seen, newest) if t is not None], default=None)
         new_upto = upto
         if self.lateness is not None and seen is not None:
@@ -311,12 +315,11 @@ class StreamAdmission:
         else:
             due_known = pending.filter((F.col("ordered_at") <= ts_lit(new_upto))
                                        & (F.col("ordered_at") > ts_lit(upto)))
-        this_batch = self.spark.read.parquet(f"{self.root}/pending/batch={batch_id}")
         # Lines that arrive behind the admitted-up-to time are taken in the next
         # admission, against the stock left then.
         late = (this_batch.limit(0) if upto is None
                 else this_batch.filter(F.col("ordered_at") <= ts_lit(upto)))
-        unknown = arrived.filter(F.col("ordered_at").isNull())
+        unknown = this_batch.filter(F.col("ordered_at").isNull())
         self._admit(batch_id, due_known.unionByName(late), unknown, stock)
         self._mark(batch_id, seen, new_upto)
 
@@ -327,8 +330,8 @@ class StreamAdmission:
             return
         stock, seen, upto = self._previous(FINAL_BATCH)
         pending = read_batches(self.spark, f"{self.root}/pending", PENDING_SCHEMA)
-        due = pending if upto is None else pending.filter(F.col("ordered_at") > ts_lit(upto))
-        self._admit(FINAL_BATCH, due.select(*LINE_KEY), due.limit(0).select(*LINE_KEY), stock)
+        due = pending.filter(F.col("ordered_at").isNotNull() if upto is None else F.col("ordered_at") > ts_lit(upto))
+        self._admit(FINAL_BATCH, due, due.limit(0), stock)
         self._mark(FINAL_BATCH, seen, seen)
 
     def statuses(self) -> DataFrame:

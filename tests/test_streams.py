@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow.parquet as pq
@@ -87,6 +88,15 @@ def test_admission_stream_equals_batch(spark, sf001, lateness):
     assert_matches_sql(job.statuses(), duck(sf001), co.ADMIT_SALE_LINES_SQL)
 
 
+def test_waiting_lines_are_admitted_without_reading_receipts_again(spark, sf001):
+    root = tempfile.mkdtemp(prefix="admit-wait-")
+    _deliver(_arrivals(sf001, "receipt_lines", 1), f"{root}/src", 0)
+    job = jobs.stream_admit_sale_lines(spark, f"{root}/src", sf001, f"{root}/job", finish=False)
+    job.store = SimpleNamespace(products=job.store.products)
+    job.finish()
+    assert_matches_sql(job.statuses(), duck(sf001), co.ADMIT_SALE_LINES_SQL)
+
+
 def test_held_price_stream_is_exact_for_shuffled_arrivals(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="price-hold-")
     # The odd copy's requests are in no particular order.
