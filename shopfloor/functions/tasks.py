@@ -84,10 +84,15 @@ def carry_stock(pdf):
     return pdf[["product_id", "slice"]].assign(start=starts, stale=stale)
 
 
-def _apply_price_changes(rows, state):
-    """Apply one product's calls (``rows``, a DataFrame sorted by request id)
-    to ``state = (price, last_at, last_id, last_key)``; returns the status
-    rows and the new state.
+PRICE_CALL_COLUMNS = ["request_id", "product_id", "requested_at", "amount", "until", "current_price", "known", "taken"]
+PRICE_STATUS_COLUMNS = ["request_id", "product_id", "status", "logged_until", "logged_price"]
+NO_PRICE_STATE = (None, None, None, None)
+
+
+def _apply_price_change(call, state):
+    """Apply one call (``PRICE_CALL_COLUMNS``) to its product's
+    ``state = (price, last_at, last_id, last_key)``; returns the status row and
+    the new state.
 
     A change older (by ``(requested_at, request_id)``) than the last applied
     one is 'late'. Otherwise the old price is the state's price (the current
@@ -96,42 +101,22 @@ def _apply_price_changes(rows, state):
     in the history or was logged last, in which case the change is
     'rejected'.
     """
-    import pandas as pd
-
+    request_id, product_id, at, amount, until, current_price, known, taken = call
     price, last_at, last_id, last_key = state
-    last_at = None if last_at is None else pd.Timestamp(last_at)
-    last_key = None if last_key is None else pd.Timestamp(last_key)
-
-    def missing(v):
-        return v is None or (not isinstance(v, str) and pd.isna(v))
-
-    out = []
-    for r in rows.itertuples(index=False):
-        if not r.known:
-            out.append((r.request_id, r.product_id, "unknown_product", None, None))
-            continue
-        at = pd.Timestamp(r.requested_at)
-        if last_id is not None and (at, r.request_id) < (last_at, last_id):
-            out.append((r.request_id, r.product_id, "late", None, None))
-            continue
-        old = price if last_id is not None else r.current_price
-        logs = not missing(old)
-        until = pd.Timestamp(r.until)
-        if logs and (r.taken or (last_key is not None and until == last_key)):
-            out.append((r.request_id, r.product_id, "rejected", None, None))
-            continue
-        out.append((r.request_id, r.product_id, "applied",
-                    until if logs else None, old if logs else None))
-        price = None if missing(r.amount) else r.amount
-        last_at, last_id = at, r.request_id
-        if logs:
-            last_key = until
-    new_state = (price, None if last_at is None else last_at.to_pydatetime(), last_id,
-                 None if last_key is None else last_key.to_pydatetime())
-    return out, new_state
+    if not known:
+        return (request_id, product_id, "unknown_product", None, None), state
+    if last_id is not None and (at, request_id) < (last_at, last_id):
+        return (request_id, product_id, "late", None, None), state
+    old = price if last_id is not None else current_price
+    logs = old is not None and old == old  # pandas may hold a missing price as NaN
+    if logs and (taken or until == last_key):
+        return (request_id, product_id, "rejected", None, None), state
+    status = (request_id, product_id, "applied", until if logs else None, old if logs else None)
+    return status, (amount if amount == amount else None, at, request_id, until if logs else last_key)
 
 
-PRICE_STATUS_COLUMNS = ["request_id", "product_id", "status", "logged_until", "logged_price"]
+def _price_calls(pdf):
+    return zip(*(pdf[c].tolist() for c in PRICE_CALL_COLUMNS))
 
 
 def price_change_state(key, frames, state):
@@ -140,9 +125,11 @@ def price_change_state(key, frames, state):
     import pandas as pd
 
     rows = pd.concat(list(frames), ignore_index=True).sort_values("request_id")
-    start = state.get if state.exists else (None, None, None, None)
-    out, new_state = _apply_price_changes(rows, start)
-    state.update(new_state)
+    out, now = [], state.get if state.exists else NO_PRICE_STATE
+    for call in _price_calls(rows):
+        status, now = _apply_price_change(call, now)
+        out.append(status)
+    state.update(tuple(v.to_pydatetime() if isinstance(v, pd.Timestamp) else v for v in now))
     yield pd.DataFrame(out, columns=PRICE_STATUS_COLUMNS)
 
 
@@ -151,12 +138,12 @@ def price_change_fold(batches):
     id, one product after another, carrying one state across Arrow batches."""
     import pandas as pd
 
-    current, state = None, (None, None, None, None)
+    current, state = None, NO_PRICE_STATE
     for pdf in batches:
         out = []
-        for product_id, rows in pdf.groupby("product_id", sort=False, dropna=False):
-            if product_id != current:
-                current, state = product_id, (None, None, None, None)
-            done, state = _apply_price_changes(rows, state)
-            out.extend(done)
+        for call in _price_calls(pdf):
+            if call[1] != current:
+                current, state = call[1], NO_PRICE_STATE
+            status, state = _apply_price_change(call, state)
+            out.append(status)
         yield pd.DataFrame(out, columns=PRICE_STATUS_COLUMNS)
