@@ -29,6 +29,19 @@ def test_companions_match_sql(spark, request, tables, paired):
     assert assert_matches_sql(got, duck(folder), shelf_jobs.SHELF_COMPANIONS_SQL) > 0
 
 
+def test_companions_store_each_pair_once(spark):
+    lines = spark.createDataFrame([(p, 1, p) for p in (1, 2, 3)], "product_id long, receipt_id long, quantity int")
+    kept = []
+
+    def materialize(df):
+        kept.append(df)
+        return df
+
+    got = companions.shelf_companions(lines, spark.range(1, 2), spark.range(1, 4).toDF("barcode"), materialize=materialize)
+    assert {(r.product_id, r.companion_id) for r in got.collect()} == {(1, 2), (2, 1), (3, 1)}
+    assert [df.count() for df in kept] == [3, 0, 3]  # held products, those of large receipts, pairs
+
+
 def test_forecast_is_no_worse_than_the_mean_and_blind_to_the_future(spark, sf01):
     s = Store(spark, sf01)
     start = dt.datetime(2019, 12, 2)
