@@ -70,10 +70,11 @@ def _fold(open_lines: DataFrame, materialize: Materialize) -> DataFrame:
     thousandths = lambda c: (F.col(c) * 1000).cast("long")
     # a line without all its values never fits
     units = F.when(F.expr(" and ".join(f"{c} is not null" for c in [*LINE_KEY, "left"])), thousandths("quantity"))
-    sliced = (open_lines.select("product_id", "pos", F.coalesce(units, F.lit(NO_LIMIT)).alias("units"),
-                                F.coalesce(thousandths("left"), F.lit(0)).alias("start"))
-              .repartitionByRange("product_id", "pos").sortWithinPartitions("product_id", "pos")
-              .withColumn("slice", F.spark_partition_id()))
+    # what follows from other columns is added after the shuffle
+    sliced = (open_lines.select("product_id", "pos.*", thousandths("left").alias("left"))
+              .repartitionByRange("product_id", *SALE_ORDER).sortWithinPartitions("product_id", *SALE_ORDER)
+              .select("product_id", F.struct(*SALE_ORDER).alias("pos"), F.coalesce(units, F.lit(NO_LIMIT)).alias("units"),
+                      F.coalesce("left", F.lit(0)).alias("start"), F.spark_partition_id().alias("slice")))
     lines = materialize(sliced.mapInArrow(take_lines, T.StructType([*sliced.schema, T.StructField("taken", T.BooleanType())])))
     keys = ["product_id", "slice"]
     several = materialize(lines.groupBy("product_id").agg(F.min("slice").alias("first"), F.max("slice").alias("last"))

@@ -46,6 +46,21 @@ def test_refused_line_uses_no_stock(spark, rounds):
     assert result.products.first().shelf_stock == Decimal("0.000")
 
 
+def test_lines_are_sorted_before_columns_are_derived_from_them(spark):
+    """Such columns would only be moved along with the lines."""
+    lines, receipts, products = _tables(spark, {1: "5"}, [(1, "3"), (1, "4"), (1, "2")])
+    plans = []
+
+    def materialize(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return checkpointed(df)
+
+    result = admission.admit_sale_lines(lines, receipts, products, materialize=materialize)
+    (moved,) = (p.split("RepartitionByExpression")[1] for p in plans if "RepartitionByExpression" in p)
+    assert " AS units" not in moved and " AS start" not in moved
+    assert _statuses(result) == ["accepted", "refused", "accepted"]
+
+
 @pytest.mark.parametrize("job", [admission.admit_sale_lines, admission.admit_sale_lines_lenient])
 def test_statuses_are_stored_only_where_they_are_kept(spark, job):
     lines, receipts, products = _tables(spark, {1: "5"}, [(1, "3"), (1, "4"), (1, "2")])
