op8_nearest_vectors: take the leaves of a search in growing steps

Symptom: The vector search takes 2,533 CPU seconds for each GB of vectors, nearly all of them in Python, and five times the vectors take 13 times the seconds.
Evidence: On 51,282 vectors one stage takes 50 of 53 CPU seconds. Vectors in 64 dimensions lie so far apart that a search visits nearly every leaf of the tree, and each visit sorted its few candidates and ran the stopping test.
Fix: A search takes 1, 2, 4... leaves at once. Matrix products with 32 queries tell which of their vectors can be among the best, and only these are compared in full. If the search may have ended within a step, the step is taken again in halves, so neighbours and scores stay the same.
Effect: at 0.6 GB of input CPU 249 -> 127 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 10496 -> 959 s, shuffle 1.78 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 458 -> 36 s, peak JVM execution memory of a task 216 -> 216 MB; with hot keys, at 0.6 GB of input CPU 172 -> 126 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -4,11 +4,14 @@ Vectors of length one are projected on a few Gaussian directions. The squared
 distance of two projections, over that of the vectors, then follows a chi-square
 distribution. A kd-tree hands out a query's neighbours by projected distance; each
 is compared in full, until the test says that a nearer one would have come by now.
+Leaves are taken in growing steps; a step in which the search may have ended is taken
+again in halves, so it ends at the same leaf as one that looks at each by itself.
 """
 
 from __future__ import annotations
 
 import math
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Projections (an even number), vectors in a leaf, vectors and queries that one task compares.
 PROJECTIONS, LEAF, BLOCK, QUERIES = 12, 64, 8192, 4096
+#: Queries that are multiplied with a leaf at once.
+TOGETHER = 32
 #: Chance of having met a nearer neighbour at which a search stops.
 SURE = 0.98
 RESULT = pa.schema([("query", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])
@@ -28,10 +33,10 @@ def usable(vector: str) -> Column:
     return F.coalesce(~odd & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def chi_square(x: np.ndarray | float) -> np.ndarray | float:
+def chi_square(x: float) -> float:
     """Distribution function for ``PROJECTIONS`` degrees of freedom."""
-    half = np.minimum(np.asarray(x, float) / 2, 700)
-    return 1 - np.exp(-half) * sum(half ** i / math.factorial(i) for i in range(PROJECTIONS // 2))
+    half = min(float(x) / 2, 700)
+    return 1 - math.exp(-half) * sum(half ** i / math.factorial(i) for i in range(PROJECTIONS // 2))
 
 
 def kd_leaves(points: np.ndarray) -> list[np.ndarray]:
@@ -48,6 +53,12 @@ def kd_leaves(points: np.ndarray) -> list[np.ndarray]:
     return leaves
 
 
+def ends(reach: float, best: np.ndarray, k: int) -> bool:
+    """Whether a search that has the cosines ``best`` can stop before a leaf at the
+    squared projected distance ``reach``."""
+    return len(best) == k and reach > 0 and (best[-1] >= 1 or chi_square(reach / (2 - 2 * best[-1])) >= SURE)
+
+
 def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
             k: int) -> list[tuple[int, int, float]]:
     """``(query, id, cosine)`` of the ``k`` nearest rows found for each query,
@@ -61,24 +72,34 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
     leaves = kd_leaves(points)
     low = np.stack([points[rows].min(axis=0) for rows in leaves])
     high = np.stack([points[rows].max(axis=0) for rows in leaves])
-    found = []
-    for own, query, norm, at in zip(query_ids, queries, query_norms, queries / query_norms[:, None] @ directions):
-        gap = np.maximum(0, np.maximum(low - at, at - high))
-        # equal vectors can differ by rounding
-        reach = np.maximum((gap * gap).sum(axis=1) - 1e-9, 0)
-        best_ids, best = np.empty(0, np.int64), np.empty(0)
-        for leaf in np.argsort(reach, kind="stable"):
-            if len(best) == k and reach[leaf] > 0 and (
-                    best[-1] >= 1 or chi_square(reach[leaf] / (2 - 2 * best[-1])) >= SURE):
-                break
-            rows = leaves[leaf]
-            rows = rows[ids[rows] != own]
-            cosines = (vectors[rows] * query).sum(axis=1) / (norms[rows] * norm)
-            best_ids, best = np.concatenate([best_ids, ids[rows]]), np.concatenate([best, cosines])
-            first = np.lexsort((best_ids, -best))
-            first = first[np.sort(np.unique(best_ids[first], return_index=True)[1])[:k]]  # an id counts once
-            best_ids, best = best_ids[first], best[first]
-        found += zip([int(own)] * len(best), best_ids.tolist(), best.tolist())
+    places, found = queries / query_norms[:, None] @ directions, []
+    for first in range(0, len(queries), TOGETHER):
+        group = slice(first, first + TOGETHER)
+        asked = queries[group] / query_norms[group, None]
+        # rounded otherwise than the cosines that count, so these only tell which rows to compare in full
+        about = cache(lambda leaf: asked @ vectors[leaves[leaf]].T / norms[leaves[leaf]])
+        for i, (own, query, norm, at) in enumerate(zip(query_ids[group], queries[group], query_norms[group], places[group])):
+            gap = np.maximum(0, np.maximum(low - at, at - high))
+            # equal vectors can differ by rounding
+            reach = np.maximum((gap * gap).sum(axis=1) - 1e-9, 0)
+            order = np.argsort(reach, kind="stable").tolist()
+            best_ids, best, done, step = np.empty(0, np.int64), np.empty(0), 0, 1
+            while done < len(order) and not ends(reach[order[done]], best, k):
+                some = order[done:done + step]
+                rows = np.concatenate([leaves[leaf] for leaf in some])
+                if len(best) == k:
+                    rows = rows[np.concatenate([about(leaf)[i] for leaf in some]) > best[-1] - 1e-9]
+                rows = rows[ids[rows] != own]
+                cosines = (vectors[rows] * query).sum(axis=1) / (norms[rows] * norm)
+                all_ids, cosines = np.concatenate([best_ids, ids[rows]]), np.concatenate([best, cosines])
+                top = np.lexsort((all_ids, -cosines))
+                top = top[np.sort(np.unique(all_ids[top], return_index=True)[1])[:k]]  # an id counts once
+                if len(some) > 1 and ends(reach[some[-1]], cosines[top], k):
+                    step = len(some) // 2
+                    continue
+                best_ids, best = all_ids[top], cosines[top]
+                done, step = done + len(some), 2 * len(some)
+            found += zip([int(own)] * len(best), best_ids.tolist(), best.tolist())
     return found
 
 

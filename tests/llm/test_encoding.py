@@ -181,6 +181,46 @@ def test_repeated_and_tiny_vectors(spark):
     assert neighbours.search(table.where("false"), table).isEmpty()
 
 
+def _leaf_by_leaf(ids, vectors, own, query, k):
+    """Neighbours of one query and the number of leaves searched, looking at one leaf after another."""
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    directions = np.random.default_rng(0).standard_normal((vectors.shape[1], neighbours.PROJECTIONS))
+    points, at, cosines = unit(vectors) @ directions, unit(query) @ directions, unit(vectors) @ unit(query)
+    leaves = neighbours.kd_leaves(points)
+    gaps = [np.maximum(0, np.maximum(points[rows].min(axis=0) - at, at - points[rows].max(axis=0))) for rows in leaves]
+    reach, best = [max((g * g).sum() - 1e-9, 0) for g in gaps], []
+    for seen, leaf in enumerate(np.argsort(reach, kind="stable")):
+        if len(best) == k and reach[leaf] > 0 and (
+                best[-1][0] >= 1 or neighbours.chi_square(reach[leaf] / (2 - 2 * best[-1][0])) >= neighbours.SURE):
+            return best, seen
+        for row in leaves[leaf]:
+            if ids[row] != own:
+                same = [b for b in best if b[1] == ids[row]]
+                best = [b for b in best if b[1] != ids[row]] + [max([(cosines[row], ids[row]), *same])]
+        best = sorted(best, key=lambda b: (-b[0], b[1]))[:k]
+    return best, len(leaves)
+
+
+def test_nearest_vectors_leaf_by_leaf(monkeypatch):
+    rng = np.random.default_rng(2)
+    centres = rng.standard_normal((40, 24))
+    near = centres[rng.integers(0, 40, 4000)] + rng.choice([0.05, 0.3, 1], 4000)[:, None] * rng.standard_normal((4000, 24))
+    for vectors in (near, rng.standard_normal((4000, 24))):
+        ids, asked, tests = rng.integers(0, 3000, 4000), range(0, 4000, 100), []  # many ids come twice
+        want = [_leaf_by_leaf(ids, vectors, ids[q], vectors[q], 5) for q in asked]
+        with monkeypatch.context() as patch:
+            chi_square = neighbours.chi_square
+            patch.setattr(neighbours, "chi_square", lambda x: tests.append(x) or chi_square(x))
+            got = neighbours.nearest(ids, vectors, ids[asked], vectors[asked], 5)
+        assert [(q, i) for q, i, _ in got] == [(ids[q], i) for q, (best, _) in zip(asked, want) for _, i in best]
+        assert [s for *_, s in got] == pytest.approx([s for best, _ in want for s, _ in best])
+        searched = sum(seen for _, seen in want)
+        if vectors is near:
+            assert searched < 0.9 * len(asked) * len(neighbours.kd_leaves(vectors))
+        else:
+            assert len(tests) < searched / 3  # far searches take many leaves in one step
+
+
 PAGE = """<!doctype html><title>T</title><style>p{{}}</style><script>x="</p>"</script><nav><a href=/>Home</a></nav>
 <div class="ad">Buy this now</div><{0}><h1>Cats &amp; dogs {1}</h1><p>One   <b>long</b> line,<br>that goes on for a while &eacute; and on.
 <p>Second line of the text, with <a href=x>a link</a>, and more of it.</{0}><footer>&copy; someone</footer>"""
