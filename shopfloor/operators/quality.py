quality_report: read each table once for its flawed rows

Symptom: The quality report scans a table again for every rule, once to count and once to list its rows, and compares keys and references twice. On 0.8 million receipt lines it was stopped when the driver held 1,507 MB, after reading 6.8 million rows, without a result.
Evidence: The plans of report and quarantine have 11 scans of receipt lines, and the tool counts 110 exchanges until the run was stopped. Lines were shuffled whole to find those with a broken key.
Fix: Broken keys and lost references are found once and kept. One scan of each table then collects its flawed rows, and all rules count and list only these. Kept keys are small, so most joins with them need no shuffle.
Effect: at 1 GB of input CPU 1529 -> 723 s, shuffle 7.87 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 1.67 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 160 -> 151 MB; at 6 GB of input CPU 6939 -> 3520 s, shuffle 51.05 -> 18.11 GB, spill 0.42 -> 0.00 GB, read 33.09 -> 10.02 GB, longest task 17 -> 2 s, peak JVM execution memory of a task 739 -> 151 MB; with hot keys, at 1 GB of input CPU 1440 -> 865 s, shuffle 7.51 -> 1.54 GB, spill 0.11 -> 0.00 GB, read 5.46 -> 1.88 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 1075 -> 273 MB.

@@ -112,23 +112,34 @@ def not_null_quarantine(table: str, df: DataFrame) -> DataFrame:
         F.to_json(F.struct(*df.columns)).alias("row"))
 
 
-def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
+def shared_keys(tables: dict[str, DataFrame]) -> dict[tuple[str, ...], DataFrame]:
+    """By table and key columns: the key values on two or more rows, with their number
+    of rows ``_n``. Rows with a NULL key column are ignored."""
+    return {(table, *key): tables[table].dropna(subset=key).groupBy(*key).agg(
+                F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+            for table, keys in UNIQUE_KEYS.items() if table in tables for key in keys}
+
+
+def _key_counts(keys: list[DataFrame], labels: list[dict[str, str]], values: str, rows: str, count: Column) -> DataFrame:
+    """A row for each of ``keys``, under its ``labels``: its number of ``values``, and
+    ``rows`` as the sum of ``count``. All are summed in one aggregate."""
+    every = reduce(DataFrame.unionAll, [k.select(F.lit(i).alias("_key"), count.alias("_c")) for i, k in enumerate(keys)])
+    mine = lambda i, value: F.when(F.col("_key") == i, value)
+    sums = every.agg(*[F.struct(
+        F.count(mine(i, F.lit(1))).alias(values), F.coalesce(F.sum(mine(i, F.col("_c"))), F.lit(0)).alias(rows)).alias(f"_{i}")
+        for i in range(len(keys))])
+    return sums.select(F.explode(F.array(*[
+        F.struct(*[F.lit(v).alias(c) for c, v in label.items()], f"_{i}.{values}", f"_{i}.{rows}")
+        for i, label in enumerate(labels)])).alias("r")).select("r.*")
+
+
+def check_unique(tables: dict[str, DataFrame], shared: dict[tuple[str, ...], DataFrame] | None = None) -> DataFrame:
     """Per table and key: key values on two or more rows, and rows counted
-    minus distinct key values. Rows with a NULL key column are ignored."""
-    parts = []
-    for table, keys in UNIQUE_KEYS.items():
-        if table not in tables:
-            continue
-        df = tables[table]
-        for key in keys:
-            filled = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-            per_key = df.filter(filled).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-            parts.append(per_key.agg(
-                F.count(F.when(F.col("_n") > 1, 1)).alias("duplicated_keys"),
-                F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("excess_rows"),
-            ).select(F.lit(table).alias("table_name"), F.lit(",".join(key)).alias("key_columns"),
-                     F.col("duplicated_keys").cast("long"), F.col("excess_rows").cast("long")))
-    return reduce(DataFrame.unionByName, parts)
+    minus distinct key values. Rows with a NULL key column are ignored.
+    ``shared`` are the :func:`shared_keys`, if they are known."""
+    shared = shared or shared_keys(tables)
+    return _key_counts(list(shared.values()), [{"table_name": t, "key_columns": ",".join(key)} for t, *key in shared],
+                       "duplicated_keys", "excess_rows", F.col("_n") - 1)
 
 
 def _orphans(tables: dict[str, DataFrame], child: str, ccol: str, parent: str,
@@ -140,18 +151,19 @@ def _orphans(tables: dict[str, DataFrame], child: str, ccol: str, parent: str,
     return values.join(tables[parent].select(F.col(pcol).alias("_v")), "_v", "left_anti")
 
 
-def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
+def lost_references(tables: dict[str, DataFrame]) -> dict[tuple[str, str, str], DataFrame]:
+    """By child table, its column and parent table: see :func:`_orphans`."""
+    return {(child, ccol, parent): _orphans(tables, child, ccol, parent, pcol)
+            for child, ccol, parent, pcol in FOREIGN_KEYS if child in tables and parent in tables}
+
+
+def check_foreign_keys(tables: dict[str, DataFrame], lost: dict[tuple[str, str, str], DataFrame] | None = None) -> DataFrame:
     """For each foreign key: child rows (repeats included) and distinct values that
-    have no parent; a NULL child value passes."""
-    parts = []
-    for child, ccol, parent, pcol in FOREIGN_KEYS:
-        if child not in tables or parent not in tables:
-            continue
-        parts.append(_orphans(tables, child, ccol, parent, pcol).agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_rows"),
-            F.count(F.lit(1)).alias("orphan_values"),
-        ).select(F.lit(f"{child}.{ccol}").alias("child"), "orphan_rows", "orphan_values"))
-    return reduce(DataFrame.unionByName, parts)
+    have no parent; a NULL child value passes. ``lost`` are the
+    :func:`lost_references`, if they are known."""
+    lost = lost or lost_references(tables)
+    return _key_counts(list(lost.values()), [{"child": f"{child}.{ccol}"} for child, ccol, _ in lost],
+                       "orphan_values", "orphan_rows", F.col("_n")).select("child", "orphan_rows", "orphan_values")
 
 
 def check_non_negative(tables: dict[str, DataFrame]) -> DataFrame:
@@ -212,9 +224,38 @@ def check_type_bounds(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def quarantine(tables: dict[str, DataFrame]) -> DataFrame:
+def _row_rules(table: str) -> dict[str, dict[str, Column]]:
+    """Rules that a single row can break, besides mandatory columns: by rule, the
+    condition of each reason."""
+    rules = {
+        "non_negative": {f"{c} below zero": F.col(c) < 0 for t, c in NON_NEGATIVE if t == table},
+        "type_bounds": {f"{c} over {n} {k}": _beyond(c, k, n) for t, c, k, n in TYPE_BOUNDS if t == table},
+        "net_le_gross": {"net pay above gross pay": F.col("net_pay") > F.col("gross_pay")} if table == "payslips" else {},
+        "email": {"email fails the email rule": ~email_ok("email")} if table in ("employees", "members") else {},
+        "points": {"negative points": F.col("points") < 0} if table == "members" else {},
+    }
+    return {rule: breaches for rule, breaches in rules.items() if breaches}
+
+
+def flawed_rows(table: str, df: DataFrame, shared: dict[tuple[str, ...], DataFrame],
+                lost: dict[tuple[str, str, str], DataFrame]) -> DataFrame:
+    """Every row of a table that breaks any rule, found in one pass. ``shared`` and
+    ``lost`` are the :func:`shared_keys` and :func:`lost_references` of all tables."""
+    bad = [_missing(df, c) for c in MANDATORY.get(table, [])]
+    bad += [breach for breaches in _row_rules(table).values() for breach in breaches.values()]
+    keys = [(k, list(key)) for (t, *key), k in shared.items() if t == table]
+    keys += [(k.withColumnRenamed("_v", ccol), [ccol]) for (t, ccol, _), k in lost.items() if t == table]
+    rows = df
+    for i, (values, key) in enumerate(keys):
+        rows = rows.join(values.select(*key, F.lit(True).alias(f"_broken_{i}")), key, "left")
+        bad.append(F.col(f"_broken_{i}"))
+    return rows.filter(reduce(lambda a, b: a | b, bad)).select(*df.columns)
+
+
+def quarantine(tables: dict[str, DataFrame], shared: dict[tuple[str, ...], DataFrame] | None = None,
+               lost: dict[tuple[str, str, str], DataFrame] | None = None) -> DataFrame:
     """Every row that breaks a rule, once for each rule and reason:
-    ``table_name, rule, reason, row``."""
+    ``table_name, rule, reason, row``. ``shared`` and ``lost`` as in :func:`quality_report`."""
     def listed(df: DataFrame, table: str, rule: str, reason) -> DataFrame:
         return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
                          reason.alias("reason"),
@@ -226,53 +267,37 @@ def quarantine(tables: dict[str, DataFrame]) -> DataFrame:
                       F.col("_why"))
 
     parts = [not_null_quarantine(t, df) for t, df in tables.items() if t in MANDATORY]
-    for table, keys in UNIQUE_KEYS.items():
-        for key in keys if table in tables else []:
-            shared = tables[table].dropna(subset=list(key)).groupBy(*key).count().filter("count > 1")
-            parts.append(listed(tables[table].join(shared, list(key), "left_semi"), table, "unique",
-                                F.lit(f"{','.join(key)} held by more than one row")))
-    for child, ccol, parent, pcol in FOREIGN_KEYS:
-        if child in tables and parent in tables:
-            lost = _orphans(tables, child, ccol, parent, pcol).select(F.col("_v").alias(ccol))
-            parts.append(listed(tables[child].join(lost, ccol, "left_semi"), child, "foreign_key",
-                                F.lit(f"{ccol} is not in {parent}")))
-    for table in dict.fromkeys(t for t, _ in NON_NEGATIVE if t in tables):
-        parts.append(broken(table, "non_negative", {
-            f"{c} below zero": F.col(c) < 0 for t, c in NON_NEGATIVE if t == table}))
-    for table in dict.fromkeys(t for t, *_ in TYPE_BOUNDS if t in tables):
-        parts.append(broken(table, "type_bounds", {
-            f"{c} over {n} {k}": _beyond(c, k, n) for t, c, k, n in TYPE_BOUNDS if t == table}))
-    parts.append(broken("payslips", "net_le_gross", {
-        "net pay above gross pay": F.col("net_pay") > F.col("gross_pay")}))
-    for table in ("employees", "members"):
-        parts.append(broken(table, "email", {"email fails the email rule": ~email_ok("email")}))
-    parts.append(broken("members", "points", {"negative points": F.col("points") < 0}))
+    for (table, *key), values in (shared or shared_keys(tables)).items():
+        parts.append(listed(tables[table].join(values, key, "left_semi"), table, "unique",
+                            F.lit(f"{','.join(key)} held by more than one row")))
+    for (child, ccol, parent), values in (lost or lost_references(tables)).items():
+        parts.append(listed(tables[child].join(values.withColumnRenamed("_v", ccol), ccol, "left_semi"), child,
+                            "foreign_key", F.lit(f"{ccol} is not in {parent}")))
+    parts += [broken(t, rule, breaches) for t in tables for rule, breaches in _row_rules(t).items()]
     return reduce(DataFrame.unionByName, parts)
 
 
-def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
+def quality_report(tables: dict[str, DataFrame], shared: dict[tuple[str, ...], DataFrame] | None = None,
+                   lost: dict[tuple[str, str, str], DataFrame] | None = None) -> DataFrame:
     """All rule families over all tables: ``table_name, rule, violations``,
-    one row per table and family with a nonzero count."""
-    def per_table(df: DataFrame, rule: str, value: str) -> DataFrame:
-        return (df.groupBy("table_name")
-                .agg(F.sum(value).cast("long").alias("violations"))
-                .select("table_name", F.lit(rule).alias("rule"), "violations"))
-
-    def listed(df: DataFrame, table: str, rule: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
-
-    fk = check_foreign_keys(tables).withColumn(
-        "table_name", F.split(F.col("child"), r"\.")[0])
+    one row per table and family with a nonzero count.
+
+    Where ``shared`` and ``lost``, the :func:`shared_keys` and :func:`lost_references`
+    of whole tables, are given, their :func:`flawed_rows` are enough as ``tables``."""
+    def counts(df: DataFrame, rule: str, table: str | Column, value: str | int) -> DataFrame:
+        return df.select((F.lit(table) if isinstance(table, str) else table).alias("table_name"), F.lit(rule).alias("rule"),
+                         (F.col(value) if isinstance(value, str) else F.lit(value)).cast("long").alias("violations"))
+
+    own = F.col("table_name")
     parts = [
-        per_table(check_not_null(tables), "not_null", "violations"),
-        per_table(check_unique(tables), "unique", "excess_rows"),
-        per_table(fk, "foreign_key", "orphan_rows"),
-        per_table(check_non_negative(tables), "non_negative", "violations"),
-        listed(check_net_le_gross(tables["payslips"]), "payslips", "net_le_gross"),
-        per_table(check_email(tables["employees"], tables["members"])
-                  .withColumn("_one", F.lit(1)), "email", "_one"),
-        listed(check_points(tables["members"]), "members", "points"),
-        per_table(check_type_bounds(tables), "type_bounds", "violations"),
+        counts(check_not_null(tables), "not_null", own, "violations"),
+        counts(check_unique(tables, shared), "unique", own, "excess_rows"),
+        counts(check_foreign_keys(tables, lost), "foreign_key", F.split("child", r"\.")[0], "orphan_rows"),
+        counts(check_non_negative(tables), "non_negative", own, "violations"),
+        counts(check_net_le_gross(tables["payslips"]), "net_le_gross", "payslips", 1),
+        counts(check_email(tables["employees"], tables["members"]), "email", own, 1),
+        counts(check_points(tables["members"]), "points", "members", 1),
+        counts(check_type_bounds(tables), "type_bounds", own, "violations"),
     ]
-    return reduce(DataFrame.unionByName, parts).filter(F.col("violations") > 0)
+    return (reduce(DataFrame.unionByName, parts).groupBy("table_name", "rule")
+            .agg(F.sum("violations").alias("violations")).filter(F.col("violations") > 0))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.functions.columns import EMAIL_PATTERN
 from shopfloor.operators import quality
-from shopfloor.plans.outputs import run_folder, write_outputs
+from shopfloor.plans.outputs import materializer, run_folder, write_outputs
 from shopfloor.sources.tables import MANDATORY, SCHEMAS, Store
 
 QUALITY_TABLES = ["products", "categories", "vat_rates", "aisles", "receipts", "receipt_lines",
@@ -63,10 +63,17 @@ def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rule families in one run; writes the report and the violating
-    rows (table, rule, reason, row) to quarantine."""
-    tables = _tables(spark, data_dir)
-    return write_outputs(spark, run_folder(spark, "quality_report", data_dir), {
-        "report": quality.quality_report(tables), "quarantine": quality.quarantine(tables)}, "report")
+    rows (table, rule, reason, row) to quarantine.
+
+    Broken keys are found first and kept. Each table is then read once more for its
+    flawed rows, and only these are counted and listed rule by rule."""
+    tables, folder = _tables(spark, data_dir), run_folder(spark, "quality_report", data_dir)
+    keep = materializer(spark, f"{folder}/work")
+    shared = {key: keep(values) for key, values in quality.shared_keys(tables).items()}
+    lost = {key: keep(values) for key, values in quality.lost_references(tables).items()}
+    flawed = {t: keep(quality.flawed_rows(t, df, shared, lost)) for t, df in tables.items()}
+    return write_outputs(spark, folder, {"report": quality.quality_report(flawed, shared, lost),
+                                         "quarantine": quality.quarantine(flawed, shared, lost)}, "report")
 
 
 def _is_text(table: str, col: str) -> bool:
