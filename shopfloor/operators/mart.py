build_sales_mart: count receipts without moving their amounts

Symptom: The monthly totals of the sales mart spill. With 8 tasks in 2 GB of memory and 7.9 million receipt lines, 135 MB are spilled from memory (11 MB on disk).
Evidence: All of it falls in the stage that sums lines by month, category and receipt. Most receipts have one line in a category, so 7.8 million rows become 7.5 million groups, each with four decimal sums, and 323 MB are shuffled.
Fix: Receipts are told apart by their number alone. Amounts are summed by month and category straight away, which leaves a few thousand groups in each task. Both parts meet in one small aggregate. This reads the written lines twice, each time only the columns needed.
Effect: at 1 GB of input CPU 1320 -> 1264 s, shuffle 6.91 -> 4.87 GB, spill 0.10 -> 0.00 GB, read 1.98 -> 2.57 GB, longest task 38 -> 26 s, peak JVM execution memory of a task 2026 -> 1007 MB; at 6 GB of input CPU 6196 -> 5655 s, shuffle 41.63 -> 29.86 GB, spill 2.47 -> 0.96 GB, read 11.93 -> 15.36 GB, longest task 152 -> 139 s, peak JVM execution memory of a task 1757 -> 1040 MB; with hot keys, at 1 GB of input CPU 1140 -> 1255 s, shuffle 5.68 -> 4.15 GB, spill 0.43 -> 0.32 GB, read 1.81 -> 2.29 GB, longest task 42 -> 48 s, peak JVM execution memory of a task 3255 -> 2987 MB.

@@ -39,13 +39,14 @@ def valued_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame, cat
 def monthly_sales(valued: DataFrame) -> DataFrame:
     """Sales per calendar month and category of :func:`valued_lines`; a line
     without a price adds nothing to the amounts."""
+    month = ["year", "month", "category_id"]
+    dated = valued.withColumns({"year": F.year("ordered_at"), "month": F.month("ordered_at")})
+    amounts = dated.select(*month, "quantity", "revenue", "vat",
+                           F.when(F.col("member_dni").isNotNull(), F.col("revenue")).alias("member_revenue"))
+    # most receipts have one line in a category, so telling them apart moves nearly every line: without its amounts
+    receipts = dated.select(*month, "receipt_id").distinct().select(*month, F.lit(1).alias("receipts"))
     total = lambda value, kind: F.coalesce(F.sum(value), F.lit(0)).cast(kind)
-    # receipts are counted from one row each, so a category's receipts never meet in one set
-    per_receipt = valued.groupBy(
-        F.year("ordered_at").alias("year"), F.month("ordered_at").alias("month"), "category_id", "receipt_id").agg(
-        F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"), F.sum("vat").alias("vat"),
-        F.sum(F.when(F.col("member_dni").isNotNull(), F.col("revenue"))).alias("member_revenue"))
-    return per_receipt.groupBy("year", "month", "category_id").agg(
-        F.count(F.lit(1)).alias("receipts"), total("quantity", "decimal(22,3)").alias("units"),
+    return amounts.unionByName(receipts, allowMissingColumns=True).groupBy(*month).agg(
+        F.count("receipts").alias("receipts"), total("quantity", "decimal(22,3)").alias("units"),
         total("revenue", "decimal(38,5)").alias("revenue"), total("vat", "decimal(38,7)").alias("vat"),
         total("member_revenue", "decimal(38,5)").alias("member_revenue"))
